@@ -129,7 +129,7 @@ CLEANING_REJECTS_SQL = """
 SELECT *, list_filter([CASE WHEN Age IS NULL OR Age = 0 THEN 'Age' END,
                        CASE WHEN AnnualIncome IS NULL OR AnnualIncome = 0 THEN 'AnnualIncome' END,
                        CASE WHEN PurchaseAmount IS NULL OR PurchaseAmount = 0 THEN 'PurchaseAmount' END],
-                      x -> x IS NOT NULL) AS bad_columns
+                      lambda x: x IS NOT NULL) AS bad_columns
 FROM customer_purchases
 WHERE NOT (coalesce(Age <> 0, false) AND coalesce(AnnualIncome <> 0, false) AND coalesce(PurchaseAmount <> 0, false))
 """

@@ -39,7 +39,7 @@ def one_row(spark: SparkSession, values: dict, ddl: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the shared tables, used to test the jobs.
-# The exact median is the value at rank ceil(n/2) of the non-NULL values.
+# quantile_disc(x, p) is the value at rank ceil(p n) of the non-NULL values.
 IMPUTED_SQL = """
 SELECT CustomerID, Age, Gender, AnnualIncome,
        CASE WHEN SpendingScore IS NULL OR SpendingScore = 0 THEN m.ms
@@ -49,12 +49,9 @@ SELECT CustomerID, Age, Gender, AnnualIncome,
             ELSE CAST(TotalPurchases AS DOUBLE) END AS TotalPurchases,
        PurchaseAmount, BloodPressure
 FROM customer_purchases, (
-  SELECT (SELECT CAST(v AS DOUBLE) FROM (
-            SELECT SpendingScore AS v, row_number() OVER (ORDER BY SpendingScore) AS rn, count(*) OVER () AS n
-            FROM customer_purchases WHERE SpendingScore IS NOT NULL) WHERE rn = (n + 1) // 2) AS ms,
-         (SELECT CAST(v AS DOUBLE) FROM (
-            SELECT TotalPurchases AS v, row_number() OVER (ORDER BY TotalPurchases) AS rn, count(*) OVER () AS n
-            FROM customer_purchases WHERE TotalPurchases IS NOT NULL) WHERE rn = (n + 1) // 2) AS mt
+  SELECT CAST(quantile_disc(SpendingScore, 0.5) AS DOUBLE) AS ms,
+         CAST(quantile_disc(TotalPurchases, 0.5) AS DOUBLE) AS mt
+  FROM customer_purchases
 ) AS m
 """
 

@@ -362,15 +362,13 @@ def rule_confusion_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) of the jobs above, used to test them.
-_MEDIAN_SCORE = """(SELECT v FROM (SELECT SpendingScore AS v, row_number() OVER (ORDER BY SpendingScore) AS rn,
-  count(*) OVER () AS n FROM clean WHERE SpendingScore IS NOT NULL) WHERE rn = (n + 1) // 2)"""
-_P70 = """(SELECT v FROM (SELECT {c} AS v, row_number() OVER (ORDER BY {c}) AS rn,
-  count(*) OVER () AS n FROM clean WHERE {c} IS NOT NULL AND NOT isnan({c})) WHERE rn = (7 * n + 9) // 10)"""
+_MEDIAN_SCORE = "(SELECT quantile_disc(SpendingScore, 0.5) FROM clean)"
 _OUTCOME = f", outcome AS (SELECT *, CASE WHEN SpendingScore > {_MEDIAN_SCORE} THEN 1.0 ELSE 0.0 END AS Outcome FROM clean)"
-_HIGH = (
-    ", high AS (SELECT *, CAST(CASE WHEN SpendingScore >= " + _P70.format(c="SpendingScore")
-    + " AND PurchaseAmount >= " + _P70.format(c="PurchaseAmount") + " THEN 1 ELSE 0 END AS INT) AS HighSpender FROM clean)"
-)
+_HIGH = """, cut AS (
+  SELECT quantile_disc(SpendingScore, 0.7) FILTER (WHERE NOT isnan(SpendingScore)) AS s,
+         quantile_disc(PurchaseAmount, 0.7) FILTER (WHERE NOT isnan(PurchaseAmount)) AS a FROM clean),
+high AS (SELECT clean.*, CAST(CASE WHEN SpendingScore >= cut.s AND PurchaseAmount >= cut.a THEN 1 ELSE 0 END AS INT)
+         AS HighSpender FROM clean, cut)"""
 MEDIAN_OUTCOME_LABEL_SQL = with_clean(_OUTCOME + "\nSELECT * FROM outcome")
 JOINT_HIGH_SPENDER_LABEL_SQL = with_clean(_HIGH + "\nSELECT * FROM high")
 LABEL_BALANCE_SQL = with_clean(_OUTCOME + _HIGH + """

@@ -102,20 +102,18 @@ def clean_summary_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) of the jobs above, used to test them.
-def _rank_value(col: str, num: int, den: int, table: str = "clean") -> str:
-    """Value at rank ceil(num/den * n) of the non-NULL, non-NaN values of ``col``."""
-    return f"""(SELECT CAST(v AS DOUBLE) FROM (
-      SELECT {col} AS v, row_number() OVER (ORDER BY {col}) AS rn, count(*) OVER () AS n
-      FROM {table} WHERE {col} IS NOT NULL AND NOT isnan(CAST({col} AS DOUBLE)))
-    WHERE rn = ({num} * n + {den - 1}) // {den})"""
+def _rank_value(col: str, num: int, den: int) -> str:
+    """Aggregate: value at rank ceil(num/den * n) of the non-NULL, non-NaN values of ``col``."""
+    return f"CAST(quantile_disc({col}, {num / den}) FILTER (WHERE NOT isnan(CAST({col} AS DOUBLE))) AS DOUBLE)"
 
 
 PURCHASE_QUARTILES_EXACT_SQL = with_clean(
     f"SELECT {_rank_value('TotalPurchases', 1, 4)} AS q1, {_rank_value('TotalPurchases', 1, 2)} AS q2, "
-    f"{_rank_value('TotalPurchases', 3, 4)} AS q3"
+    f"{_rank_value('TotalPurchases', 3, 4)} AS q3 FROM clean"
 )
 SPENDER_THRESHOLDS_EXACT_SQL = with_clean(
-    f"SELECT {_rank_value('SpendingScore', 7, 10)} AS score_p70, {_rank_value('PurchaseAmount', 7, 10)} AS amount_p70"
+    f"SELECT {_rank_value('SpendingScore', 7, 10)} AS score_p70, {_rank_value('PurchaseAmount', 7, 10)} AS amount_p70 "
+    f"FROM clean"
 )
 AGE_SCORE_RANGES_SQL = with_clean(
     "SELECT min(Age) AS min_age, max(Age) AS max_age, min(SpendingScore) AS min_score, max(SpendingScore) AS max_score "
