@@ -36,27 +36,39 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
 
 def corr_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Long-form correlation matrix (x, y, r, n_pairs) of every ordered pair,
-    diagonal included, from one aggregate over the table."""
-    aggs = []
+    diagonal included, from one scan.
+
+    Each row is stacked into one record per unordered pair and the records are
+    aggregated by pair (partial aggregation first, so the shuffle carries one
+    row per pair per task). This keeps the aggregate small enough for
+    generated code however many columns there are.
+    """
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        n, r = pearson_expr(cols[i], cols[j])
-        if i == j:
-            d = col_of(cols[i]).cast("double")
-            r = F.when(F.regr_sxx(F.when(_finite(d), d), F.when(_finite(d), d)) > 0, F.lit(1.0))
-        aggs += [n.alias(f"n_{i}_{j}"), r.alias(f"r_{i}_{j}")]
-    agg = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        for a, b in ((i, j), (j, i)) if i != j else ((i, j),):
-            structs.append(
-                F.struct(
-                    F.lit(cols[a]).alias("x"), F.lit(cols[b]).alias("y"),
-                    F.col(f"r_{i}_{j}").cast("double").alias("r"),
-                    F.col(f"n_{i}_{j}").cast("bigint").alias("n_pairs"),
-                )
-            )
-    return agg.select(F.inline(F.array(*structs)))
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                 F.col(cols[i]).cast("double").alias("a"), F.col(cols[j]).cast("double").alias("b"))
+        for i, j in pairs
+    ])))
+    ok = _finite(F.col("a")) & _finite(F.col("b"))
+    av, bv = F.when(ok, F.col("a")), F.when(ok, F.col("b"))
+    per_pair = stacked.groupBy("i", "j").agg(
+        F.count_if(ok).alias("n"), F.regr_sxy(bv, av).alias("sxy"), F.regr_sxx(bv, av).alias("sxx"),
+        F.regr_syy(bv, av).alias("syy"),
+    )
+    r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    r = F.when(F.col("i") == F.col("j"), F.when(F.col("sxx") > 0, F.lit(1.0))).otherwise(r)
+    names = F.array(*[F.lit(c) for c in cols])
+    forward = F.struct(F.col("i").alias("a"), F.col("j").alias("b"))
+    mirrored = F.struct(F.col("j").alias("a"), F.col("i").alias("b"))
+    both = per_pair.select(
+        F.inline(F.when(F.col("i") == F.col("j"), F.array(forward)).otherwise(F.array(forward, mirrored))),
+        r.alias("r"), F.col("n").cast("bigint").alias("n_pairs"),
+    )
+    return both.select(
+        F.element_at(names, F.col("a") + 1).alias("x"), F.element_at(names, F.col("b") + 1).alias("y"),
+        "r", "n_pairs",
+    )
 
 
 def value_range(df: DataFrame, cols: list[str]) -> DataFrame:
