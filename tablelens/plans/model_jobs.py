@@ -133,7 +133,9 @@ def random_split_shares(spark: SparkSession, folder: str) -> DataFrame:
 def tree_run(spark: SparkSession, folder: str, max_depth: int = 5, max_bins: int = 32) -> dict:
     """Fit the spending tree and score its test rows. Returns the model, the
     feature names, the scored test rows (persisted) and the row counts."""
-    rows, feats = assembled_tree_rows(clean_purchases(spark, folder), "skip", max_bins)
+    # The clean table feeds the label median, the category fit and the
+    # assembly; it is kept once instead of being rebuilt for each pass.
+    rows, feats = assembled_tree_rows(clean_purchases(spark, folder).persist(), "skip", max_bins)
     rows = FT.keyed_split(rows, "CustomerID", S.SPLIT_SEED).persist()
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
@@ -203,7 +205,7 @@ def logistic_rows(clean: DataFrame, handle_invalid: str = "skip") -> tuple[DataF
 
 
 def logistic_run(spark: SparkSession, folder: str, reg: float = 0.3, elastic_net: float = 0.8, max_iter: int = 10) -> dict:
-    rows, feats = logistic_rows(clean_purchases(spark, folder))
+    rows, feats = logistic_rows(clean_purchases(spark, folder).persist())
     rows = rows.persist()
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
