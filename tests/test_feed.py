@@ -71,3 +71,26 @@ def test_type_inference(spark, lines):
     assert t[(1, "AnnualIncome")] == "STRING" and t[(1, "PurchaseAmount")] == "DOUBLE"
     assert t[(1, "TotalPurchases")] == "DOUBLE"
     assert t[(2, "AnnualIncome")] == "STRING"
+
+
+def test_incremental_load_resumes_without_repeats(spark, sf001):
+    import tempfile
+
+    from tablelens.sources import incremental
+
+    files = spark.read.parquet(f"{sf001}/feed_files.parquet")
+    lines = spark.read.parquet(f"{sf001}/purchase_feed_lines.parquet")
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    middle = files.agg(F.percentile_approx(F.unix_micros("arrived_at"), 0.5)).first()[0]
+    cut = spark.sql(f"SELECT timestamp_micros({middle}) AS t").first().t
+    incremental.load_new_files(spark, files, lines, target, arrived_until=cut)
+    incremental.load_new_files(spark, files, lines, target)
+    incremental.load_new_files(spark, files, lines, target)  # nothing new: no repeats
+    ledger = incremental.read_ledger(spark, target).drop("batch")
+    plan = feed.load_plan(files, feed.judged_lines(lines, files), lines)
+    assert sorted(ledger.collect()) == sorted(plan.select(*ledger.columns).collect())
+    rows = incremental.read_loaded_rows(spark, target)
+    loaded = plan.where("status = 'loaded'").select("file_id")
+    want = feed.accepted_rows(feed.judged_lines(lines, files)).join(loaded, "file_id", "left_semi")
+    assert rows.count() == want.count()
+    assert rows.select(*want.columns).exceptAll(want).count() == 0
