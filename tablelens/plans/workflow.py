@@ -36,16 +36,24 @@ def purchase_analysis(spark: SparkSession, folder: str, *, exact: bool = False)
         report.append((step, item, None if value is None else str(value)))
 
     raw = raw_purchases(spark, folder)
-    for r in profiling.quality_profile(raw, S.ZERO_CENSUS_COLUMNS).collect():
+    profile = profiling.quality_profile(raw, S.ZERO_CENSUS_COLUMNS).collect()
+    add("profile", "row_count", profile[0].row_count if profile else 0)
+    for r in profile:
         add("profile", f"{r.column_name}.null_count", r.null_count)
         if r.zero_count is not None:
             add("profile", f"{r.column_name}.zero_count", r.zero_count)
-        add("profile", "row_count", r.row_count)
 
     imputed, medians = imputed_table(raw, exact=exact)
     for c, m in medians.items():
         add("impute", f"{c}.median", m)
-    clean = cut_lineage(cleaning.drop_invalid(imputed, S.CRITICAL_COLUMNS))
+    clean = cleaning.drop_invalid(imputed, S.CRITICAL_COLUMNS)
+    try:
+        clean = cut_lineage(clean)
+    except RuntimeError:
+        # No shared checkpoint folder configured: keep the table persisted
+        # instead; lost blocks are recomputed from the (deterministic) lineage.
+        clean = clean.persist()
+        clean.count()
     audit = cleaning.cleaning_audit(raw, S.CRITICAL_COLUMNS).first()
     for k in ("rows_before", "rows_removed", "rows_kept"):
         add("clean", k, audit[k])
