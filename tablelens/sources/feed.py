@@ -91,16 +91,15 @@ def header_check(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _int_value(tok: Column, sql_type: str) -> tuple[Column, Column]:
-    """(value, ok) of a trimmed integer token; empty is NULL and ok."""
+    """(value, ok) of a trimmed integer token; empty or absent is NULL and ok."""
     val = F.when(tok.rlike(INT_PATTERN), tok.try_cast(sql_type))
-    ok = (tok == "") | val.isNotNull()
-    return F.when(tok != "", val), ok
+    return val, tok.isNull() | (tok == "") | val.isNotNull()
 
 
 def _double_value(tok: Column) -> tuple[Column, Column]:
+    """(value, ok) of a trimmed decimal token (or exactly NaN)."""
     val = F.when(tok == "NaN", F.lit(float("nan"))).when(tok.rlike(DECIMAL_PATTERN), tok.try_cast("double"))
-    ok = (tok == "") | val.isNotNull()
-    return F.when(tok != "", val), ok
+    return val, tok.isNull() | (tok == "") | val.isNotNull()
 
 
 def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
@@ -141,8 +140,7 @@ def judged_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     j = computed_once(j, "fields", F.when(~F.col("skip") & F.col("header_ok"), split_fields(F.col("text"))))
     typed, oks = [], []
     for c in S.PURCHASE_COLUMNS:
-        p = F.col(f"pos_{c}")
-        field = F.when(p > 0, F.try_element_at(F.col("fields"), F.greatest(p, F.lit(1))))
+        field = F.get(F.col("fields"), F.col(f"pos_{c}") - 1)
         if c in TEXT_COLUMNS:
             typed.append(F.when(field != "", field).alias(c))
             continue
@@ -152,13 +150,17 @@ def judged_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
         else:
             v, ok = _int_value(tok, INT_TYPES[c])
         typed.append(v.alias(c))
-        oks.append(F.coalesce(ok, F.lit(True)))
+        oks.append(ok)
     values_ok = oks[0]
     for ok in oks[1:]:
         values_ok = values_ok & ok
-    j = computed_once(j, "parsed", F.struct(*typed, values_ok.alias("values_ok")))
+    # The typed values are a plain projection; only the split above is held
+    # behind a generator (a generator evaluates its expression without
+    # generated code, which is too slow for the per-column parses).
+    j = j.select("file_id", "line_no", "line", "skip", "header_ok", "n_fields", "fields", *typed,
+                 values_ok.alias("values_ok"))
     count_ok = F.size("fields") == F.col("n_fields")
-    vok = F.col("parsed.values_ok")
+    vok = F.col("values_ok")
     status = (
         F.when(F.col("skip"), "skipped")
         .when(~F.col("header_ok") | ~count_ok | ~vok, "rejected")
@@ -171,8 +173,7 @@ def judged_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
         .when(~vok, "bad_value")
     )
     return j.select(
-        "file_id", "line_no", "line", status.alias("status"), reason.alias("reason"),
-        *[F.col(f"parsed.{c}").alias(c) for c in S.PURCHASE_COLUMNS],
+        "file_id", "line_no", "line", status.alias("status"), reason.alias("reason"), *S.PURCHASE_COLUMNS,
     )
 
 
