@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from tablelens.operators import quantiles as Q
 
+# Kernel terms further than this many bandwidths from a grid point are left
+# out: each is below exp(-32), about 1.3e-14 of the kernel's peak.
+KERNEL_REACH = 8.0
+
 
 def finite_values(df: DataFrame, col: str) -> DataFrame:
     """One column ``v`` (DOUBLE) of the non-NULL, non-NaN values of ``col``."""
@@ -85,10 +89,19 @@ def kde(df: DataFrame, col: str, grid: int = 200, bins: int = 30, series: str |
     step = (hi - lo) / (grid - 1)
     norm = n * h * math.sqrt(2.0 * math.pi)
     distinct = vals.groupBy("v").agg(F.count(F.lit(1)).alias("m"))
-    points = distinct.select("v", "m", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"))
+    # Each value only reaches grid points within KERNEL_REACH bandwidths; the
+    # terms left out are below exp(-KERNEL_REACH^2 / 2) of a kernel's peak.
+    first = F.greatest(F.lit(0), F.ceil((F.col("v") - F.lit(KERNEL_REACH * h) - F.lit(lo)) / F.lit(step)))
+    last = F.least(F.lit(grid - 1), F.floor((F.col("v") + F.lit(KERNEL_REACH * h) - F.lit(lo)) / F.lit(step)))
+    reach = distinct.select("v", "m", first.cast("int").alias("a"), last.cast("int").alias("b")).where("a <= b")
+    points = reach.select("v", "m", F.explode(F.sequence(F.col("a"), F.col("b"))).alias("point"))
     z = (F.lit(lo) + F.col("point") * F.lit(step) - F.col("v")) / F.lit(h)
     terms = points.select("point", (F.col("m") * F.exp(-(z * z) / 2.0)).alias("term"))
-    dens = terms.groupBy("point").agg((F.sum("term") / F.lit(norm)).alias("density"))
+    sums = terms.groupBy("point").agg((F.sum("term") / F.lit(norm)).alias("density"))
+    # Grid points no value reaches have density 0; the grid has ``grid`` rows.
+    all_points = spark.range(grid).select(F.col("id").cast("int").alias("point"))
+    dens = all_points.join(F.broadcast(sums), "point", "left").select(
+        "point", F.coalesce(F.col("density"), F.lit(0.0)).alias("density"))
     return dens.select(
         F.lit(series).alias("series"), F.col("point").cast("int").alias("point"),
         (F.lit(lo) + F.col("point") * F.lit(step)).alias("x"), "density",
