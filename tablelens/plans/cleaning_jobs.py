@@ -70,23 +70,45 @@ def cleaning_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaning_drift_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per numeric attribute and stage (raw, clean): value_count, zero_count,
-    mean and exact median over non-NULL, non-NaN values."""
+    mean and exact median over non-NULL, non-NaN values.
+
+    Both stages go into one histogram of (stage and column, value) with their
+    multiplicities; counts, zeros, means and the medians all come from it.
+    """
     raw = raw_purchases(spark, folder)
     clean = clean_from_raw(raw, exact=True)
     cols = S.NUMERIC_ATTRIBUTES
+
+    def stacked(df: DataFrame, stage: str) -> DataFrame:
+        items = F.array(*[F.struct(F.lit(f"{stage}|{c}").alias("column_name"),
+                                   F.col(c).cast("double").alias("value")) for c in cols])
+        return df.select(F.inline(items))
+
+    long = stacked(raw, "raw").unionByName(stacked(clean, "clean"))
+    ok = F.col("value").isNotNull() & ~F.isnan("value")
+    hist = long.where(ok).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        sums = {
+            r.column_name: r
+            for r in hist.groupBy("column_name").agg(
+                F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct"),
+                F.sum(F.when(F.col("value") == 0, F.col("n")).otherwise(0)).alias("zeros"),
+                F.sum(F.col("n") * F.col("value")).alias("weighted"),
+            ).collect()
+        }
+        ranks = {k: [Q.rank_of(0.5, int(r.total))] for k, r in sums.items()}
+        medians = Q.values_at_ranks(hist, ranks, {k: int(r.distinct) for k, r in sums.items()})
+    finally:
+        hist.unpersist()
     rows = []
-    for stage, df in (("raw", raw), ("clean", clean)):
-        aggs = []
-        for c in cols:
-            x = F.col(c).cast("double")
-            ok = x.isNotNull() & ~F.isnan(x)
-            aggs += [F.count_if(ok).alias(f"n_{c}"), F.count_if(ok & (x == 0)).alias(f"z_{c}"),
-                     F.avg(F.when(ok, x)).alias(f"m_{c}")]
-        stats = df.agg(*aggs).first()
-        medians = Q.exact_quantiles(df, cols, [0.5])
+    for stage in ("raw", "clean"):
         for c in cols:
-            n = stats[f"n_{c}"]
-            rows.append((c, stage, n, stats[f"z_{c}"], stats[f"m_{c}"] if n else None, medians[c][0] if n else None))
+            r = sums.get(f"{stage}|{c}")
+            if r is None:
+                rows.append((c, stage, 0, 0, None, None))
+                continue
+            n = int(r.total)
+            rows.append((c, stage, n, int(r.zeros), r.weighted / n, medians[f"{stage}|{c}"][Q.rank_of(0.5, n)]))
     return spark.createDataFrame(
         rows, "column_name string, stage string, value_count bigint, zero_count bigint, mean double, median double"
     )
