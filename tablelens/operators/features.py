@@ -90,3 +90,35 @@ def random_split_counts(df: DataFrame, weights=(0.7, 0.3), seed: int = 42) -> Da
     train, test = df.randomSplit(list(weights), seed=seed)
     t = train.select(F.lit("train").alias("split")).union(test.select(F.lit("test").alias("split")))
     return t.groupBy("split").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+
+
+def feature_pipeline(
+    df: DataFrame, categorical: list[str], features: list[str], handle_invalid: str = "error",
+    suffix: str = "_indexed", output: str = "features",
+) -> PipelineModel:
+    """Fit category indexers and the vector assembler as one pipeline (before
+    any split, so train and test share the codes)."""
+    stages = [
+        StringIndexer(inputCol=c, outputCol=c + suffix, handleInvalid=handle_invalid, stringOrderType="frequencyDesc")
+        for c in categorical
+    ]
+    stages.append(VectorAssembler(inputCols=features, outputCol=output, handleInvalid=handle_invalid))
+    return Pipeline(stages=stages).fit(df)
+
+
+def train_test_split(
+    df: DataFrame, weights=(0.7, 0.3), seed: int = 42, key: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Disjoint (train, test) parts. With ``key`` the split is a hash of the key
+    (reproducible under any partitioning, all rows of a key together; only a
+    70/30 split); without it, ``randomSplit`` with ``seed``."""
+    if key is None:
+        train, test = df.randomSplit(list(weights), seed=seed)
+        return train, test
+    if abs(weights[0] - 0.7) > 1e-12:
+        bound = format(int(weights[0] / sum(weights) * 0xFFFFFFFF), "08x")
+    else:
+        bound = TRAIN_HASH_BOUND
+    split = keyed_split(df, key, seed, bound, "_split")
+    return (split.where(F.col("_split") == "train").drop("_split"),
+            split.where(F.col("_split") == "test").drop("_split"))

@@ -13,7 +13,8 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -68,6 +69,21 @@ def logistic_coefficients(model: LogisticRegressionModel, names: list[str]) -> l
     return [(n, float(coef[i])) for i, n in enumerate(names)]
 
 
+def odds_ratios(model: LogisticRegressionModel, names: list[str]) -> DataFrame:
+    """Feature, coefficient and odds ratio exp(coefficient), highest odds ratio
+    first (ties by feature position), with rank; no intercept row."""
+    coefs = logistic_coefficients(model, names)
+    order = sorted(range(len(coefs)), key=lambda i: (-math.exp(coefs[i][1]), i))
+    rows = [(coefs[i][0], coefs[i][1], math.exp(coefs[i][1]), r + 1) for r, i in enumerate(order)]
+    spark = SparkSession.getActiveSession()
+    return spark.createDataFrame(rows, "feature string, coefficient double, odds_ratio double, rank int")
+
+
+def linear_regression(train: DataFrame, label: str, features: str = "features", reg: float = 0.3) -> LinearRegressionModel:
+    """Fit a ridge (L2) linear regression with MLlib on a vector column."""
+    return LinearRegression(featuresCol=features, labelCol=label, regParam=reg, elasticNetParam=0.0).fit(train)
+
+
 def ridge_one_feature(train: DataFrame, x: str, y: str, reg: float = 0.3) -> tuple[float | None, float | None]:
     """Ridge regression of ``y`` on one feature ``x`` with MLlib's scaling of the
     penalty: slope = cov(x, y) / (var(x) (1 + reg / sd(y))), population moments;

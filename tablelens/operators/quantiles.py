@@ -207,3 +207,14 @@ def approx_quantiles(
 
 def quantile_column(values: list[float | None]) -> list[Column]:
     return [F.lit(v).cast("double") for v in values]
+
+
+def percentile_thresholds(
+    df: DataFrame, cols: list[str], p: float = 0.7, *, exact: bool = True, rel_error: float = 0.0001
+) -> DataFrame:
+    """One row with the ``p`` quantile of each column (NaN ignored): exact
+    (rank ceil(p n)) or from the finer sketch. Computed once, it can label any
+    number of rows consistently."""
+    found = exact_quantiles(df, cols, [p]) if exact else approx_quantiles(df, cols, [p], rel_error)
+    ddl = ", ".join(f"`{c}` double" for c in cols)
+    return df.sparkSession.createDataFrame([tuple(found[c][0] for c in cols)], ddl)

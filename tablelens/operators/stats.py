@@ -92,3 +92,8 @@ def column_stats(df: DataFrame, col: str, median: Column | None = None) -> DataF
 def class_distribution(df: DataFrame, label: str) -> DataFrame:
     """Rows per label value (partial aggregation before the shuffle)."""
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: row_count of the table (or filter)."""
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))

@@ -9,7 +9,6 @@ partitioning, fits on the training rows and scores only the test rows.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -239,10 +238,7 @@ def high_spender_logistic_job(spark: SparkSession, folder: str) -> DataFrame:
 def logistic_odds_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficient and odds ratio of each logistic feature, ranked."""
     run = logistic_run(spark, folder)
-    coefs = M.logistic_coefficients(run["model"], run["features"])
-    order = sorted(range(len(coefs)), key=lambda i: (-math.exp(coefs[i][1]), i))
-    rows = [(coefs[i][0], coefs[i][1], math.exp(coefs[i][1]), r + 1) for r, i in enumerate(order)]
-    return spark.createDataFrame(rows, "feature string, coefficient double, odds_ratio double, rank int")
+    return M.odds_ratios(run["model"], run["features"])
 
 
 def logistic_confusion_grid(spark: SparkSession, folder: str) -> DataFrame:

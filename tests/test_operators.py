@@ -201,3 +201,30 @@ def test_describe_typed(raw):
 def test_no_python_udfs_in_cleaning_plan(clean):
     plan = clean._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_ridge_closed_form_matches_mllib(spark):
+    from tablelens.operators import models
+
+    rng = np.random.default_rng(5)
+    x = rng.normal(50000, 15000, 400)
+    y = 150 + 0.003 * x + rng.normal(0, 80, 400)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
+    slope, intercept = models.ridge_one_feature(df, "x", "y", 0.3)
+    fitted = models.linear_regression(features.assemble(df, ["x"]), "y", reg=0.3)
+    assert slope == pytest.approx(fitted.coefficients[0], rel=1e-6)
+    assert intercept == pytest.approx(fitted.intercept, rel=1e-6)
+
+
+def test_train_test_split_parts(clean):
+    train, test = features.train_test_split(clean, key="CustomerID")
+    assert train.count() + test.count() == clean.count()
+    assert train.join(test, "CustomerID").count() == 0
+    r_train, r_test = features.train_test_split(clean)
+    assert r_train.count() + r_test.count() == clean.count()
+
+
+def test_row_count_and_thresholds(clean):
+    assert stats.row_count(clean).first().row_count == 7
+    t = Q.percentile_thresholds(clean, ["SpendingScore", "PurchaseAmount"]).first()
+    assert (t.SpendingScore, t.PurchaseAmount) == (100.0, 95.25)
