@@ -121,6 +121,42 @@ def read_update_windows(spark: SparkSession, sink_path: str) -> DataFrame:
     )
 
 
+def final_window_stream(updates: DataFrame) -> DataFrame:
+    """On-time upserts and deletes per hourly window, each window emitted once,
+    when it is final (append mode).
+
+    The watermark is on changed_at with a delay of one hour plus the allowed
+    lateness. Because the feed arrives in received_at order and no change is
+    received before it happens, a change that arrives in time for its window is
+    never behind this watermark, and once the watermark passes a window's end no
+    on-time change for it can still arrive.
+    """
+    end = F.date_trunc("hour", F.col("changed_at")) + F.expr("INTERVAL 1 HOUR")
+    on_time = updates.where(F.col("received_at") <= end + F.expr(f"INTERVAL {ALLOWED_LATENESS_SECONDS} SECONDS"))
+    # One watermark serves the deduplication (copies share changed_at) and the
+    # windows.
+    on_time = (
+        on_time.withWatermark("changed_at", f"{ALLOWED_LATENESS_SECONDS + 3600} seconds")
+        .dropDuplicatesWithinWatermark(["update_id"])
+    )
+    return on_time.groupBy(F.window("changed_at", "1 hour")).agg(
+        F.count_if(F.col("op") == "upsert").alias("upserts"),
+        F.count_if(F.col("op") == "delete").alias("deletes"),
+    ).select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "upserts", "deletes"
+    )
+
+
+def start_final_windows(updates: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    return _run(final_window_stream(updates), "append", sink_path, checkpoint, available_now)
+
+
+def read_final_windows(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Windows emitted as final so far (each appears in exactly one batch)."""
+    return sinks.read_batches(spark, sink_path, "window_start timestamp, window_end timestamp, upserts bigint, "
+                                                "deletes bigint, batch int").drop("batch")
+
+
 def closed_windows(spark: SparkSession, sink_path: str, arrived_until) -> DataFrame:
     """Windows whose on-time counts can no longer change once the feed has
     arrived up to ``arrived_until``: their hour closed more than the allowed

@@ -68,3 +68,19 @@ def test_window_and_quality_streams(spark):
     assert q["Age"].rows_seen == ups.count()
     assert q["Age"].zero_count == ups.where("Age = 0").count()
     assert q["Gender"].zero_count is None
+
+
+def test_final_windows_emitted_once_and_final(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = feed_rows()
+    df = stage(spark, rows, f"{root}/src", 6)
+    SC.start_final_windows(SC.read_update_stream(spark, f"{root}/src", 1), f"{root}/f", f"{root}/fck").awaitTermination()
+    SC.start_update_windows(SC.read_update_stream(spark, f"{root}/src", 1), f"{root}/w", f"{root}/wck").awaitTermination()
+    final = SC.read_final_windows(spark, f"{root}/f").collect()
+    assert len(final) == len({r.window_start for r in final})  # each window once
+    full = {r.window_start: (r.upserts, r.deletes) for r in SC.read_update_windows(spark, f"{root}/w").collect()}
+    assert final, "some windows close before the feed ends"
+    for r in final:
+        assert (r.upserts, r.deletes) == full[r.window_start]
+    last_arrival = df.agg(F.max("received_at")).first()[0]
+    assert all(r.window_end <= last_arrival for r in final)
