@@ -22,3 +22,10 @@ def _cases():
 def test_job_matches_reference_sql(spark, sf001, module, job, const):
     mod = importlib.import_module(f"tablelens.plans.{module}")
     assert_same_rows(getattr(mod, job)(spark, sf001), sf001, getattr(mod, const))
+
+
+@pytest.mark.parametrize("module,job,const", _cases())
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, module, job, const):
+    """The small tables with NULLs, repeated rows and repeated keys."""
+    mod = importlib.import_module(f"tablelens.plans.{module}")
+    assert_same_rows(getattr(mod, job)(spark, odd), odd, getattr(mod, const))
