@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import md5_split_key
+from tablelens.operators.ranking import ranked
 
 # 70% of the 32-bit hash range: keys whose hash prefix sorts below this train.
 TRAIN_HASH_BOUND = "b3333333"
@@ -48,12 +49,9 @@ def category_codes(df: DataFrame, cols: list[str]) -> DataFrame:
     stacked = df.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols]))
     ).where(F.col("value").isNotNull())
-    counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("value_count"))
-    w = Window.partitionBy("column_name").orderBy(F.desc("value_count"), F.asc("value"))
-    return counts.select(
-        "column_name", "value", F.col("value_count").cast("bigint"),
-        (F.row_number().over(w) - 1).cast("double").alias("code"),
-    )
+    counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("bigint").alias("value_count"))
+    codes = ranked(counts, "column_name", [F.desc("value_count"), F.asc("value")], "_rank")
+    return codes.select("column_name", "value", "value_count", (F.col("_rank") - 1).cast("double").alias("code"))
 
 
 def index_categories(df: DataFrame, cols: list[str], handle_invalid: str = "error", suffix: str = "_indexed") -> PipelineModel:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelens.functions.columns import is_numeric, sql_type_name
+from tablelens.operators.ranking import ranked
 
 
 def _q(name: str) -> str:
@@ -118,18 +119,15 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     the most frequent (ties by value in code point order).
 
     One scan: values of all columns are stacked and counted together (partial
-    aggregation before the shuffle). The ranking window runs over distinct
-    values of one column, bounded by the column's domain, not by the rows.
+    aggregation before the shuffle). Ranks come from ``ranking.ranked``: a
+    window per column when its distinct values are few, range-partitioned
+    ranking otherwise.
     """
     stacked = df.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(_q(c)).cast("string").alias("value")) for c in cols]))
     ).where(F.col("value").isNotNull())
-    counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("value_count"))
-    w = Window.partitionBy("column_name").orderBy(F.desc("value_count"), F.asc("value"))
-    return counts.select(
-        "column_name", "value", F.col("value_count").cast("bigint").alias("value_count"),
-        F.row_number().over(w).cast("int").alias("rank"),
-    )
+    counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("bigint").alias("value_count"))
+    return ranked(counts, "column_name", [F.desc("value_count"), F.asc("value")])
 
 
 def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:

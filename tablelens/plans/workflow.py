@@ -21,7 +21,7 @@ from tablelens.operators import models as M
 from tablelens.plans import model_jobs
 from tablelens.plans.cleaning_jobs import top_score_order
 from tablelens.plans.common import imputed_table, raw_purchases
-from tablelens.session import cut_lineage
+from tablelens.session import materialize
 
 
 def purchase_analysis(spark: SparkSession, folder: str, *, exact: bool = False) -> DataFrame:
@@ -46,14 +46,7 @@ def purchase_analysis(spark: SparkSession, folder: str, *, exact: bool = False)
     imputed, medians = imputed_table(raw, exact=exact)
     for c, m in medians.items():
         add("impute", f"{c}.median", m)
-    clean = cleaning.drop_invalid(imputed, S.CRITICAL_COLUMNS)
-    try:
-        clean = cut_lineage(clean)
-    except RuntimeError:
-        # No shared checkpoint folder configured: keep the table persisted
-        # instead; lost blocks are recomputed from the (deterministic) lineage.
-        clean = clean.persist()
-        clean.count()
+    clean = materialize(cleaning.drop_invalid(imputed, S.CRITICAL_COLUMNS))
     audit = cleaning.cleaning_audit(raw, S.CRITICAL_COLUMNS).first()
     for k in ("rows_before", "rows_removed", "rows_kept"):
         add("clean", k, audit[k])

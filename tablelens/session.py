@@ -42,3 +42,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several later uses: a reliable checkpoint when
+    the session has a shared checkpoint folder, otherwise a persisted copy
+    (lost blocks are recomputed from lineage)."""
+    try:
+        return cut_lineage(df)
+    except RuntimeError:
+        kept = df.persist()
+        kept.count()
+        return kept

@@ -228,3 +228,17 @@ def test_row_count_and_thresholds(clean):
     assert stats.row_count(clean).first().row_count == 7
     t = Q.percentile_thresholds(clean, ["SpendingScore", "PurchaseAmount"]).first()
     assert (t.SpendingScore, t.PurchaseAmount) == (100.0, 95.25)
+
+
+def test_ranked_by_ranges_matches_window(spark, monkeypatch):
+    from tablelens.operators import ranking
+
+    rng = np.random.default_rng(2)
+    rows = [(k, f"v{i}", int(c)) for k in ("a", "b") for i, c in enumerate(rng.integers(0, 50, 700))]
+    df = spark.createDataFrame(rows, "k string, v string, c long")
+    order = [F.desc("c"), F.asc("v")]
+    want = sorted(ranking.ranked(df, "k", order).collect())
+    monkeypatch.setattr(ranking, "WINDOW_LIMIT", 100)
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 90)
+    got = sorted(ranking.ranked(df, "k", order).select(*df.columns, "rank").collect())
+    assert got == want
