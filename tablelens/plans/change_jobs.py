@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelens import schema as S
 from tablelens.operators import changes, cleaning
+from tablelens.session import materialize
 from tablelens.sources.tables import read_table
 
 UPDATES = "purchase_updates"
@@ -30,7 +31,9 @@ def customer_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def merged_table_reclean(spark: SparkSession, folder: str) -> DataFrame:
     """The merged table imputed (exact medians over the merged rows) and cleaned."""
-    merged = customer_upsert_merge(spark, folder)
+    # The merged table is written once (checkpoint folder) and read by both the
+    # median pass and the cleaning.
+    merged = materialize(customer_upsert_merge(spark, folder))
     medians = cleaning.imputation_medians(merged, S.IMPUTED_COLUMNS, exact=True)
     return cleaning.drop_invalid(cleaning.impute_median(merged, medians), S.CRITICAL_COLUMNS)
 

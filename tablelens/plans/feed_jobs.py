@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablelens import schema as S
 from tablelens.operators import cleaning
+from tablelens.session import materialize
 from tablelens.sources import feed
 from tablelens.sources.tables import read_table
 
@@ -71,7 +72,8 @@ def refreshed_clean_table(spark: SparkSession, folder: str, output_path: str | N
     table is written there and read back."""
     base = read_table(spark, folder, "customer_purchases").select(*S.PURCHASE_COLUMNS)
     new = loaded_feed_rows(spark, folder).select(*S.PURCHASE_COLUMNS)
-    union = base.unionByName(new)
+    # The union is materialised once for the median pass and the cleaning.
+    union = materialize(base.unionByName(new))
     medians = cleaning.imputation_medians(union, S.IMPUTED_COLUMNS, exact=True)
     clean = cleaning.drop_invalid(cleaning.impute_median(union, medians), S.CRITICAL_COLUMNS)
     if output_path is None:
