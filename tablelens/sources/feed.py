@@ -25,6 +25,30 @@ FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+def _not_above(bound: str) -> str:
+    """Regex for digit strings of the same length as ``bound`` that do not
+    exceed it (built digit by digit)."""
+    parts = []
+    for i, d in enumerate(bound):
+        rest = len(bound) - i - 1
+        if d != "0":
+            hi = str(int(d) - 1)
+            parts.append(f"{bound[:i]}[0-{hi}][0-9]{{{rest}}}" if rest else f"{bound[:i]}[0-{hi}]")
+    parts.append(bound)
+    return "|".join(parts)
+
+
+def integer_range_pattern(bits: int) -> str:
+    """Regex (no anchors) for an optionally signed integer token inside the
+    two's-complement range of ``bits`` bits; leading zeros allowed."""
+    top = str(2 ** (bits - 1) - 1)
+    low = str(2 ** (bits - 1))
+    short = f"[0-9]{{1,{len(top) - 1}}}"
+    pos = f"\\+?0*(?:{short}|{_not_above(top)})"
+    neg = f"-0*(?:{short}|{_not_above(low)})"
+    return f"(?:{pos}|{neg})"
+
+
 INT_TYPES = {"CustomerID": "bigint", "Age": "int", "AnnualIncome": "int", "SpendingScore": "int",
              "TotalPurchases": "int", "BloodPressure": "int"}
 DOUBLE_COLUMNS = {"PurchaseAmount"}
@@ -90,16 +114,19 @@ def header_check(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _int_value(tok: Column, sql_type: str) -> tuple[Column, Column]:
-    """(value, ok) of a trimmed integer token; empty or absent is NULL and ok."""
-    val = F.when(tok.rlike(INT_PATTERN), tok.try_cast(sql_type))
-    return val, tok.isNull() | (tok == "") | val.isNotNull()
+SEPARATOR = "\u0001"
+INT_BITS = {"bigint": 64, "int": 32}
+
+
+def _token_pattern(column: str) -> str:
+    if column in DOUBLE_COLUMNS:
+        return f"(?:{DECIMAL_PATTERN[1:-1]}|NaN)"
+    return integer_range_pattern(INT_BITS[INT_TYPES[column]])
 
 
-def _double_value(tok: Column) -> tuple[Column, Column]:
-    """(value, ok) of a trimmed decimal token (or exactly NaN)."""
-    val = F.when(tok == "NaN", F.lit(float("nan"))).when(tok.rlike(DECIMAL_PATTERN), tok.try_cast("double"))
-    return val, tok.isNull() | (tok == "") | val.isNotNull()
+NUMERIC_COLUMNS = [c for c in S.PURCHASE_COLUMNS if c not in TEXT_COLUMNS]
+# All numeric tokens of a line, joined in schema order: each empty or valid.
+NUMERIC_ROW_PATTERN = "^" + SEPARATOR.join(f"(?:{_token_pattern(c)})?" for c in NUMERIC_COLUMNS) + "\\z"
 
 
 def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
@@ -138,27 +165,29 @@ def judged_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     j = body.join(headers, "file_id").withColumn("text", strip_cr(F.col("line")))
     j = j.withColumn("skip", (F.col("text") == "") | F.col("text").startswith("#"))
     j = computed_once(j, "fields", F.when(~F.col("skip") & F.col("header_ok"), split_fields(F.col("text"))))
-    typed, oks = [], []
+    tokens = {c: F.trim(F.get(F.col("fields"), F.col(f"pos_{c}") - 1)) for c in NUMERIC_COLUMNS}
+    joined = F.concat_ws(SEPARATOR, *[F.coalesce(tokens[c], F.lit("")) for c in NUMERIC_COLUMNS])
+    # One pattern checks every numeric token (format and integer range), so a
+    # filter on the verdict stays a single small expression.
+    values_ok = joined.rlike(NUMERIC_ROW_PATTERN)
+    typed = []
     for c in S.PURCHASE_COLUMNS:
-        field = F.get(F.col("fields"), F.col(f"pos_{c}") - 1)
         if c in TEXT_COLUMNS:
+            field = F.get(F.col("fields"), F.col(f"pos_{c}") - 1)
             typed.append(F.when(field != "", field).alias(c))
             continue
-        tok = F.trim(field)
+        tok = tokens[c]
         if c in DOUBLE_COLUMNS:
-            v, ok = _double_value(tok)
+            value = F.when(tok == "NaN", F.lit(float("nan"))).otherwise(tok.cast("double"))
         else:
-            v, ok = _int_value(tok, INT_TYPES[c])
-        typed.append(v.alias(c))
-        oks.append(ok)
-    values_ok = oks[0]
-    for ok in oks[1:]:
-        values_ok = values_ok & ok
+            value = tok.cast(INT_TYPES[c])
+        # Tokens are only cast once the pattern has accepted them.
+        typed.append(F.when(F.col("values_ok") & (tok != ""), value).alias(c))
     # The typed values are a plain projection; only the split above is held
     # behind a generator (a generator evaluates its expression without
     # generated code, which is too slow for the per-column parses).
-    j = j.select("file_id", "line_no", "line", "skip", "header_ok", "n_fields", "fields", *typed,
-                 values_ok.alias("values_ok"))
+    j = j.withColumn("values_ok", values_ok)
+    j = j.select("file_id", "line_no", "line", "skip", "header_ok", "n_fields", "fields", "values_ok", *typed)
     count_ok = F.size("fields") == F.col("n_fields")
     vok = F.col("values_ok")
     status = (
