@@ -34,28 +34,26 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _specs_by_stage(tables: dict[str, DataFrame]) -> dict[str, list[tuple[str, str, int]]]:
+    specs: dict[str, list[tuple[str, str, int]]] = {}
+    for series, stage, col, bins in HISTOGRAM_SERIES:
+        if col in tables[stage].columns:
+            specs.setdefault(stage, []).append((series, col, bins))
+    return specs
+
+
 def distribution_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Equal-width histograms of Age (raw), SpendingScore, PurchaseAmount and
-    BloodPressure (clean), empty bins included."""
+    BloodPressure (clean), empty bins included; two passes per table."""
     tables = _stages(spark, folder)
-    parts = [
-        D.histogram(tables[stage], col, bins, series)
-        for series, stage, col, bins in HISTOGRAM_SERIES
-        if col in tables[stage].columns
-    ]
-    return _union(parts)
+    return _union([D.histograms(tables[stage], specs) for stage, specs in _specs_by_stage(tables).items()])
 
 
 def density_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian kernel density curves (200 points) of the histogram series,
-    also scaled to the histogram's count axis."""
+    also scaled to the histogram's count axis; two passes per table."""
     tables = _stages(spark, folder)
-    parts = [
-        D.kde(tables[stage], col, 200, bins, series)
-        for series, stage, col, bins in HISTOGRAM_SERIES
-        if col in tables[stage].columns
-    ]
-    return _union(parts)
+    return _union([D.kdes(tables[stage], specs, 200) for stage, specs in _specs_by_stage(tables).items()])
 
 
 def purchases_box_stats(spark: SparkSession, folder: str) -> DataFrame:
