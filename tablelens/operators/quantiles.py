@@ -26,6 +26,10 @@ SINGLE_PARTITION_DISTINCT_LIMIT = 1_000_000
 # Target distinct values per bucket on the bucketed path.
 DISTINCT_PER_BUCKET = 250_000
 MAX_BUCKETS = 20_000
+# A value histogram with at most this many rows (over all columns) is brought
+# back whole and ranked in one place: at most a few MB, proven by fetching one
+# row more than the limit.
+SMALL_HISTOGRAM_ROWS = 100_000
 
 
 def value_histogram(df: DataFrame, cols: list[str], *, drop_nan: bool = True) -> DataFrame:
@@ -141,44 +145,78 @@ def column_counts(hist: DataFrame) -> dict[str, tuple[int, int]]:
     return {r.column_name: (int(r.total), int(r.distinct)) for r in rows}
 
 
+def _small_histogram(hist: DataFrame) -> dict[str, list[tuple[float, int]]] | None:
+    """The histogram as {column: sorted [(value, n)]} if it has at most
+    SMALL_HISTOGRAM_ROWS rows, else None (one job either way)."""
+    rows = hist.limit(SMALL_HISTOGRAM_ROWS + 1).collect()
+    if len(rows) > SMALL_HISTOGRAM_ROWS:
+        return None
+    out: dict[str, list[tuple[float, int]]] = {}
+    for r in rows:
+        out.setdefault(r.column_name, []).append((r.value, int(r.n)))
+    for v in out.values():
+        v.sort()
+    return out
+
+
+def _values_at(sorted_counts: list[tuple[float, int]], ranks: list[int]) -> dict[int, float]:
+    found, cum, i = {}, 0, 0
+    for value, n in sorted_counts:
+        cum += n
+        while i < len(ranks) and ranks[i] <= cum:
+            found[ranks[i]] = value
+            i += 1
+    return found
+
+
+def _ranked_values(df: DataFrame, cols: list[str], want) -> tuple[dict[str, int], dict[str, dict[int, float]]]:
+    """Counts per column and the values at the ranks ``want(n)`` asks for."""
+    hist = value_histogram(df, cols)
+    small = _small_histogram(hist)
+    if small is not None:
+        counts = {c: sum(n for _, n in v) for c, v in small.items()}
+        return counts, {c: _values_at(v, sorted(set(want(counts[c])))) for c, v in small.items()}
+    hist = hist.persist()
+    try:
+        cc = column_counts(hist)
+        counts = {c: t for c, (t, _) in cc.items()}
+        ranks = {c: sorted(set(want(t))) for c, t in counts.items()}
+        return counts, values_at_ranks(hist, ranks, {c: d for c, (_, d) in cc.items()})
+    finally:
+        hist.unpersist()
+
+
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float | None]]:
     """Value at rank ceil(p * n) of each column's n non-NULL, non-NaN values.
 
     Always an observed value; None for a column without values.
     """
-    hist = value_histogram(df, cols).persist()
-    try:
-        counts = column_counts(hist)
-        ranks = {c: sorted({rank_of(p, counts[c][0]) for p in probs}) for c in cols if c in counts}
-        found = values_at_ranks(hist, ranks, {c: counts[c][1] for c in counts})
-    finally:
-        hist.unpersist()
+    counts, found = _ranked_values(df, cols, lambda n: [rank_of(p, n) for p in probs])
     result: dict[str, list[float | None]] = {}
     for c in cols:
         if c not in counts:
             result[c] = [None] * len(probs)
         else:
-            result[c] = [found[c].get(rank_of(p, counts[c][0])) for p in probs]
+            result[c] = [found[c].get(rank_of(p, counts[c])) for p in probs]
     return result
 
 
 def interpolated_quantiles(df: DataFrame, col: str, probs: list[float]) -> tuple[int, list[float | None]]:
     """Linear-interpolated quantiles (position (n-1) p between neighbours), as box
     plots compute them. Returns (n, values)."""
-    hist = value_histogram(df, [col]).persist()
-    try:
-        counts = column_counts(hist)
-        if col not in counts:
-            return 0, [None] * len(probs)
-        n, distinct = counts[col]
-        positions = [(n - 1) * Fraction(p).limit_denominator(10**9) for p in probs]
-        ranks = sorted({math.floor(pos) + 1 for pos in positions} | {math.ceil(pos) + 1 for pos in positions})
-        found = values_at_ranks(hist, {col: ranks}, {col: distinct})[col]
-    finally:
-        hist.unpersist()
+    fracs = [Fraction(p).limit_denominator(10**9) for p in probs]
+
+    def want(n: int) -> list[int]:
+        return [r for f in fracs for r in (math.floor((n - 1) * f) + 1, math.ceil((n - 1) * f) + 1)]
+
+    counts, found = _ranked_values(df, [col], want)
+    if col not in counts:
+        return 0, [None] * len(probs)
+    n, at = counts[col], found[col]
     out = []
-    for pos in positions:
-        lo, hi = found[math.floor(pos) + 1], found[math.ceil(pos) + 1]
+    for f in fracs:
+        pos = (n - 1) * f
+        lo, hi = at[math.floor(pos) + 1], at[math.ceil(pos) + 1]
         frac = float(pos - math.floor(pos))
         out.append(lo + frac * (hi - lo) if hi != lo else lo)
     return n, out

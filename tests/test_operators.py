@@ -154,9 +154,16 @@ def test_exact_quantiles_bucketed_path(spark, monkeypatch):
     rng = np.random.default_rng(7)
     vals = np.concatenate([rng.integers(0, 5000, 3000), np.full(1500, 42)]).astype(float)  # one hot value
     df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    probs = [0.1, 0.25, 0.5, 0.7, 0.99]
+    small_path = Q.exact_quantiles(df, ["v"], probs)["v"]
+    monkeypatch.setattr(Q, "SMALL_HISTOGRAM_ROWS", 50)
+    single_partition = Q.exact_quantiles(df, ["v"], probs)["v"]
     monkeypatch.setattr(Q, "SINGLE_PARTITION_DISTINCT_LIMIT", 100)
     monkeypatch.setattr(Q, "DISTINCT_PER_BUCKET", 200)
-    got = Q.exact_quantiles(df, ["v"], [0.1, 0.25, 0.5, 0.7, 0.99])["v"]
+    got = Q.exact_quantiles(df, ["v"], probs)["v"]
+    assert small_path == single_partition == got
+    n, interp = Q.interpolated_quantiles(df, "v", [0.25, 0.5, 0.75])
+    assert n == len(vals) and interp == list(np.percentile(vals, [25, 50, 75]))
     s = np.sort(vals)
     want = [s[Q.rank_of(p, len(s)) - 1] for p in [0.1, 0.25, 0.5, 0.7, 0.99]]
     assert got == want
