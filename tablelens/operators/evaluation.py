@@ -1,46 +1,77 @@
 """Model evaluation over any scored table: exact ROC AUC, accuracy, confusion
 counts and grids, regression metrics and residuals.
 
-The AUC is exact and distributed: scores are reduced to one row per distinct
-score with its positive and negative counts, and the negatives below each
-score come from range-bucketed running totals (see ``quantiles``), so no task
-sees all scores.
+The AUC is exact: scores are reduced to one row per distinct score with its
+positive and negative counts. A provably small reduction is summed in one
+place; a large one gets the negatives below each score from range-bucketed
+running totals (see ``quantiles``), so no task sees all scores.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.operators import quantiles as Q
 
 
+def _auc_from_sorted(points: list[tuple[float, int, int]]) -> tuple[int, int, float | None]:
+    p = sum(x[1] for x in points)
+    n = sum(x[2] for x in points)
+    num, below = 0.0, 0
+    # Spark's order: NULL lowest, NaN above every number.
+    def order(x):
+        v = x[0]
+        return (v is not None, v is not None and math.isnan(v), 0.0 if v is None or math.isnan(v) else v)
+
+    for _, pos, neg in sorted(points, key=order):
+        num += pos * (below + neg / 2.0)
+        below += neg
+    return p, n, (num / (p * n) if p and n else None)
+
+
 def roc_auc(scored: DataFrame, label: str, score: str, group: str | None = None) -> DataFrame:
     """Area under the ROC curve per ``group`` (or overall): the share of
     (positive, negative) pairs where the positive scores higher, ties counting
     one half. Columns: [group], positives, negatives, auc (NULL when a class is
-    absent). Labels are 1 for positive, anything else negative."""
+    absent). Labels are 1 for positive, anything else negative.
+
+    Scores are first reduced to (score, positives, negatives). When at most
+    SMALL_HISTOGRAM_ROWS distinct scores exist (proven by fetching one more),
+    the curve is summed in one place; otherwise the negatives below each score
+    come from range-bucketed running totals.
+    """
+    spark = scored.sparkSession
     g = F.col(group) if group else F.lit("all")
-    base = scored.select(g.alias("_g"), F.col(score).cast("double").alias("_s"), (F.col(label) == 1).alias("_pos"))
+    base = scored.select(g.cast("string").alias("_g"), F.col(score).cast("double").alias("_s"),
+                         (F.col(label) == 1).alias("_pos"))
     hist = base.groupBy("_g", "_s").agg(
         F.count_if(F.col("_pos")).alias("pos"), F.count_if(~F.col("_pos")).alias("neg")
-    ).persist()
-    try:
-        distinct = {r["_g"]: int(r["d"]) for r in hist.groupBy("_g").agg(F.count(F.lit(1)).alias("d")).collect()}
-        cum = Q.running_totals(hist, "_g", "_s", ["neg"], distinct)
-        per = cum.groupBy("_g").agg(
-            F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-            F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") + F.col("neg") / 2.0)).alias("_num"),
-        )
-        rows = per.collect()
-    finally:
-        hist.unpersist()
-    spark = scored.sparkSession
+    )
+    small = hist.limit(Q.SMALL_HISTOGRAM_ROWS + 1).collect()
     out = []
-    for r in rows:
-        p, n = int(r["positives"]), int(r["negatives"])
-        auc = float(r["_num"]) / (p * n) if p and n else None
-        out.append((r["_g"], p, n, auc))
+    if len(small) <= Q.SMALL_HISTOGRAM_ROWS:
+        by_group: dict[str, list[tuple[float, int, int]]] = {}
+        for r in small:
+            by_group.setdefault(r["_g"], []).append((r["_s"], int(r["pos"]), int(r["neg"])))
+        for k, pts in by_group.items():
+            out.append((k, *_auc_from_sorted(pts)))
+    else:
+        hist = hist.persist()
+        try:
+            distinct = {r["_g"]: int(r["d"]) for r in hist.groupBy("_g").agg(F.count(F.lit(1)).alias("d")).collect()}
+            cum = Q.running_totals(hist, "_g", "_s", ["neg"], distinct)
+            per = cum.groupBy("_g").agg(
+                F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
+                F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") + F.col("neg") / 2.0)).alias("_num"),
+            )
+            for r in per.collect():
+                p, n = int(r["positives"]), int(r["negatives"])
+                out.append((r["_g"], p, n, float(r["_num"]) / (p * n) if p and n else None))
+        finally:
+            hist.unpersist()
     df = spark.createDataFrame(out, "_g string, positives bigint, negatives bigint, auc double")
     if group:
         return df.withColumnRenamed("_g", group)

@@ -145,7 +145,7 @@ def column_counts(hist: DataFrame) -> dict[str, tuple[int, int]]:
     return {r.column_name: (int(r.total), int(r.distinct)) for r in rows}
 
 
-def _small_histogram(hist: DataFrame) -> dict[str, list[tuple[float, int]]] | None:
+def small_histogram(hist: DataFrame) -> dict[str, list[tuple[float, int]]] | None:
     """The histogram as {column: sorted [(value, n)]} if it has at most
     SMALL_HISTOGRAM_ROWS rows, else None (one job either way)."""
     rows = hist.limit(SMALL_HISTOGRAM_ROWS + 1).collect()
@@ -159,7 +159,7 @@ def _small_histogram(hist: DataFrame) -> dict[str, list[tuple[float, int]]] | No
     return out
 
 
-def _values_at(sorted_counts: list[tuple[float, int]], ranks: list[int]) -> dict[int, float]:
+def values_at(sorted_counts: list[tuple[float, int]], ranks: list[int]) -> dict[int, float]:
     found, cum, i = {}, 0, 0
     for value, n in sorted_counts:
         cum += n
@@ -172,10 +172,10 @@ def _values_at(sorted_counts: list[tuple[float, int]], ranks: list[int]) -> dict
 def _ranked_values(df: DataFrame, cols: list[str], want) -> tuple[dict[str, int], dict[str, dict[int, float]]]:
     """Counts per column and the values at the ranks ``want(n)`` asks for."""
     hist = value_histogram(df, cols)
-    small = _small_histogram(hist)
+    small = small_histogram(hist)
     if small is not None:
         counts = {c: sum(n for _, n in v) for c, v in small.items()}
-        return counts, {c: _values_at(v, sorted(set(want(counts[c])))) for c, v in small.items()}
+        return counts, {c: values_at(v, sorted(set(want(counts[c])))) for c, v in small.items()}
     hist = hist.persist()
     try:
         cc = column_counts(hist)

@@ -86,20 +86,27 @@ def cleaning_drift_summary(spark: SparkSession, folder: str) -> DataFrame:
 
     long = stacked(raw, "raw").unionByName(stacked(clean, "clean"))
     ok = F.col("value").isNotNull() & ~F.isnan("value")
-    hist = long.where(ok).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).persist()
-    try:
-        sums = {
-            r.column_name: r
-            for r in hist.groupBy("column_name").agg(
-                F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct"),
-                F.sum(F.when(F.col("value") == 0, F.col("n")).otherwise(0)).alias("zeros"),
-                F.sum(F.col("n") * F.col("value")).alias("weighted"),
-            ).collect()
-        }
-        ranks = {k: [Q.rank_of(0.5, int(r.total))] for k, r in sums.items()}
-        medians = Q.values_at_ranks(hist, ranks, {k: int(r.distinct) for k, r in sums.items()})
-    finally:
-        hist.unpersist()
+    hist = long.where(ok).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    small = Q.small_histogram(hist)
+    if small is not None:
+        sums = {k: {"total": sum(n for _, n in v), "zeros": sum(n for x, n in v if x == 0),
+                    "weighted": sum(x * n for x, n in v)} for k, v in small.items()}
+        medians = {k: Q.values_at(v, [Q.rank_of(0.5, sums[k]["total"])]) for k, v in small.items()}
+    else:
+        hist = hist.persist()
+        try:
+            sums = {
+                r.column_name: r.asDict()
+                for r in hist.groupBy("column_name").agg(
+                    F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct"),
+                    F.sum(F.when(F.col("value") == 0, F.col("n")).otherwise(0)).alias("zeros"),
+                    F.sum(F.col("n") * F.col("value")).alias("weighted"),
+                ).collect()
+            }
+            ranks = {k: [Q.rank_of(0.5, int(r["total"]))] for k, r in sums.items()}
+            medians = Q.values_at_ranks(hist, ranks, {k: int(r["distinct"]) for k, r in sums.items()})
+        finally:
+            hist.unpersist()
     rows = []
     for stage in ("raw", "clean"):
         for c in cols:
@@ -107,8 +114,8 @@ def cleaning_drift_summary(spark: SparkSession, folder: str) -> DataFrame:
             if r is None:
                 rows.append((c, stage, 0, 0, None, None))
                 continue
-            n = int(r.total)
-            rows.append((c, stage, n, int(r.zeros), r.weighted / n, medians[f"{stage}|{c}"][Q.rank_of(0.5, n)]))
+            n = int(r["total"])
+            rows.append((c, stage, n, int(r["zeros"]), r["weighted"] / n, medians[f"{stage}|{c}"][Q.rank_of(0.5, n)]))
     return spark.createDataFrame(
         rows, "column_name string, stage string, value_count bigint, zero_count bigint, mean double, median double"
     )

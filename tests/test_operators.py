@@ -174,9 +174,12 @@ def test_auc_bucketed_path_matches_brute_force(spark, monkeypatch):
     scores = rng.integers(0, 400, 800).astype(float)
     labels = (rng.random(800) < 0.3).astype(int)
     df = spark.createDataFrame([(float(s), int(y)) for s, y in zip(scores, labels)], "s double, y int")
+    small_path = evaluation.roc_auc(df, "y", "s").first().auc
+    monkeypatch.setattr(Q, "SMALL_HISTOGRAM_ROWS", 20)
     monkeypatch.setattr(Q, "SINGLE_PARTITION_DISTINCT_LIMIT", 10)
     monkeypatch.setattr(Q, "DISTINCT_PER_BUCKET", 40)
     got = evaluation.roc_auc(df, "y", "s").first().auc
+    assert small_path == pytest.approx(got, abs=1e-12)
     pos, neg = scores[labels == 1], scores[labels == 0]
     brute = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert got == pytest.approx(brute, abs=1e-12)
@@ -249,3 +252,14 @@ def test_ranked_by_ranges_matches_window(spark, monkeypatch):
     monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 90)
     got = sorted(ranking.ranked(df, "k", order).select(*df.columns, "rank").collect())
     assert got == want
+
+
+def test_drift_summary_paths_agree(spark, sf0001, monkeypatch):
+    from tablelens.plans import cleaning_jobs
+
+    small = sorted(cleaning_jobs.cleaning_drift_summary(spark, sf0001).collect())
+    monkeypatch.setattr(Q, "SMALL_HISTOGRAM_ROWS", 10)
+    large = sorted(cleaning_jobs.cleaning_drift_summary(spark, sf0001).collect())
+    assert [r[:4] + (r[5],) for r in small] == [r[:4] + (r[5],) for r in large]
+    for a, b in zip(small, large):
+        assert a.mean == pytest.approx(b.mean, rel=1e-12)
