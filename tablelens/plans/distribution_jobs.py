@@ -68,3 +68,22 @@ def scatter_point_sets(spark: SparkSession, folder: str) -> DataFrame:
         D.scatter_points(tables[stage], x, y, series, "CustomerID", hue)
         for series, stage, x, y, hue in SCATTER_SERIES
     ])
+
+
+# Reference SQL (DuckDB dialect) of the point sets, used to test them.
+def _scatter_sql() -> str:
+    from tablelens.plans.common import CLEAN_SQL
+
+    parts = []
+    for series, stage, x, y, hue in SCATTER_SERIES:
+        table = "customer_purchases" if stage == "raw" else "clean"
+        h = hue if hue else "CAST(NULL AS VARCHAR)"
+        parts.append(
+            f"SELECT '{series}' AS series, CustomerID, CAST({x} AS DOUBLE) AS x, CAST({y} AS DOUBLE) AS y, {h} AS hue "
+            f"FROM {table} WHERE {x} IS NOT NULL AND {y} IS NOT NULL "
+            f"AND NOT isnan(CAST({x} AS DOUBLE)) AND NOT isnan(CAST({y} AS DOUBLE))"
+        )
+    return f"WITH clean AS ({CLEAN_SQL})\n" + "\nUNION ALL\n".join(parts)
+
+
+SCATTER_POINT_SETS_SQL = _scatter_sql()

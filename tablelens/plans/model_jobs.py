@@ -410,3 +410,21 @@ SELECT CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negati
             THEN sum(pos * (coalesce(below, 0) + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
 FROM c
 """)
+_RIDGE_ROWS = """
+, r AS (SELECT *, CASE WHEN substr(md5(concat('42:', CAST(CustomerID AS VARCHAR))), 1, 8) < 'b3333333'
+                       THEN 'train' ELSE 'test' END AS split
+        FROM clean WHERE AnnualIncome IS NOT NULL AND PurchaseAmount IS NOT NULL
+                   AND (isfinite(PurchaseAmount) OR isinf(PurchaseAmount))),
+fit AS (SELECT covar_pop(AnnualIncome, PurchaseAmount) / (var_pop(AnnualIncome) * (1 + 0.3 / stddev_pop(PurchaseAmount)))
+               AS slope, avg(PurchaseAmount) AS my, avg(AnnualIncome) AS mx FROM r WHERE split = 'train')
+"""
+RIDGE_COEFFICIENTS_SQL = with_clean(_RIDGE_ROWS + """
+SELECT 'intercept' AS term, my - slope * mx AS value FROM fit
+UNION ALL SELECT 'AnnualIncome', slope FROM fit
+""")
+RIDGE_REGRESSION_METRICS_SQL = with_clean(_RIDGE_ROWS + """
+, e AS (SELECT r.PurchaseAmount AS y, r.PurchaseAmount - (fit.my - fit.slope * fit.mx + fit.slope * r.AnnualIncome) AS err
+        FROM r, fit WHERE r.split = 'test')
+SELECT CAST(count(*) AS BIGINT) AS test_rows, sqrt(avg(err * err)) AS rmse,
+       CASE WHEN var_pop(y) > 0 THEN 1 - avg(err * err) / var_pop(y) END AS r2 FROM e
+""")

@@ -92,3 +92,34 @@ ORDER BY CustomerID, Age NULLS FIRST, Gender NULLS FIRST, AnnualIncome NULLS FIR
          PurchaseCategory NULLS FIRST, TotalPurchases NULLS FIRST, PurchaseAmount NULLS FIRST, BloodPressure NULLS FIRST
 LIMIT 5
 """
+
+
+def _describe_sql() -> str:
+    parts = []
+    for name, dtype in S.PURCHASE_FIELDS:
+        if name in S.CATEGORICAL_COLUMNS:
+            parts.append(
+                f"SELECT '{name}' AS column_name, CAST(count({name}) AS BIGINT) AS value_count, "
+                f"CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS stddev, CAST(NULL AS DOUBLE) AS min_number, "
+                f"CAST(NULL AS DOUBLE) AS max_number, min({name}) AS min_text, max({name}) AS max_text "
+                f"FROM customer_purchases"
+            )
+        else:
+            x = f"CAST({name} AS DOUBLE)"
+            parts.append(
+                f"SELECT '{name}' AS column_name, CAST(count({name}) AS BIGINT) AS value_count, avg({x}) AS mean, "
+                f"stddev_samp({x}) AS stddev, min({x}) AS min_number, max({x}) AS max_number, "
+                f"CAST(NULL AS VARCHAR) AS min_text, CAST(NULL AS VARCHAR) AS max_text FROM customer_purchases"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+TYPED_DESCRIBE_SQL = _describe_sql()
+RAW_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, CAST({i + 1} AS INT) AS position, "
+    f"'{'BIGINT' if name == 'CustomerID' else 'STRING' if name in S.CATEGORICAL_COLUMNS else 'DOUBLE' if name == 'PurchaseAmount' else 'INT'}' AS data_type, "
+    f"CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) FILTER (WHERE {name} IS NULL) AS BIGINT) AS null_count, "
+    + (f"CAST(count(*) FILTER (WHERE {name} = 0) AS BIGINT)" if name in S.ZERO_CENSUS_COLUMNS else "CAST(NULL AS BIGINT)")
+    + " AS zero_count FROM customer_purchases"
+    for i, (name, _) in enumerate(S.PURCHASE_FIELDS)
+)
