@@ -81,7 +81,8 @@ def _scatter_sql() -> str:
         parts.append(
             f"SELECT '{series}' AS series, CustomerID, CAST({x} AS DOUBLE) AS x, CAST({y} AS DOUBLE) AS y, {h} AS hue "
             f"FROM {table} WHERE {x} IS NOT NULL AND {y} IS NOT NULL "
-            f"AND NOT isnan(CAST({x} AS DOUBLE)) AND NOT isnan(CAST({y} AS DOUBLE))"
+            f"AND (isfinite(CAST({x} AS DOUBLE)) OR isinf(CAST({x} AS DOUBLE))) "
+            f"AND (isfinite(CAST({y} AS DOUBLE)) OR isinf(CAST({y} AS DOUBLE)))"
         )
     return f"WITH clean AS ({CLEAN_SQL})\n" + "\nUNION ALL\n".join(parts)
 
