@@ -65,3 +65,18 @@ SELECT * FROM customer_purchases WHERE CustomerID NOT IN (SELECT CustomerID FROM
 UNION ALL
 SELECT CustomerID, {_PROFILE} FROM r WHERE rn = 1 AND op <> 'delete'
 """
+MERGED_TABLE_RECLEAN_SQL = f"""
+WITH merged AS ({CUSTOMER_UPSERT_MERGE_SQL}),
+m AS (SELECT CAST(quantile_disc(SpendingScore, 0.5) AS DOUBLE) AS ms,
+             CAST(quantile_disc(TotalPurchases, 0.5) AS DOUBLE) AS mt FROM merged)
+SELECT CustomerID, Age, Gender, AnnualIncome,
+       CASE WHEN SpendingScore IS NULL OR SpendingScore = 0 THEN m.ms ELSE CAST(SpendingScore AS DOUBLE) END
+         AS SpendingScore,
+       PurchaseCategory,
+       CASE WHEN TotalPurchases IS NULL OR TotalPurchases = 0 THEN m.mt ELSE CAST(TotalPurchases AS DOUBLE) END
+         AS TotalPurchases,
+       PurchaseAmount, BloodPressure
+FROM merged, m
+WHERE Age IS NOT NULL AND Age <> 0 AND AnnualIncome IS NOT NULL AND AnnualIncome <> 0
+  AND PurchaseAmount IS NOT NULL AND PurchaseAmount <> 0
+"""

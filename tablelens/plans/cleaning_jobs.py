@@ -176,3 +176,20 @@ SELECT * FROM (SELECT 'top_k' AS branch, Age, SpendingScore FROM clean
                WHERE NOT EXISTS (SELECT 1 FROM seg)
                ORDER BY SpendingScore DESC NULLS LAST, CustomerID, Age NULLS LAST LIMIT 5)
 """)
+
+
+def _drift_sql() -> str:
+    parts = []
+    for stage, table in (("raw", "customer_purchases"), ("clean", "clean")):
+        for c in S.NUMERIC_ATTRIBUTES:
+            x = f"CAST({c} AS DOUBLE)"
+            parts.append(
+                f"SELECT '{c}' AS column_name, '{stage}' AS stage, CAST(count(*) AS BIGINT) AS value_count, "
+                f"CAST(count(*) FILTER (WHERE v = 0) AS BIGINT) AS zero_count, avg(v) AS mean, "
+                f"CAST(quantile_disc(v, 0.5) AS DOUBLE) AS median "
+                f"FROM (SELECT {x} AS v FROM {table} WHERE {c} IS NOT NULL AND (isfinite({x}) OR isinf({x})))"
+            )
+    return with_clean("\nUNION ALL\n".join(parts))
+
+
+CLEANING_DRIFT_SUMMARY_SQL = _drift_sql()

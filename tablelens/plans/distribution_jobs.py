@@ -88,3 +88,64 @@ def _scatter_sql() -> str:
 
 
 SCATTER_POINT_SETS_SQL = _scatter_sql()
+
+
+_FINITE = "(isfinite({x}) OR isinf({x}))"
+
+
+def _histogram_sql() -> str:
+    from tablelens.plans.common import CLEAN_SQL
+
+    parts = []
+    for series, stage, col, bins in HISTOGRAM_SERIES:
+        table = "customer_purchases" if stage == "raw" else "clean"
+        x = f"CAST({col} AS DOUBLE)"
+        ok = f"{col} IS NOT NULL AND " + _FINITE.format(x=x)
+        parts.append(f"""
+SELECT '{series}' AS series, g.bin, e.lo + g.bin * e.w AS lower, e.lo + (g.bin + 1) * e.w AS upper,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS bin_count
+FROM (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             (CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END
+              - CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END) / {bins} AS w,
+             count(*) AS k
+      FROM (SELECT {x} AS v FROM {table} WHERE {ok})) AS e
+CROSS JOIN (SELECT CAST(range AS INT) AS bin FROM range({bins})) AS g
+LEFT JOIN (
+  SELECT bin, count(*) AS n FROM (
+    SELECT greatest(0, least(
+             CASE WHEN i < {bins - 1} AND v >= lo + (i + 1) * w THEN i + 1
+                  WHEN v < lo + i * w THEN i - 1 ELSE i END, {bins - 1})) AS bin
+    FROM (SELECT v, lo, w, CAST(least(floor((v - lo) / w), {bins - 1}) AS INT) AS i
+          FROM (SELECT {x} AS v FROM {table} WHERE {ok}),
+               (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+                       (CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END
+                        - CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END) / {bins} AS w
+                FROM (SELECT {x} AS v FROM {table} WHERE {ok})))
+  ) GROUP BY bin
+) AS c ON c.bin = g.bin
+WHERE e.k > 0""")
+    return f"WITH clean AS ({CLEAN_SQL})\n" + "\nUNION ALL\n".join(parts)
+
+
+DISTRIBUTION_HISTOGRAMS_SQL = _histogram_sql()
+
+
+def _box_sql() -> str:
+    from tablelens.plans.common import CLEAN_SQL
+
+    v = "CAST(TotalPurchases AS DOUBLE)"
+    return f"""WITH clean AS ({CLEAN_SQL}),
+vals AS (SELECT {v} AS v FROM clean WHERE TotalPurchases IS NOT NULL AND {_FINITE.format(x=v)}),
+q AS (SELECT quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS med, quantile_cont(v, 0.75) AS q3 FROM vals
+      HAVING count(*) > 0),
+wk AS (SELECT min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS wl,
+              max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS wh FROM vals, q)
+SELECT 'q1' AS item, q1 AS value, CAST(NULL AS BIGINT) AS value_count FROM q
+UNION ALL SELECT 'median', med, NULL FROM q
+UNION ALL SELECT 'q3', q3, NULL FROM q
+UNION ALL SELECT 'whisker_low', wl, NULL FROM wk, q
+UNION ALL SELECT 'whisker_high', wh, NULL FROM wk, q
+UNION ALL SELECT 'outlier', v, CAST(count(*) AS BIGINT) FROM vals, wk WHERE v < wl OR v > wh GROUP BY v"""
+
+
+PURCHASES_BOX_STATS_SQL = _box_sql()

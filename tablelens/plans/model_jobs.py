@@ -428,3 +428,22 @@ RIDGE_REGRESSION_METRICS_SQL = with_clean(_RIDGE_ROWS + """
 SELECT CAST(count(*) AS BIGINT) AS test_rows, sqrt(avg(err * err)) AS rmse,
        CASE WHEN var_pop(y) > 0 THEN 1 - avg(err * err) / var_pop(y) END AS r2 FROM e
 """)
+AMOUNT_RIDGE_JOB_SQL = with_clean(_RIDGE_ROWS + """
+, e AS (SELECT r.PurchaseAmount AS y, r.PurchaseAmount - (fit.my - fit.slope * fit.mx + fit.slope * r.AnnualIncome) AS err
+        FROM r, fit WHERE r.split = 'test'),
+m AS (SELECT sqrt(avg(err * err)) AS rmse, CASE WHEN var_pop(y) > 0 THEN 1 - avg(err * err) / var_pop(y) END AS r2 FROM e)
+SELECT 'train_rows' AS metric, CAST(count(*) AS DOUBLE) AS value FROM r WHERE split = 'train'
+UNION ALL SELECT 'test_rows', CAST(count(*) AS DOUBLE) FROM r WHERE split = 'test'
+UNION ALL SELECT 'slope', slope FROM fit
+UNION ALL SELECT 'intercept', my - slope * mx FROM fit
+UNION ALL SELECT 'rmse', rmse FROM m
+UNION ALL SELECT 'r2', r2 FROM m
+""")
+RULE_CONFUSION_GRID_SQL = with_clean(_OUTCOME + """
+, s AS (SELECT CAST(Outcome AS DOUBLE) AS actual, CASE WHEN AnnualIncome > 50000 THEN 1.0 ELSE 0.0 END AS predicted
+        FROM outcome),
+k AS (SELECT actual AS c FROM s UNION SELECT predicted FROM s)
+SELECT a.c AS actual, p.c AS predicted, CAST(count(s.actual) AS BIGINT) AS row_count
+FROM k AS a CROSS JOIN k AS p LEFT JOIN s ON s.actual = a.c AND s.predicted = p.c
+GROUP BY a.c, p.c
+""")
