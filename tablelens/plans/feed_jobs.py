@@ -80,3 +80,35 @@ def refreshed_clean_table(spark: SparkSession, folder: str, output_path: str | N
         return clean
     clean.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
+
+
+# Reference SQL (DuckDB dialect) of the header check, used to test it.
+def _header_check_sql() -> str:
+    canon = "[" + ", ".join(f"'{c}'" for c in S.PURCHASE_COLUMNS) + "]"
+    lower = "[" + ", ".join(f"'{c.lower()}'" for c in S.PURCHASE_COLUMNS) + "]"
+    return f"""
+WITH h AS (
+  SELECT file_id, CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS t
+  FROM purchase_feed_lines WHERE line_no = 1
+), n AS (
+  SELECT file_id, starts_with(t, chr(65279)) AS has_bom,
+         list_transform(string_split(CASE WHEN starts_with(t, chr(65279)) THEN substr(t, 2) ELSE t END, ','),
+                        lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')) AS names
+  FROM h
+), p AS (
+  SELECT file_id, has_bom, names, list_transform(names, lambda x: lower(x)) AS lnames FROM n
+), c AS (
+  SELECT file_id, has_bom, names, lnames,
+         list_filter({canon}, lambda x: NOT list_contains(lnames, lower(x))) AS missing_columns,
+         list_filter(names, lambda x: NOT list_contains({lower}, lower(x))) AS extra_columns,
+         list_filter(list_transform({lower}, lambda x: list_position(lnames, x)), lambda x: x IS NOT NULL) AS pos
+  FROM p
+)
+SELECT f.file_id, c.has_bom, c.missing_columns, c.extra_columns,
+       list_filter(c.missing_columns, lambda x: x <> 'BloodPressure') = [] AS header_ok,
+       c.pos = list_sort(c.pos) AS canonical_order
+FROM feed_files AS f LEFT JOIN c ON c.file_id = f.file_id
+"""
+
+
+FEED_HEADER_CHECK_SQL = _header_check_sql()
