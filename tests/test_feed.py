@@ -94,3 +94,88 @@ def test_incremental_load_resumes_without_repeats(spark, sf001):
     want = feed.accepted_rows(feed.judged_lines(lines, files)).join(loaded, "file_id", "left_semi")
     assert rows.count() == want.count()
     assert rows.select(*want.columns).exceptAll(want).count() == 0
+
+
+def _brute_force_feed(lines_rows):
+    """The ingest rules written directly in Python over collected lines."""
+    import re
+
+    from tablelens import schema as S
+
+    int_ok = re.compile(r"[+-]?[0-9]+")
+    dec_ok = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    bounds = {"bigint": 2**63, "int": 2**31}
+    kinds = {"CustomerID": "bigint", "PurchaseAmount": "double", "Gender": "text", "PurchaseCategory": "text"}
+    files = {}
+    for fid, no, line in lines_rows:
+        files.setdefault(fid, {})[no] = line
+    accepted, rejected = {}, {}
+    for fid, ls in files.items():
+        head = ls[1][:-1] if ls[1].endswith("\r") else ls[1]
+        names = [n.strip() for n in head.lstrip("﻿").split(",")] if head.startswith("﻿") else \
+            [n.strip() for n in head.split(",")]
+        lower = [n.lower() for n in names]
+        pos = {c: (lower.index(c.lower()) if c.lower() in lower else None) for c in S.PURCHASE_COLUMNS}
+        ok_header = all(pos[c] is not None for c in S.PURCHASE_COLUMNS if c != "BloodPressure")
+        for no, line in ls.items():
+            if no == 1:
+                continue
+            text = line[:-1] if line.endswith("\r") else line
+            if text == "" or text.startswith("#"):
+                continue
+            if not ok_header:
+                rejected[(fid, no)] = "bad_header"
+                continue
+            fields = next(csv.reader([text])) if text else [""]
+            if len(fields) != len(names):
+                rejected[(fid, no)] = "field_count"
+                continue
+            row, good = {}, True
+            for c in S.PURCHASE_COLUMNS:
+                raw = fields[pos[c]] if pos[c] is not None else None
+                kind = kinds.get(c, "int")
+                if kind == "text":
+                    row[c] = raw if raw not in (None, "") else None
+                    continue
+                tok = raw.strip(" ") if raw is not None else ""
+                if tok == "":
+                    row[c] = None
+                elif kind == "double":
+                    if tok == "NaN":
+                        row[c] = "NaN"
+                    elif dec_ok.fullmatch(tok):
+                        row[c] = float(tok)
+                    else:
+                        good = False
+                elif int_ok.fullmatch(tok) and -bounds[kind] <= int(tok) < bounds[kind]:
+                    row[c] = int(tok)
+                else:
+                    good = False
+            if good:
+                accepted[(fid, no)] = tuple(row[c] for c in S.PURCHASE_COLUMNS)
+            else:
+                rejected[(fid, no)] = "bad_value"
+    return accepted, rejected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_ingest_matches_brute_force(spark, scale):
+    import math
+    import os
+
+    from conftest import data_dir
+
+    from tablelens.plans import feed_jobs
+
+    sf001 = os.path.join(data_dir(), scale)
+
+    lines = spark.read.parquet(f"{sf001}/purchase_feed_lines.parquet").collect()
+    want_acc, want_rej = _brute_force_feed([(r.file_id, r.line_no, r.line) for r in lines])
+    got_acc = {}
+    for r in feed_jobs.feed_csv_ingest(spark, sf001).collect():
+        vals = tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r[2:])
+        got_acc[(r.file_id, r.line_no)] = vals
+    got_rej = {(r.file_id, r.line_no): r.reason for r in feed_jobs.feed_rejected_lines(spark, sf001).collect()}
+    assert got_rej == want_rej
+    assert got_acc.keys() == want_acc.keys()
+    assert got_acc == want_acc
