@@ -179,3 +179,48 @@ def test_ingest_matches_brute_force(spark, scale):
     assert got_rej == want_rej
     assert got_acc.keys() == want_acc.keys()
     assert got_acc == want_acc
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_type_inference_matches_brute_force(spark, scale):
+    import os
+    import re
+
+    from conftest import data_dir
+
+    from tablelens.plans import feed_jobs
+
+    folder = os.path.join(data_dir(), scale)
+    lines = spark.read.parquet(f"{folder}/purchase_feed_lines.parquet").collect()
+    files = {}
+    for r in lines:
+        files.setdefault(r.file_id, {})[r.line_no] = r.line
+    want = {}
+    for fid, ls in files.items():
+        head = ls[1][:-1] if ls[1].endswith("\r") else ls[1]
+        names = [n.strip() for n in (head[1:] if head.startswith("﻿") else head).split(",")]
+        cols = [[] for _ in names]
+        for no, line in ls.items():
+            if no == 1:
+                continue
+            text = line[:-1] if line.endswith("\r") else line
+            fields = next(csv.reader([text])) if text else [""]
+            if len(fields) == len(names):
+                for i, f in enumerate(fields):
+                    if f != "":
+                        cols[i].append(f)
+        for i, (name, vals) in enumerate(zip(names, cols)):
+            ints = [v for v in vals if re.fullmatch(r"[+-]?[0-9]+", v)]
+            if vals and len(ints) == len(vals) and all(-2**31 <= int(v) < 2**31 for v in vals):
+                t = "INT"
+            elif vals and len(ints) == len(vals) and all(-2**63 <= int(v) < 2**63 for v in vals):
+                t = "BIGINT"
+            elif vals and all(v == "NaN" or re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", v)
+                              for v in vals):
+                t = "DOUBLE"
+            else:
+                t = "STRING"
+            want[(fid, i + 1)] = (name, t)
+    got = {(r.file_id, r.position): (r.column_name, r.inferred_type)
+           for r in feed_jobs.csv_type_inference(spark, folder).collect()}
+    assert got == want
