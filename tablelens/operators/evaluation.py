@@ -98,26 +98,28 @@ def confusion_counts(scored: DataFrame, label: str, prediction: str = "predictio
     )
 
 
+# Largest number of distinct (actual, predicted) pairs a confusion grid is
+# built from; classifiers have few classes, so more means a wrong column.
+MAX_CONFUSION_PAIRS = 10_000
+
+
 def confusion_matrix(scored: DataFrame, label: str, prediction: str = "prediction", cast: str = "double") -> DataFrame:
     """Zero-filled square grid over the classes in either column: one row per
-    (actual, predicted) pair with row_count. Classes are few; the grid is a
-    small aggregate joined to the class pairs."""
+    (actual, predicted) pair with row_count.
+
+    The observed pairs are one small aggregate, fetched with a proven bound
+    (MAX_CONFUSION_PAIRS); the zero cells are filled in from the classes seen.
+    """
+    spark = scored.sparkSession
     counts = scored.groupBy(F.col(label).cast(cast).alias("actual"), F.col(prediction).cast(cast).alias("predicted")).agg(
         F.count(F.lit(1)).alias("n")
-    ).persist()
-    try:
-        classes = sorted(
-            {r[0] for r in counts.select("actual").union(counts.select("predicted")).distinct().collect()},
-            key=lambda v: (v is None, v),
-        )
-        spark = scored.sparkSession
-        grid = spark.createDataFrame([(a, p) for a in classes for p in classes], f"actual {cast}, predicted {cast}")
-        out = grid.join(counts, ["actual", "predicted"], "left").select(
-            "actual", "predicted", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("row_count")
-        )
-        rows = out.collect()
-    finally:
-        counts.unpersist()
+    )
+    observed = counts.limit(MAX_CONFUSION_PAIRS + 1).collect()
+    if len(observed) > MAX_CONFUSION_PAIRS:
+        raise ValueError(f"more than {MAX_CONFUSION_PAIRS} (actual, predicted) pairs: not a classifier's output")
+    cells = {(r["actual"], r["predicted"]): int(r["n"]) for r in observed}
+    classes = sorted({a for a, _ in cells} | {p for _, p in cells}, key=lambda v: (v is None, v))
+    rows = [(a, p, cells.get((a, p), 0)) for a in classes for p in classes]
     return spark.createDataFrame(rows, f"actual {cast}, predicted {cast}, row_count bigint")
 
 

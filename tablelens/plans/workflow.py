@@ -64,9 +64,9 @@ def purchase_analysis(spark: SparkSession, folder: str, *, exact: bool = False)
         add("statistics", k, v)
 
     seg = query.segment_or_top_k(clean, "Age < 50 AND SpendingScore > 100", ["Age", "SpendingScore"], top_score_order())
-    seg_rows = seg.collect()
-    add("segment", "branch", seg_rows[0]["branch"] if seg_rows else "segment")
-    add("segment", "rows", len(seg_rows) if len(seg_rows) <= 5 else seg.count())
+    first = seg.limit(1).collect()
+    add("segment", "branch", first[0]["branch"] if first else "segment")
+    add("segment", "rows", seg.count())
 
     # Decision tree on the median label.
     rows, feats = model_jobs.assembled_tree_rows(clean)
