@@ -84,3 +84,36 @@ def test_final_windows_emitted_once_and_final(spark):
         assert (r.upserts, r.deletes) == full[r.window_start]
     last_arrival = df.agg(F.max("received_at")).first()[0]
     assert all(r.window_end <= last_arrival for r in final)
+
+
+def test_feed_stream_restart_equals_batch(spark, sf0001):
+    from tablelens.sources import feed
+    from tablelens.streaming import feed as SF
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = spark.read.parquet(f"{sf0001}/purchase_feed_lines.parquet")
+    ids = sorted(r.file_id for r in lines.select("file_id").distinct().collect())
+    src = f"{root}/src"
+    for fid in ids[: len(ids) // 2]:
+        lines.where(F.col("file_id") == fid).coalesce(1).write.mode("append").parquet(src)
+    SF.start_feed_ingest(SF.read_line_stream(spark, src, 1), f"{root}/rows", f"{root}/rej", f"{root}/ck").awaitTermination()
+    for fid in ids[len(ids) // 2:]:
+        lines.where(F.col("file_id") == fid).coalesce(1).write.mode("append").parquet(src)
+    SF.start_feed_ingest(SF.read_line_stream(spark, src, 1), f"{root}/rows", f"{root}/rej", f"{root}/ck").awaitTermination()
+    got = SF.read_ingested(spark, f"{root}/rows")
+    want = feed.accepted_rows(feed.judged_lines(lines))
+    assert got.count() == want.count()
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_quality_stream_restart_equals_one_run(spark):
+    rows = feed_rows()
+    ordered = sorted(rows, key=lambda r: r[4])
+    results = []
+    for pieces in ((ordered,), (ordered[:70], ordered[70:])):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for part in pieces:
+            stage(spark, part, f"{root}/src", 2)
+            SC.start_quality_counts(SC.read_update_stream(spark, f"{root}/src", 1), f"{root}/q", f"{root}/ck").awaitTermination()
+        results.append(sorted(SC.read_quality_counts(spark, f"{root}/q").collect()))
+    assert results[0] == results[1]
