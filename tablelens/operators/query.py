@@ -34,6 +34,12 @@ def top_k(df: DataFrame, order: list[Column], k: int = 5, rank_col: str | None =
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def head(df: DataFrame, n: int, order_by: list[Column] | None = None) -> DataFrame:
+    """The first ``n`` rows: a prefix in scan order (stops early), or with
+    ``order_by`` a top-n sort that is the same on every run."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+
+
 def segment_or_top_k(
     df: DataFrame,
     predicate: str | Column,

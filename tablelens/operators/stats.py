@@ -77,10 +77,15 @@ def value_range(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def column_stats(df: DataFrame, col: str, median: Column | None = None) -> DataFrame:
-    """One row: min, max, mean, median, sample variance and stddev of ``col``.
+    """One row: min, max, mean, median, sample variance and stddev of ``col``;
+    no rows when the table has no such column (it is optional).
 
     ``median`` defaults to the 0.01% sketch; pass a literal for an exact one.
     """
+    if col not in df.columns:
+        return df.sparkSession.createDataFrame(
+            [], "min_value double, max_value double, mean double, median double, variance double, stddev double"
+        )
     x = F.col(col)
     med = median if median is not None else F.percentile_approx(x, 0.5, 10000)
     return df.agg(

@@ -263,3 +263,16 @@ def test_drift_summary_paths_agree(spark, sf0001, monkeypatch):
     assert [r[:4] + (r[5],) for r in small] == [r[:4] + (r[5],) for r in large]
     for a, b in zip(small, large):
         assert a.mean == pytest.approx(b.mean, rel=1e-12)
+
+
+def test_scatter_cap_is_partition_independent(clean):
+    a = distributions.scatter_points(clean, "Age", "PurchaseAmount", "s", "CustomerID", "Gender", max_points=3)
+    b = distributions.scatter_points(clean.repartition(4), "Age", "PurchaseAmount", "s", "CustomerID", "Gender",
+                                     max_points=3)
+    assert a.count() == 3 and sorted(a.collect()) == sorted(b.collect())
+    assert distributions.scatter_points(clean, "Age", "PurchaseAmount", "s", "CustomerID").count() == 7
+
+
+def test_column_stats_absent_column(clean):
+    assert stats.column_stats(clean, "BloodPressure").count() == 0
+    assert query.head(clean, 2).count() == 2
