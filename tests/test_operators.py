@@ -276,3 +276,29 @@ def test_scatter_cap_is_partition_independent(clean):
 def test_column_stats_absent_column(clean):
     assert stats.column_stats(clean, "BloodPressure").count() == 0
     assert query.head(clean, 2).count() == 2
+
+
+def test_empty_table(spark):
+    empty = spark.createDataFrame([], DDL)
+    a = cleaning.cleaning_audit(empty, S.CRITICAL_COLUMNS).first()
+    assert (a.rows_before, a.rows_removed, a.rows_kept) == (0, 0, 0)
+    assert Q.exact_quantiles(empty, ["SpendingScore"], [0.5]) == {"SpendingScore": [None]}
+    assert distributions.histogram(empty, "Age").count() == 0
+    assert distributions.kde(empty, "Age").count() == 0
+    assert stats.pearson(empty, "Age", "PurchaseAmount").first().r is None
+    assert profiling.value_counts(empty, S.CATEGORICAL_COLUMNS).count() == 0
+    d = {r.column_name: r for r in profiling.describe(empty).collect()}
+    assert d["Age"].value_count == 0 and d["Age"].mean is None and d["Gender"].min_text is None
+    r = evaluation.roc_auc(empty.withColumn("y", F.lit(1)), "y", "Age").first()
+    assert r.auc is None
+    n, q = Q.interpolated_quantiles(empty, "TotalPurchases", [0.5])
+    assert n == 0 and q == [None]
+
+
+def test_all_null_column_stays_null(spark):
+    rows = [(i, 30, "F", 1000, None, "Books", i, 5.0) for i in range(1, 5)]
+    df = spark.createDataFrame(rows, DDL)
+    m = cleaning.imputation_medians(df, S.IMPUTED_COLUMNS)
+    assert m["SpendingScore"] is None and m["TotalPurchases"] == 2.0
+    out = cleaning.impute_median(df, m).collect()
+    assert all(r.SpendingScore is None for r in out) and [r.TotalPurchases for r in out] == [1.0, 2.0, 3.0, 4.0]
