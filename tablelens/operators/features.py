@@ -54,6 +54,38 @@ def category_codes(df: DataFrame, cols: list[str]) -> DataFrame:
     return codes.select("column_name", "value", "value_count", (F.col("_rank") - 1).cast("double").alias("code"))
 
 
+# StringIndexer gathers every distinct label on the driver; above this many
+# labels codes are joined from the distributed code table instead.
+MAX_DRIVER_LABELS = 100_000
+
+
+def encode_categories(df: DataFrame, cols: list[str], handle_invalid: str = "error", suffix: str = "_indexed") -> DataFrame:
+    """Add ``<col><suffix>`` codes (descending frequency, ties by value) for each
+    column, fitted on ``df`` itself.
+
+    Columns with at most MAX_DRIVER_LABELS distinct values (proven by a bounded
+    fetch) use StringIndexer, whose nominal metadata lets trees split on sets of
+    categories. Larger ones are coded by joining ``category_codes`` on the value
+    (a shuffle join, no driver collect); their codes are plain numbers.
+    ``handle_invalid``: 'error' fails on NULL, 'skip' drops such rows, 'keep'
+    gives NULL the next code.
+    """
+    small = [c for c in cols if df.select(c).distinct().limit(MAX_DRIVER_LABELS + 1).count() <= MAX_DRIVER_LABELS]
+    out = index_categories(df, small, handle_invalid, suffix).transform(df) if small else df
+    for c in cols:
+        if c in small:
+            continue
+        codes = category_codes(df, [c]).select(F.col("value").alias(c), F.col("code").alias(c + suffix))
+        if handle_invalid == "error" and df.where(F.col(c).isNull()).limit(1).count():
+            raise ValueError(f"column {c} has NULL values; use handle_invalid='skip' or 'keep'")
+        if handle_invalid == "skip":
+            out = out.join(codes, c, "inner")
+        else:
+            n = codes.count()
+            out = out.join(codes, c, "left").withColumn(c + suffix, F.coalesce(F.col(c + suffix), F.lit(float(n))))
+    return out
+
+
 def index_categories(df: DataFrame, cols: list[str], handle_invalid: str = "error", suffix: str = "_indexed") -> PipelineModel:
     """Fit StringIndexers (frequency order) for ``cols`` once; the fitted model
     is shared by every model that needs the codes. ``handle_invalid``: 'error'

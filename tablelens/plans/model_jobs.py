@@ -106,8 +106,8 @@ def assembled_tree_rows(clean: DataFrame, handle_invalid: str = "skip", max_bins
     or NaN feature or a NULL category are skipped."""
     labelled = outcome_labelled(clean)
     feats = model_features(labelled.columns)["tree"]
-    indexer = FT.index_categories(labelled, S.CATEGORICAL_COLUMNS, handle_invalid=handle_invalid)
-    indexed = _codes_as_ordinal(indexer.transform(labelled), [c + "_indexed" for c in S.CATEGORICAL_COLUMNS], max_bins)
+    indexed = _codes_as_ordinal(FT.encode_categories(labelled, S.CATEGORICAL_COLUMNS, handle_invalid),
+                                [c + "_indexed" for c in S.CATEGORICAL_COLUMNS], max_bins)
     return FT.assemble(indexed, feats, handle_invalid=handle_invalid), feats
 
 
@@ -198,8 +198,8 @@ def logistic_rows(clean: DataFrame, handle_invalid: str = "skip") -> tuple[DataF
     """HighSpender-labelled rows with the logistic feature vector and split."""
     labelled = high_spender_labelled(clean)
     feats = model_features(labelled.columns)["logistic"]
-    indexer = FT.index_categories(labelled, S.CATEGORICAL_COLUMNS, handle_invalid=handle_invalid)
-    rows = FT.assemble(indexer.transform(labelled), feats, handle_invalid=handle_invalid)
+    rows = FT.assemble(FT.encode_categories(labelled, S.CATEGORICAL_COLUMNS, handle_invalid), feats,
+                       handle_invalid=handle_invalid)
     return FT.keyed_split(rows, "CustomerID", S.SPLIT_SEED), feats
 
 

@@ -302,3 +302,12 @@ def test_all_null_column_stays_null(spark):
     assert m["SpendingScore"] is None and m["TotalPurchases"] == 2.0
     out = cleaning.impute_median(df, m).collect()
     assert all(r.SpendingScore is None for r in out) and [r.TotalPurchases for r in out] == [1.0, 2.0, 3.0, 4.0]
+
+
+def test_encode_categories_large_path_matches_indexer(clean, monkeypatch):
+    small = sorted(features.encode_categories(clean, S.CATEGORICAL_COLUMNS, "skip")
+                   .select("CustomerID", "Gender_indexed", "PurchaseCategory_indexed").collect())
+    monkeypatch.setattr(features, "MAX_DRIVER_LABELS", 1)
+    large = sorted(features.encode_categories(clean, S.CATEGORICAL_COLUMNS, "skip")
+                   .select("CustomerID", "Gender_indexed", "PurchaseCategory_indexed").collect())
+    assert small == large
