@@ -134,17 +134,25 @@ def tree_run(spark: SparkSession, folder: str, max_depth: int = 5, max_bins: int
     feature names, the scored test rows (persisted) and the row counts."""
     # The clean table feeds the label median, the category fit and the
     # assembly; it is kept once instead of being rebuilt for each pass.
-    rows, feats = assembled_tree_rows(clean_purchases(spark, folder).persist(), "skip", max_bins)
+    clean = clean_purchases(spark, folder).persist()
+    rows, feats = assembled_tree_rows(clean, "skip", max_bins)
     rows = FT.keyed_split(rows, "CustomerID", S.SPLIT_SEED).persist()
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     model = M.decision_tree(train, S.OUTCOME, max_depth=max_depth, max_bins=max_bins, seed=S.SPLIT_SEED)
     scored = M.score_tree(model, test).persist()
     counts = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {"model": model, "features": feats, "scored": scored, "rows": rows,
+    return {"model": model, "features": feats, "scored": scored, "rows": rows, "clean": clean,
             "train_rows": counts.get("train", 0), "test_rows": counts.get("test", 0)}
 
 
+def release(run: dict) -> None:
+    """Drop the cached tables of a model run once its results are collected."""
+    for key in ("scored", "rows", "clean"):
+        if key in run:
+            run[key].unpersist()
+
+
 def _metrics(spark: SparkSession, values: list[tuple[str, float | None]]) -> DataFrame:
     return spark.createDataFrame([(k, None if v is None else float(v)) for k, v in values], "metric string, value double")
 
@@ -163,6 +171,7 @@ def spender_tree_job(spark: SparkSession, folder: str) -> DataFrame:
     scored = run["scored"]
     acc = E.accuracy(scored, S.OUTCOME).first()["accuracy"]
     aucs = {r["ranking"]: r["auc"] for r in _tree_aucs(scored).collect()}
+    release(run)
     return _metrics(spark, [
         ("train_rows", run["train_rows"]), ("test_rows", run["test_rows"]), ("depth", run["model"].depth),
         ("accuracy", acc), ("auc_raw", aucs.get("raw")), ("auc_probability", aucs.get("probability")),
@@ -172,6 +181,7 @@ def spender_tree_job(spark: SparkSession, folder: str) -> DataFrame:
 def tree_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     """Importance of each tree feature, ranked (ties by feature position)."""
     run = tree_run(spark, folder)
+    release(run)
     imp = M.feature_importances(run["model"], run["features"])
     order = sorted(range(len(imp)), key=lambda i: (-imp[i][1], i))
     rows = [(imp[i][0], imp[i][1], r + 1) for r, i in enumerate(order)]
@@ -185,7 +195,10 @@ def tree_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def tree_auc_two_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """Tree AUC ranked by leaf class-1 count ('raw') and by probability."""
-    return _tree_aucs(tree_run(spark, folder)["scored"])
+    run = tree_run(spark, folder)
+    aucs = _tree_aucs(run["scored"])
+    release(run)
+    return aucs
 
 
 def tree_test_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,14 +217,15 @@ def logistic_rows(clean: DataFrame, handle_invalid: str = "skip") -> tuple[DataF
 
 
 def logistic_run(spark: SparkSession, folder: str, reg: float = 0.3, elastic_net: float = 0.8, max_iter: int = 10) -> dict:
-    rows, feats = logistic_rows(clean_purchases(spark, folder).persist())
+    clean = clean_purchases(spark, folder).persist()
+    rows, feats = logistic_rows(clean)
     rows = rows.persist()
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     model = M.logistic_regression(train, S.HIGH_SPENDER, max_iter=max_iter, reg=reg, elastic_net=elastic_net)
     scored = M.score_logistic(model, test).persist()
     counts = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {"model": model, "features": feats, "scored": scored, "rows": rows, "train": train,
+    return {"model": model, "features": feats, "scored": scored, "rows": rows, "train": train, "clean": clean,
             "train_rows": counts.get("train", 0), "test_rows": counts.get("test", 0)}
 
 
@@ -229,6 +243,7 @@ def high_spender_logistic_job(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic metrics: train_rows, test_rows, nonzero_coefficients, accuracy, auc."""
     run = logistic_run(spark, folder)
     s = _logistic_summary(run)
+    release(run)
     return _metrics(spark, [
         ("train_rows", run["train_rows"]), ("test_rows", run["test_rows"]),
         ("nonzero_coefficients", s["nonzero"]), ("accuracy", s["accuracy"]), ("auc", s["auc"]),
@@ -238,13 +253,16 @@ def high_spender_logistic_job(spark: SparkSession, folder: str) -> DataFrame:
 def logistic_odds_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficient and odds ratio of each logistic feature, ranked."""
     run = logistic_run(spark, folder)
+    release(run)
     return M.odds_ratios(run["model"], run["features"])
 
 
 def logistic_confusion_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-filled confusion grid of the logistic model's test rows."""
-    scored = logistic_run(spark, folder)["scored"]
-    return E.confusion_matrix(scored, S.HIGH_SPENDER, "prediction", cast="int")
+    run = logistic_run(spark, folder)
+    grid = E.confusion_matrix(run["scored"], S.HIGH_SPENDER, "prediction", cast="int")
+    release(run)
+    return grid
 
 
 def logistic_test_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,13 +291,16 @@ def logistic_default_penalty_check(spark: SparkSession, folder: str, reg: float
         screen = abs(st[f"c{i}"]) / s if s else None
         rows.append((f, screen, None if screen is None else screen <= bound, coefs[f]))
     rows.append(("(intercept)", None, None, float(run["model"].intercept)))
+    release(run)
     return spark.createDataFrame(rows, "feature string, screen double, zero_forced boolean, coefficient double")
 
 
 def logistic_low_penalty(spark: SparkSession, folder: str, reg: float = 0.01) -> DataFrame:
     """The logistic model refitted with a small penalty: nonzero_coefficients,
     accuracy, auc and the four confusion counts."""
-    s = _logistic_summary(logistic_run(spark, folder, reg=reg))
+    run = logistic_run(spark, folder, reg=reg)
+    s = _logistic_summary(run)
+    release(run)
     cm = s["cm"]
     return _metrics(spark, [
         ("nonzero_coefficients", s["nonzero"]), ("accuracy", s["accuracy"]), ("auc", s["auc"]),
