@@ -222,15 +222,21 @@ def interpolated_quantiles(df: DataFrame, col: str, probs: list[float]) -> tuple
     return n, out
 
 
+# The sketch runs this many times finer than the rank error a caller allows:
+# percentile_approx's stated error is not a strict bound (a 1/10000 sketch was
+# seen three ranks off where 0.0001 n allowed 2.9).
+SKETCH_MARGIN = 10
+
+
 def approx_quantiles(
     df: DataFrame, cols: list[str], probs: list[float], rel_error: float = 0.01
 ) -> dict[str, list[float | None]]:
-    """Sketch quantiles (Greenwald-Khanna via ``percentile_approx``) in one pass.
+    """Sketch quantiles (Greenwald-Khanna via ``percentile_approx``) in one pass,
+    each an observed value within ``rel_error * n`` ranks of the target.
 
-    NaN is turned into NULL first so that it is ignored, and the rank error is
-    at most ``rel_error * n``. Each result is an observed value.
+    NaN is turned into NULL first so that it is ignored.
     """
-    accuracy = max(1, int(round(1.0 / rel_error)))
+    accuracy = max(1, int(round(SKETCH_MARGIN / rel_error)))
     aggs = [
         F.percentile_approx(F.when(~F.isnan(col_of(c).cast("double")), col_of(c).cast("double")), probs, accuracy).alias(c)
         for c in cols

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import col_of
+from tablelens.operators.quantiles import SKETCH_MARGIN
 
 
 def _finite(c: Column) -> Column:
@@ -80,14 +81,15 @@ def column_stats(df: DataFrame, col: str, median: Column | None = None) -> DataF
     """One row: min, max, mean, median, sample variance and stddev of ``col``;
     no rows when the table has no such column (it is optional).
 
-    ``median`` defaults to the 0.01% sketch; pass a literal for an exact one.
+    ``median`` defaults to a sketch within 0.01% of rank; pass a literal for an
+    exact one.
     """
     if col not in df.columns:
         return df.sparkSession.createDataFrame(
             [], "min_value double, max_value double, mean double, median double, variance double, stddev double"
         )
     x = F.col(col)
-    med = median if median is not None else F.percentile_approx(x, 0.5, 10000)
+    med = median if median is not None else F.percentile_approx(x, 0.5, 10000 * SKETCH_MARGIN)
     return df.agg(
         F.min(x).alias("min_value"), F.max(x).alias("max_value"), F.avg(x.cast("double")).alias("mean"),
         med.alias("median"), F.var_samp(x.cast("double")).alias("variance"), F.stddev_samp(x.cast("double")).alias("stddev"),

@@ -85,9 +85,9 @@ def clean_summary_statistics(spark: SparkSession, folder: str) -> DataFrame:
         _, r = stats.pearson_expr("PurchaseAmount", "SpendingScore")
         row = clean.agg(
             F.min(bp).alias("bp_min"), F.max(bp).alias("bp_max"), F.avg(bp).alias("bp_mean"),
-            F.percentile_approx(bp, 0.5, 10000).cast("double").alias("bp_median"),
+            F.percentile_approx(bp, 0.5, 10000 * Q.SKETCH_MARGIN).cast("double").alias("bp_median"),
             F.var_samp(bp).alias("bp_variance"), F.stddev_samp(bp).alias("bp_stddev"),
-            F.percentile_approx(tp, [0.25, 0.5, 0.75], 100).alias("q"),
+            F.percentile_approx(tp, [0.25, 0.5, 0.75], 100 * Q.SKETCH_MARGIN).alias("q"),
             r.alias("amount_score_r"),
         ).first()
     finally:

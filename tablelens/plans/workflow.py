@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablelens import schema as S
 from tablelens.operators import cleaning, profiling, query, stats
 from tablelens.operators import evaluation as E
+from tablelens.operators import quantiles as Q
 from tablelens.operators import features as FT
 from tablelens.operators import models as M
 from tablelens.plans import model_jobs
@@ -55,7 +56,7 @@ def purchase_analysis(spark: SparkSession, folder: str, *, exact: bool = False)
         bp = stats.column_stats(clean, "BloodPressure").first()
         for k in ("min_value", "max_value", "mean", "median", "variance", "stddev"):
             add("statistics", f"BloodPressure.{k}", bp[k])
-    tp = clean.agg(F.percentile_approx(F.col("TotalPurchases"), [0.25, 0.5, 0.75], 100)).first()[0] or []
+    tp = Q.approx_quantiles(clean, ["TotalPurchases"], [0.25, 0.5, 0.75], 0.01)["TotalPurchases"]
     for name, v in zip(("q1", "q2", "q3"), tp):
         add("statistics", f"TotalPurchases.{name}", v)
     add("statistics", "amount_score_r", stats.pearson(clean, "PurchaseAmount", "SpendingScore").first()["r"])
