@@ -6,7 +6,7 @@ pass, then the one-row result is unpivoted to a row per column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,12 +18,10 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
-def _unpivot_row(agg: DataFrame, items: list[tuple[str, list[tuple[str, Column]]]], schema: list[tuple[str, str]]) -> DataFrame:
-    """Turn a one-row aggregate into one row per item with the given fields."""
-    structs = [
-        F.struct(F.lit(name).alias("column_name"), *[expr.cast(t).alias(f) for (f, expr), (_, t) in zip(fields, schema)])
-        for name, fields in items
-    ]
+def _per_column(agg: DataFrame, cols: list[str], field: str) -> DataFrame:
+    """Turn a one-row aggregate with one BIGINT per column into rows of
+    (column_name, ``field``)."""
+    structs = [F.struct(F.lit(c).alias("column_name"), F.col(_q(c)).cast("bigint").alias(field)) for c in cols]
     return agg.select(F.inline(F.array(*structs)))
 
 
@@ -38,13 +36,13 @@ def null_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """NULLs per column, one pass. NaN and placeholder text are values."""
     cols = cols or df.columns
     agg = df.agg(*[F.count_if(F.col(_q(c)).isNull()).alias(c) for c in cols])
-    return _unpivot_row(agg, [(c, [("null_count", F.col(_q(c)))]) for c in cols], [("null_count", "bigint")])
+    return _per_column(agg, cols, "null_count")
 
 
 def zero_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows equal to 0 per column, one pass (-0.0 counts; NULL and NaN do not)."""
     agg = df.agg(*[F.count_if(F.col(_q(c)) == 0).alias(c) for c in cols])
-    return _unpivot_row(agg, [(c, [("zero_count", F.col(_q(c)))]) for c in cols], [("zero_count", "bigint")])
+    return _per_column(agg, cols, "zero_count")
 
 
 def quality_profile(df: DataFrame, zero_cols: list[str]) -> DataFrame:
