@@ -58,6 +58,20 @@ def purchase_cleaning(spark: SparkSession, folder: str, output_path: str | None
     return spark.read.parquet(output_path)
 
 
+def run_cleaning(spark: SparkSession, folder: str, output_path: str, *, exact: bool = False) -> DataFrame:
+    """The cleaning job as an operational step: both medians are taken on the
+    raw table before any row is dropped, the clean table is written to
+    ``output_path`` (Parquet, replacing what is there), and the audit of rows
+    before, removed and kept is returned, counted on the written table."""
+    raw = raw_purchases(spark, folder)
+    clean = clean_from_raw(raw, exact=exact, rel_error=0.01)
+    clean.write.mode("overwrite").parquet(output_path)
+    before = raw.count()
+    kept = spark.read.parquet(output_path).count()
+    return one_row(spark, {"b": before, "r": before - kept, "k": kept},
+                   "rows_before bigint, rows_removed bigint, rows_kept bigint")
+
+
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rows before, removed and kept, from one aggregate over the raw table."""
     return cleaning.cleaning_audit(raw_purchases(spark, folder), S.CRITICAL_COLUMNS)

@@ -69,3 +69,12 @@ def test_csv_round_trip(spark, sf0001):
     assert typed.exceptAll(raw).count() == 0 and raw.exceptAll(typed).count() == 0
     inferred = csv_scan(spark, f"{folder}/purchases")
     assert inferred.columns == raw.columns and inferred.count() == raw.count()
+
+
+def test_run_cleaning_writes_table_and_audit(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/clean"
+    audit = cleaning_jobs.run_cleaning(spark, sf0001, out).first()
+    assert audit == cleaning_jobs.cleaning_audit(spark, sf0001).first()
+    written = spark.read.parquet(out)
+    assert written.count() == audit.rows_kept
+    assert dict(written.dtypes)["SpendingScore"] == "double"
