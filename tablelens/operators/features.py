@@ -70,7 +70,11 @@ def encode_categories(df: DataFrame, cols: list[str], handle_invalid: str = "err
     ``handle_invalid``: 'error' fails on NULL, 'skip' drops such rows, 'keep'
     gives NULL the next code.
     """
-    small = [c for c in cols if df.select(c).distinct().limit(MAX_DRIVER_LABELS + 1).count() <= MAX_DRIVER_LABELS]
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
+    ])))
+    labels = {r["column_name"]: r["count"] for r in stacked.distinct().groupBy("column_name").count().collect()}
+    small = [c for c in cols if labels.get(c, 0) <= MAX_DRIVER_LABELS]
     out = index_categories(df, small, handle_invalid, suffix).transform(df) if small else df
     for c in cols:
         if c in small:
