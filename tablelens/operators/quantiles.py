@@ -249,10 +249,6 @@ def approx_quantiles(
     return out
 
 
-def quantile_column(values: list[float | None]) -> list[Column]:
-    return [F.lit(v).cast("double") for v in values]
-
-
 def percentile_thresholds(
     df: DataFrame, cols: list[str], p: float = 0.7, *, exact: bool = True, rel_error: float = 0.0001
 ) -> DataFrame:

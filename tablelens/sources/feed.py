@@ -53,7 +53,6 @@ INT_TYPES = {"CustomerID": "bigint", "Age": "int", "AnnualIncome": "int", "Spend
              "TotalPurchases": "int", "BloodPressure": "int"}
 DOUBLE_COLUMNS = {"PurchaseAmount"}
 TEXT_COLUMNS = {"Gender", "PurchaseCategory"}
-REQUIRED = [c for c in S.PURCHASE_COLUMNS if c not in S.OPTIONAL_COLUMNS]
 
 
 def strip_cr(line: Column) -> Column:

@@ -157,14 +157,6 @@ def read_final_windows(spark: SparkSession, sink_path: str) -> DataFrame:
                                                 "deletes bigint, batch int").drop("batch")
 
 
-def closed_windows(spark: SparkSession, sink_path: str, arrived_until) -> DataFrame:
-    """Windows whose on-time counts can no longer change once the feed has
-    arrived up to ``arrived_until``: their hour closed more than the allowed
-    lateness before it."""
-    cutoff = F.lit(arrived_until).cast("timestamp") - F.expr(f"INTERVAL {ALLOWED_LATENESS_SECONDS} SECONDS")
-    return read_update_windows(spark, sink_path).where(F.col("window_end") < cutoff)
-
-
 # ---------------------------------------------------------------- current state
 def state_stream(updates: DataFrame) -> DataFrame:
     """Latest change per customer by (changed_at, update_id), kept in the
