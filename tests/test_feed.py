@@ -224,3 +224,22 @@ def test_type_inference_matches_brute_force(spark, scale):
     got = {(r.file_id, r.position): (r.column_name, r.inferred_type)
            for r in feed_jobs.csv_type_inference(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("bits", [32, 64])
+def test_integer_range_pattern_matches_bounds(bits):
+    import random
+    import re
+
+    pattern = re.compile("^" + feed.integer_range_pattern(bits) + "$")
+    lo, hi = -(2 ** (bits - 1)), 2 ** (bits - 1) - 1
+    rng = random.Random(bits)
+    samples = [str(v) for v in (lo, hi, lo - 1, hi + 1, 0, -1, 1, 10 ** (len(str(hi)) - 1))]
+    samples += ["+" + str(hi), "+" + str(hi + 1), "000" + str(hi), "-000" + str(-lo), "-000" + str(-lo + 1),
+                "", "+", "-", "1.0", "+-1", "--1", " 1"]
+    for _ in range(20000):
+        v = rng.randint(3 * lo, 3 * hi) if rng.random() < 0.5 else rng.randint(-10**6, 10**6)
+        samples.append(("+" if v >= 0 and rng.random() < 0.1 else "") + str(v))
+    for s in samples:
+        expected = bool(re.fullmatch(r"[+-]?[0-9]+", s)) and lo <= int(s) <= hi
+        assert bool(pattern.match(s)) == expected, s
