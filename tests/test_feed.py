@@ -243,3 +243,27 @@ def test_integer_range_pattern_matches_bounds(bits):
     for s in samples:
         expected = bool(re.fullmatch(r"[+-]?[0-9]+", s)) and lo <= int(s) <= hi
         assert bool(pattern.match(s)) == expected, s
+
+
+def test_incremental_load_recovers_from_uncommitted_batch(spark, sf0001):
+    import tempfile
+
+    from tablelens.sources import incremental
+
+    files = spark.read.parquet(f"{sf0001}/feed_files.parquet")
+    lines = spark.read.parquet(f"{sf0001}/purchase_feed_lines.parquet")
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = files.orderBy("arrived_at", "file_id").first()
+    incremental.load_new_files(spark, files, lines, target, arrived_until=first.arrived_at)
+    # A run that stopped after writing its rows but before its ledger entry:
+    # batch 1 holds rows of a file that is not committed.
+    committed = incremental.read_loaded_rows(spark, target)
+    committed.write.mode("overwrite").parquet(f"{target}/rows/batch=1")
+    assert incremental.read_loaded_rows(spark, target).count() == committed.count()
+    incremental.load_new_files(spark, files, lines, target)
+    rows = incremental.read_loaded_rows(spark, target)
+    assert rows.count() == rows.dropDuplicates(["file_id", "line_no"]).count()
+    plan = feed.load_plan(files, feed.judged_lines(lines, files), lines)
+    loaded = plan.where("status = 'loaded'").select("file_id")
+    want = feed.accepted_rows(feed.judged_lines(lines, files)).join(loaded, "file_id", "left_semi")
+    assert rows.count() == want.count()
