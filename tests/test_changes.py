@@ -56,3 +56,31 @@ def test_merge_and_idempotence(spark):
     assert got == [(7, 21), (9, 41), (10, 50), (11, 3), (11, 3)]
     twice = changes.upsert_merge(once, upd, S.PROFILE_COLUMNS)
     assert sorted(twice.collect()) == sorted(once.collect())
+
+
+def test_merge_with_a_hot_customer_matches_python(spark):
+    import random
+
+    rng = random.Random(9)
+    table, updates = [], []
+    for i in range(600):
+        cid = 1 if i % 3 == 0 else 100 + i % 150  # customer 1 holds a third of the rows
+        table.append((cid,) + profile(i % 80))
+    uid = 0
+    for i in range(900):
+        cid = 1 if i % 3 == 0 else 100 + rng.randint(0, 300)
+        uid += 1
+        op = "delete" if rng.random() < 0.1 else "upsert"
+        when = h(rng.randint(0, 200))
+        prof = (None,) * 8 if op == "delete" else profile(rng.randint(0, 99))
+        updates.append((uid, cid, op, when, when) + prof)
+    upd, tab = spark.createDataFrame(updates, UPD), spark.createDataFrame(table, TABLE)
+    got = [tuple(r) for r in changes.upsert_merge(tab, upd, S.PROFILE_COLUMNS).collect()]
+    latest = {}
+    for u in updates:
+        key = (u[3], u[0])
+        if u[1] not in latest or key > latest[u[1]][0]:
+            latest[u[1]] = (key, u)
+    want = [t for t in table if t[0] not in latest]
+    want += [(c,) + u[5:] for c, (_, u) in latest.items() if u[2] != "delete"]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
