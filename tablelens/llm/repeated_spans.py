@@ -3,15 +3,18 @@
 Every byte that lies in a string of 50 bytes which also starts in a document
 with a smaller id is found, over the whole corpus, and can be cut out.
 
-Three passes over the texts do this without sorting the corpus:
+Passes over the texts do this without sorting the corpus or sending all strings:
 
 1. Each 50-byte string is represented by the smallest hash of the 20-byte
-   strings inside it, so equal strings have equal representatives. Those found
-   in two documents or more are written to sorted hash arrays.
-2. Only strings with such a representative can repeat. Their own hashes are
-   merged to the smallest document id of each.
-3. Each text looks its strings up and marks the bytes of those that an earlier
-   document has.
+   strings inside it, so equal strings have equal representatives. Neighbouring
+   strings mostly share theirs and form a run. Representatives found in two
+   documents or more are written to sorted hash arrays.
+2. For those, the smallest document id is found, and whether all their runs
+   have the same bytes. Inside long repeats they do, and the run is settled.
+3. Only strings of the other runs are sent one by one, as hashes, and merged to
+   the smallest document id of each.
+4. Each text looks up its runs and strings and marks the bytes of those that an
+   earlier document has.
 
 Copies cost one entry for each task, so a group of copies of any size spreads.
 A missing or shorter text has no repeats. Rows that share an id are one
@@ -56,35 +59,56 @@ def _positions(texts: Texts, span: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return starts, doc, least[starts], sums
 
 
-def _merge_documents(arrays: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """One entry for each key: its smallest document, and whether there are others."""
+def _merge(arrays: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """One entry for each key. ``doc`` becomes the smallest and sets ``many`` if
+    there are others; ``text`` likewise sets ``varied``. Without ``doc``, entries
+    of a key come from different documents."""
     order = np.argsort(arrays["key"])
-    key, doc, many = arrays["key"][order], arrays["doc"][order], arrays["many"][order]
-    starts = group_starts(key)
+    a = {c: x[order] for c, x in arrays.items()}
+    starts = group_starts(a["key"])
     if not len(starts):
-        return {"key": key, "doc": doc, "many": many}
-    low, high = np.minimum.reduceat(doc, starts), np.maximum.reduceat(doc, starts)
-    return {"key": key[starts], "doc": low, "many": np.maximum.reduceat(many, starts) | (low != high)}
+        return a
+    out = {"key": a["key"][starts]}
+    for name, flag in (("doc", "many"), ("text", "varied")):
+        if name in a:
+            out[name] = np.minimum.reduceat(a[name], starts)
+            differ = out[name] != np.maximum.reduceat(a[name], starts)
+        else:
+            differ = np.diff(np.append(starts, len(order))) > 1
+        if flag in a:
+            out[flag] = np.logical_or.reduceat(a[flag], starts) | differ
+    return {c: out[c] for c in arrays}
+
+
+def _runs(representative: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last place of each run of spans with one representative."""
+    if not len(doc):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    first = np.flatnonzero(np.concatenate([[True], (representative[1:] != representative[:-1]) | (doc[1:] != doc[:-1])]))
+    return first, np.append(first[1:], len(doc)) - 1
 
 
-def _changes(representative: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    if not len(doc):
-        return np.zeros(0, np.int64)
-    return np.flatnonzero(np.concatenate([[True], (representative[1:] != representative[:-1]) | (doc[1:] != doc[:-1])]))
+def _lookup(table: HashArrays, keys: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """``find`` for keys in any order."""
+    known, back = np.unique(keys, return_inverse=True)
+    there, values = table.find(known)
+    return there[back], {c: v[back] for c, v in values.items()}
 
 
-def _candidates(representative: np.ndarray, doc: np.ndarray, repeated: HashArrays) -> np.ndarray:
-    """Which spans have a representative that several documents share."""
-    at = _changes(representative, doc)
-    keys, back = np.unique(representative[at], return_inverse=True)
-    return np.flatnonzero(np.repeat(repeated.find(keys)[0][back], np.diff([*at, len(doc)])))
+def _within(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All places of the given runs."""
+    size = last - first + 1
+    ends = np.cumsum(size)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - size), size)
 
 
-_TYPES = {"key": np.uint64, "doc": np.int64, "many": np.bool_}
+_KINDS = {"key": np.uint64, "doc": np.int64, "text": np.uint32, "many": np.bool_, "varied": np.bool_}
+_RUNS = {"doc": np.int64, "varied": np.bool_}
 
 
-def _repeats(docs: DataFrame, keys_of, folder: str, shards: int) -> None:
-    """Write the keys that two documents or more have, with the smallest id."""
+def _write_repeated(docs: DataFrame, keys_of, columns: list[str], stored: list[str], folder: str, shards: int) -> None:
+    """Gather ``columns`` for the keys of all texts and write what is ``stored`` for
+    those that two documents or more have."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = keys_of()
@@ -93,19 +117,21 @@ def _repeats(docs: DataFrame, keys_of, folder: str, shards: int) -> None:
             for batch in batches:
                 ids = batch.column(0).fill_null(_LAST).to_numpy()
                 for texts in slices(batch.column(1)):
-                    key, doc = each(texts)
-                    yield _merge_documents({"key": key, "doc": ids[texts.first + doc], "many": np.zeros(len(key), bool)})
+                    found = each(texts)
+                    found["doc"] = ids[texts.first + found["doc"]]
+                    flags = {c: np.zeros(len(found["key"]), bool) for c in ("many", "varied") if c in columns}
+                    merged = _merge(found | flags)
+                    yield {c: merged[c] for c in columns}
 
-        yield from spread(parts(), shards, _merge_documents)
+        yield from spread(parts(), shards, _merge)
 
     def write(shard: int, arrays: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        merged = _merge_documents(arrays)
-        many = merged["many"]
-        write_shard(folder, shard, {"key": merged["key"][many], "doc": merged["doc"][many]})
-        yield numbers(keys=many.sum())
+        merged = _merge(arrays)
+        write_shard(folder, shard, {c: merged[c][merged["many"]] for c in stored})
+        yield numbers(keys=merged["many"].sum())
 
-    rows = docs.mapInArrow(gather, "shard int, key binary, doc binary, many binary")
-    by_shard(rows, _TYPES, shards, write, "keys bigint").agg(F.sum("keys")).collect()
+    rows = docs.mapInArrow(gather, ", ".join(["shard int", *[f"{c} binary" for c in columns]]))
+    by_shard(rows, {c: _KINDS[c] for c in columns}, shards, write, "keys bigint").agg(F.sum("keys")).collect()
 
 
 def mark_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", span: int = SPAN_BYTES, keep: list[str] | None = None) -> DataFrame:
@@ -114,39 +140,58 @@ def mark_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", span:
     spark = docs.sparkSession
     shards = shard_count(spark)
     source = docs.select(F.col(key).cast("bigint"), F.col(text).cast("string"))
-    shared, spans = scratch_path(spark, "shared-grams"), scratch_path(spark, "repeated-spans")
+    seen, runs, strings = [scratch_path(spark, f"repeated-{x}") for x in ("grams", "runs", "strings")]
 
     def representatives():
-        def each(texts: Texts):
+        def each(texts: Texts) -> dict[str, np.ndarray]:
             _, doc, least, _ = _positions(texts, span)
-            at = _changes(least, doc)
-            return least[at], doc[at]
+            first, _ = _runs(least, doc)
+            return {"key": least[first], "doc": doc[first]}
+
+        return each
+
+    def whole_runs():
+        table = HashArrays(seen, shards, {})
+
+        def each(texts: Texts) -> dict[str, np.ndarray]:
+            starts, doc, least, sums = _positions(texts, span)
+            first, last = _runs(least, doc)
+            there, _ = _lookup(table, least[first])
+            first, last = first[there], last[there]
+            text = span_hash(sums, starts[first], starts[last] + span) >> np.uint64(32)
+            return {"key": least[first], "doc": doc[first], "text": text.astype(np.uint32)}
 
         return each
 
-    def candidates():
-        repeated = HashArrays(shared, shards, {})
+    def single_strings():
+        table = HashArrays(runs, shards, _RUNS)
 
-        def each(texts: Texts):
+        def each(texts: Texts) -> dict[str, np.ndarray]:
             starts, doc, least, sums = _positions(texts, span)
-            at = _candidates(least, doc, repeated)
-            return span_hash(sums, starts[at], starts[at] + span), doc[at]
+            first, last = _runs(least, doc)
+            varied = _lookup(table, least[first])[1]["varied"]
+            at = _within(first[varied], last[varied])
+            return {"key": span_hash(sums, starts[at], starts[at] + span), "doc": doc[at]}
 
         return each
 
-    _repeats(source, representatives, shared, shards)
-    _repeats(source, candidates, spans, shards)
+    _write_repeated(source, representatives, ["key", "many"], ["key"], seen, shards)
+    _write_repeated(source, whole_runs, ["key", "doc", "text", "many", "varied"], ["key", "doc", "varied"], runs, shards)
+    _write_repeated(source, single_strings, ["key", "doc", "many"], ["key", "doc"], strings, shards)
 
     def compute():
-        repeated, first = HashArrays(shared, shards, {}), HashArrays(spans, shards, {"doc": np.int64})
+        run_table, string_table = HashArrays(runs, shards, _RUNS), HashArrays(strings, shards, {"doc": np.int64})
 
         def each(texts: Texts) -> list:
             own = texts.rows.column(texts.rows.num_columns - 1).fill_null(_LAST).to_numpy()
             starts, doc, least, sums = _positions(texts, span)
-            at = _candidates(least, doc, repeated)
-            hashes, back = np.unique(span_hash(sums, starts[at], starts[at] + span), return_inverse=True)
-            found, values = first.find(hashes)
-            hit = starts[at][found[back] & (values["doc"][back] < own[doc[at]])]
+            first, last = _runs(least, doc)
+            there, run = _lookup(run_table, least[first])
+            whole = there & ~run["varied"] & (run["doc"] < own[doc[first]])
+            at = _within(first[run["varied"]], last[run["varied"]])
+            found, string = _lookup(string_table, span_hash(sums, starts[at], starts[at] + span))
+            at = at[found & (string["doc"] < own[doc[at]])]
+            hit = starts[np.concatenate([_within(first[whole], last[whole]), at])]
             depth = np.zeros(len(texts.data) + 1, np.int32)
             depth[hit] += 1
             depth[hit + span] -= 1
