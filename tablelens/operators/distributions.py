@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tablelens.operators import quantiles as Q
 
-# Kernel terms further than this many bandwidths from a grid point are left
-# out: each is below exp(-32), about 1.3e-14 of the kernel's peak.
-KERNEL_REACH = 8.0
+# exp(-z * z / 2) is exactly 0 as a double beyond this many bandwidths, so terms
+# further from a grid point need not be computed.
+KERNEL_REACH = 39.0
 
 
 def finite_values(df: DataFrame, col: str) -> DataFrame:
@@ -194,19 +194,13 @@ def box_stats(df: DataFrame, col: str, whis: float = 1.5) -> DataFrame:
 
 
 def scatter_points(
-    df: DataFrame, x: str, y: str, series: str, key: str, hue: str | None = None, max_points: int | None = None
+    df: DataFrame, x: str, y: str, series: str, key: str, hue: str | None = None
 ) -> DataFrame:
     """Every row whose x and y are both non-NULL and not NaN, as (series, key,
-    x, y, hue). By default there is no cap. ``max_points`` keeps a sample of at
-    most that many points for drawing: the rows with the smallest hash of the
-    key, the same under any partitioning (a top-n sort, each task keeping n)."""
+    x, y, hue)."""
     xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
     ok = xd.isNotNull() & ~F.isnan(xd) & yd.isNotNull() & ~F.isnan(yd)
-    points = df.where(ok).select(
+    return df.where(ok).select(
         F.lit(series).alias("series"), F.col(key).alias(key), xd.alias("x"), yd.alias("y"),
         (F.col(hue) if hue else F.lit(None)).cast("string").alias("hue"),
     )
-    if max_points is None:
-        return points
-    order = [F.xxhash64(F.col(key)), F.col(key), F.col("x"), F.col("y"), F.col("hue")]
-    return points.orderBy(*order).limit(max_points)

@@ -62,14 +62,19 @@ def roc_auc(scored: DataFrame, label: str, score: str, group: str | None = None)
         hist = hist.persist()
         try:
             distinct = {r["_g"]: int(r["d"]) for r in hist.groupBy("_g").agg(F.count(F.lit(1)).alias("d")).collect()}
-            cum = Q.running_totals(hist, "_g", "_s", ["neg"], distinct)
+            # NULL scores rank below all others; they are one row for each group.
+            missing = {r["_g"]: (int(r["pos"]), int(r["neg"])) for r in hist.where("_s IS NULL").collect()}
+            cum = Q.running_totals(hist.where("_s IS NOT NULL"), "_g", "_s", ["neg"], distinct)
             per = cum.groupBy("_g").agg(
                 F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
                 F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") + F.col("neg") / 2.0)).alias("_num"),
             )
             for r in per.collect():
-                p, n = int(r["positives"]), int(r["negatives"])
-                out.append((r["_g"], p, n, float(r["_num"]) / (p * n) if p and n else None))
+                pos, neg = missing.pop(r["_g"], (0, 0))
+                num = float(r["_num"]) + int(r["positives"]) * neg + pos * neg / 2.0
+                p, n = int(r["positives"]) + pos, int(r["negatives"]) + neg
+                out.append((r["_g"], p, n, num / (p * n) if p and n else None))
+            out += [(g_, p, n, 0.5 if p and n else None) for g_, (p, n) in missing.items()]
         finally:
             hist.unpersist()
     df = spark.createDataFrame(out, "_g string, positives bigint, negatives bigint, auc double")
@@ -98,29 +103,22 @@ def confusion_counts(scored: DataFrame, label: str, prediction: str = "predictio
     )
 
 
-# Largest number of distinct (actual, predicted) pairs a confusion grid is
-# built from; classifiers have few classes, so more means a wrong column.
-MAX_CONFUSION_PAIRS = 10_000
-
-
 def confusion_matrix(scored: DataFrame, label: str, prediction: str = "prediction", cast: str = "double") -> DataFrame:
     """Zero-filled square grid over the classes in either column: one row per
     (actual, predicted) pair with row_count.
 
-    The observed pairs are one small aggregate, fetched with a proven bound
-    (MAX_CONFUSION_PAIRS); the zero cells are filled in from the classes seen.
+    The zero cells are filled in from the classes seen.
     """
-    spark = scored.sparkSession
     counts = scored.groupBy(F.col(label).cast(cast).alias("actual"), F.col(prediction).cast(cast).alias("predicted")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    observed = counts.limit(MAX_CONFUSION_PAIRS + 1).collect()
-    if len(observed) > MAX_CONFUSION_PAIRS:
-        raise ValueError(f"more than {MAX_CONFUSION_PAIRS} (actual, predicted) pairs: not a classifier's output")
-    cells = {(r["actual"], r["predicted"]): int(r["n"]) for r in observed}
-    classes = sorted({a for a, _ in cells} | {p for _, p in cells}, key=lambda v: (v is None, v))
-    rows = [(a, p, cells.get((a, p), 0)) for a in classes for p in classes]
-    return spark.createDataFrame(rows, f"actual {cast}, predicted {cast}, row_count bigint")
+    # the grid is the result, so its classes fit one row
+    classes = F.array_distinct(F.flatten(F.collect_set(F.array("actual", "predicted"))))
+    grid = counts.agg(classes.alias("c")).select(F.explode("c").alias("actual"), "c").select("actual", F.explode("c").alias("predicted"))
+    same = grid["actual"].eqNullSafe(counts["actual"]) & grid["predicted"].eqNullSafe(counts["predicted"])
+    return grid.join(counts, same, "left").select(
+        grid["actual"], grid["predicted"], F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count")
+    )
 
 
 def regression_metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:

@@ -91,14 +91,13 @@ def encode_categories(df: DataFrame, cols: list[str], handle_invalid: str = "err
 
 
 def index_categories(df: DataFrame, cols: list[str], handle_invalid: str = "error", suffix: str = "_indexed") -> PipelineModel:
-    """Fit StringIndexers (frequency order) for ``cols`` once; the fitted model
-    is shared by every model that needs the codes. ``handle_invalid``: 'error'
-    fails on NULL, 'skip' drops such rows, 'keep' gives them an extra code."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=c + suffix, handleInvalid=handle_invalid, stringOrderType="frequencyDesc")
-        for c in cols
-    ]
-    return Pipeline(stages=indexers).fit(df)
+    """Fit one StringIndexer (frequency order) for all ``cols``, so that each is
+    counted on all rows, whatever another column holds there. ``handle_invalid``:
+    'error' fails on NULL, 'skip' drops such rows, 'keep' gives them an extra code."""
+    indexer = StringIndexer(
+        inputCols=cols, outputCols=[c + suffix for c in cols], handleInvalid=handle_invalid, stringOrderType="frequencyDesc"
+    )
+    return Pipeline(stages=[indexer]).fit(df)
 
 
 def assemble(df: DataFrame, features: list[str], handle_invalid: str = "error", output: str = "features") -> DataFrame:

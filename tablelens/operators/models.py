@@ -94,11 +94,7 @@ def ridge_one_feature(train: DataFrame, x: str, y: str, reg: float = 0.3) -> tup
         F.avg(x).alias("mx"), F.avg(y).alias("my"),
     ).first()
     if r["vx"] is None or r["vx"] == 0 or r["sy"] is None or r["sy"] == 0:
-        if r["my"] is None:
-            return None, None
-        if r["vx"] == 0 or r["vx"] is None:
-            return None, None
-        return 0.0, float(r["my"])
+        return None, None
     slope = r["cxy"] / (r["vx"] * (1.0 + reg / r["sy"]))
     intercept = r["my"] - slope * r["mx"]
     if math.isnan(slope):

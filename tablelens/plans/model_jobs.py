@@ -88,17 +88,10 @@ def category_index_codes(spark: SparkSession, folder: str) -> DataFrame:
     return FT.category_codes(clean_purchases(spark, folder), S.CATEGORICAL_COLUMNS)
 
 
-def _codes_as_ordinal(df: DataFrame, cols: list[str], max_bins: int) -> DataFrame:
-    """Category codes with more values than ``max_bins`` are handed to the tree
-    as ordered numbers (their nominal metadata dropped) so that every value stays
-    usable; smaller ones stay categorical."""
-    out = df
-    for c in cols:
-        meta = df.schema[c].metadata.get("ml_attr", {})
-        n = len(meta.get("vals", [])) if meta else 0
-        if n > max_bins:
-            out = out.withColumn(c, F.col(c) + F.lit(0.0))
-    return out
+def _codes_as_ordinal(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Hand category codes to the tree as ordered numbers (their nominal metadata
+    dropped), however many values a column has."""
+    return df.withColumns({c: F.col(c) + F.lit(0.0) for c in cols})
 
 
 def assembled_tree_rows(clean: DataFrame, handle_invalid: str = "skip", max_bins: int = 32) -> tuple[DataFrame, list[str]]:
@@ -107,7 +100,7 @@ def assembled_tree_rows(clean: DataFrame, handle_invalid: str = "skip", max_bins
     labelled = outcome_labelled(clean)
     feats = model_features(labelled.columns)["tree"]
     indexed = _codes_as_ordinal(FT.encode_categories(labelled, S.CATEGORICAL_COLUMNS, handle_invalid),
-                                [c + "_indexed" for c in S.CATEGORICAL_COLUMNS], max_bins)
+                                [c + "_indexed" for c in S.CATEGORICAL_COLUMNS])
     return FT.assemble(indexed, feats, handle_invalid=handle_invalid), feats
 
 

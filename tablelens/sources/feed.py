@@ -20,8 +20,9 @@ from tablelens import schema as S
 
 BOM = "﻿"
 # One RFC 4180 field after a separating comma: a quoted field (quotes doubled
-# inside) that ends at a comma or the end of the line, or unquoted text.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# inside) that ends at a comma or the end of the line, or unquoted text. The
+# repetition is possessive: it keeps no state for each character of a long field.
+FIELD_PATTERN = r',("(?:[^"]|"")*+"(?=,|$)|[^,]*)'
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

@@ -12,6 +12,7 @@ loaded twice or skipped. Readers take only batches the ledger holds.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,10 @@ LEDGER_SCHEMA = ("file_id bigint, file_name string, status string, rows_loaded b
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        # a folder that is not there yet is empty; anything else is a failure
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -267,3 +267,13 @@ def test_incremental_load_recovers_from_uncommitted_batch(spark, sf0001):
     loaded = plan.where("status = 'loaded'").select("file_id")
     want = feed.accepted_rows(feed.judged_lines(lines, files)).join(loaded, "file_id", "left_semi")
     assert rows.count() == want.count()
+
+
+def test_long_quoted_fields(spark):
+    """Made-up fields of 100,000 characters and of 20,000 doubled quotes stay whole."""
+    from tablelens.sources.feed import FIELD_PATTERN
+
+    long = ['"' + "x," * 50_000 + '"', '"' + '""' * 20_000 + '"']
+    df = spark.createDataFrame([(f",a,{f},b",) for f in long], "line string")
+    found = df.select(F.regexp_extract_all("line", F.lit(FIELD_PATTERN), F.lit(1)).alias("f")).collect()
+    assert [r.f for r in found] == [["a", f, "b"] for f in long]

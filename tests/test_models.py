@@ -78,3 +78,15 @@ def test_ridge_residuals_match_metrics(spark, sf001):
     mse = res.agg(F.avg(F.col("residual") * F.col("residual"))).first()[0]
     m = model_jobs.ridge_regression_metrics(spark, sf001).first()
     assert math.sqrt(mse) == pytest.approx(m.rmse)
+
+
+def test_assembled_codes_are_the_category_codes(spark, sf0001):
+    """Each column is coded on all rows, those with a NULL in another column included."""
+    from tablelens.plans import model_jobs
+
+    clean = model_jobs.clean_purchases(spark, sf0001)
+    rows, features = model_jobs.assembled_tree_rows(clean)
+    codes = {(r.column_name, r.value): r.code for r in model_jobs.category_index_codes(spark, sf0001).collect()}
+    assert clean.where("Gender IS NULL AND PurchaseCategory IS NOT NULL").count() > 0
+    for r in rows.select("Gender", "PurchaseCategory", "Gender_indexed", "PurchaseCategory_indexed").distinct().collect():
+        assert (codes["Gender", r[0]], codes["PurchaseCategory", r[1]]) == (r[2], r[3])

@@ -265,11 +265,7 @@ def test_drift_summary_paths_agree(spark, sf0001, monkeypatch):
         assert a.mean == pytest.approx(b.mean, rel=1e-12)
 
 
-def test_scatter_cap_is_partition_independent(clean):
-    a = distributions.scatter_points(clean, "Age", "PurchaseAmount", "s", "CustomerID", "Gender", max_points=3)
-    b = distributions.scatter_points(clean.repartition(4), "Age", "PurchaseAmount", "s", "CustomerID", "Gender",
-                                     max_points=3)
-    assert a.count() == 3 and sorted(a.collect()) == sorted(b.collect())
+def test_scatter_has_every_complete_point(clean):
     assert distributions.scatter_points(clean, "Age", "PurchaseAmount", "s", "CustomerID").count() == 7
 
 
@@ -311,3 +307,15 @@ def test_encode_categories_large_path_matches_indexer(clean, monkeypatch):
     large = sorted(features.encode_categories(clean, S.CATEGORICAL_COLUMNS, "skip")
                    .select("CustomerID", "Gender_indexed", "PurchaseCategory_indexed").collect())
     assert small == large
+
+
+def test_auc_ranks_missing_scores_lowest_on_every_route(spark, monkeypatch):
+    rows = [(i % 3 == 0, None if i % 7 == 0 else float("nan") if i % 11 == 0 else float(i * 37 % 101)) for i in range(360)]
+    df = spark.createDataFrame([(int(y), s) for y, s in rows], "y int, s double")
+    want = evaluation.roc_auc(df, "y", "s").first()
+    monkeypatch.setattr(Q, "SMALL_HISTOGRAM_ROWS", 20)
+    for limit in (10, 1_000_000):
+        monkeypatch.setattr(Q, "SINGLE_PARTITION_DISTINCT_LIMIT", limit)
+        monkeypatch.setattr(Q, "DISTINCT_PER_BUCKET", 40)
+        got = evaluation.roc_auc(df, "y", "s").first()
+        assert (got.positives, got.negatives) == (want.positives, want.negatives) and got.auc == pytest.approx(want.auc)
