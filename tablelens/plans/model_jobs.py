@@ -94,7 +94,7 @@ def _codes_as_ordinal(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.withColumns({c: F.col(c) + F.lit(0.0) for c in cols})
 
 
-def assembled_tree_rows(clean: DataFrame, handle_invalid: str = "skip", max_bins: int = 32) -> tuple[DataFrame, list[str]]:
+def assembled_tree_rows(clean: DataFrame, handle_invalid: str = "skip") -> tuple[DataFrame, list[str]]:
     """Outcome-labelled rows with their tree feature vector; rows with a NULL
     or NaN feature or a NULL category are skipped."""
     labelled = outcome_labelled(clean)
@@ -128,7 +128,7 @@ def tree_run(spark: SparkSession, folder: str, max_depth: int = 5, max_bins: int
     # The clean table feeds the label median, the category fit and the
     # assembly; it is kept once instead of being rebuilt for each pass.
     clean = clean_purchases(spark, folder).persist()
-    rows, feats = assembled_tree_rows(clean, "skip", max_bins)
+    rows, feats = assembled_tree_rows(clean)
     rows = FT.keyed_split(rows, "CustomerID", S.SPLIT_SEED).persist()
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")

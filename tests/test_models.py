@@ -40,7 +40,7 @@ def test_tree_accepts_many_categories(spark):
     idx = FT.index_categories(df, S.CATEGORICAL_COLUMNS, "skip").transform(df)
     feats = ["Age", "AnnualIncome", "TotalPurchases", "PurchaseAmount", "BloodPressure",
              "Gender_indexed", "PurchaseCategory_indexed"]
-    prepared = model_jobs._codes_as_ordinal(idx, ["Gender_indexed", "PurchaseCategory_indexed"], 32)
+    prepared = model_jobs._codes_as_ordinal(idx, ["Gender_indexed", "PurchaseCategory_indexed"])
     tree = M.decision_tree(FT.assemble(prepared, feats, "skip"), S.OUTCOME)
     assert tree.depth <= 5
 
