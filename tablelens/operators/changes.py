@@ -64,12 +64,12 @@ def upsert_merge(
     rows of unchanged keys are kept as they are, repeats included; every changed
     key gets its latest profile, or no row when its latest change is a delete.
 
-    Applying the same feed again gives the same table. The feed is aggregated to
-    one row per key once; that result, already partitioned by key, gives both the
-    keys to remove (anti join, where only the table side is shuffled, and a hot
-    key on it is split by adaptive skew-join handling) and the new rows.
+    Applying the same feed again gives the same table. The keys to remove come
+    straight from the feed, not from its aggregate: Spark splits a hot key of the
+    table only if both sides of the join are plain shuffles. That reads the key
+    column of the feed a second time.
     """
     latest = latest_changes(updates, profile, key, event_time, change_id, op)
-    kept = table.join(latest.select(key), key, "left_anti")
+    kept = table.join(updates.select(key), key, "left_anti")
     current = latest.where(F.col(op) != DELETE).select(*table.columns)
     return kept.select(*table.columns).unionByName(current)

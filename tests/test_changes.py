@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tablelens import schema as S
 from tablelens.operators import changes
 
@@ -84,3 +86,31 @@ def test_merge_with_a_hot_customer_matches_python(spark):
     want = [t for t in table if t[0] not in latest]
     want += [(c,) + u[5:] for c, (_, u) in latest.items() if u[2] != "delete"]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_merge_splits_a_hot_customer(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        upd, _ = make(spark)
+        ages = F.pmod("id", F.lit(80)).cast("int")
+        rows = spark.range(0, 40000, 1, 8).select(
+            F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") + 100).alias("CustomerID"), ages.alias("Age"),
+            F.lit("Male").alias("Gender"), F.lit(1000).alias("AnnualIncome"), F.lit(10).alias("SpendingScore"),
+            F.lit("Books").alias("PurchaseCategory"), F.lit(1).alias("TotalPurchases"),
+            F.rand(1).alias("PurchaseAmount"), F.lit(80).alias("BloodPressure"),
+        )
+        merged = changes.upsert_merge(rows, upd, S.PROFILE_COLUMNS)
+        assert len(merged.collect()) == 40000 + 3
+        assert "skew=true" in merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
