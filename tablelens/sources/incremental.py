@@ -4,10 +4,11 @@ Each run takes the delivered files not yet in the ledger (optionally only
 those arrived up to a time), marks resends (a file name already loaded, or an
 earlier file of the same name in this run), and writes, in order:
 accepted rows to ``rows/batch=<n>``, rejected lines to ``rejects/batch=<n>``,
-then the ledger rows of its files to ``ledger/batch=<n>``. The ledger write is
-the commit: a run stopped before it leaves no ledger rows, and the next run
-reuses batch number ``n`` and overwrites the partial output, so no file is
-loaded twice or skipped. Readers take only batches the ledger holds.
+the ledger rows of its files to ``ledger/batch=<n>``, and last one row to
+``commits/batch=<n>``. That single row is the commit: after a run that stopped
+before it, even halfway through the ledger's files, the next run reuses batch
+number ``n`` and overwrites the partial output, so no file is loaded twice or
+skipped. Readers take only committed batches.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tablelens.sources import feed
 
 LEDGER_SCHEMA = ("file_id bigint, file_name string, status string, rows_loaded bigint, rows_rejected bigint, "
                  "declared_match boolean, batch int")
+LEDGER_COLUMNS = [field.split()[0] for field in LEDGER_SCHEMA.split(", ")]
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -34,13 +36,14 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def read_ledger(spark: SparkSession, target: str) -> DataFrame:
     """Files recorded as finished, with their batch number."""
-    return _read(spark, f"{target}/ledger", LEDGER_SCHEMA)
+    committed = _read(spark, f"{target}/commits", "batch int")
+    return _read(spark, f"{target}/ledger", LEDGER_SCHEMA).join(committed, "batch", "left_semi").select(*LEDGER_COLUMNS)
 
 
 def read_loaded_rows(spark: SparkSession, target: str) -> DataFrame:
     """Accepted rows of committed batches only."""
     rows = spark.read.parquet(f"{target}/rows")
-    committed = read_ledger(spark, target).select("batch").distinct()
+    committed = _read(spark, f"{target}/commits", "batch int")
     return rows.join(committed, "batch", "left_semi").drop("batch")
 
 
@@ -49,7 +52,7 @@ def load_new_files(
 ) -> DataFrame:
     """Load the files not yet in the ledger and return the run's ledger rows."""
     ledger = read_ledger(spark, target)
-    last = ledger.agg(F.max("batch")).first()[0]
+    last = _read(spark, f"{target}/commits", "batch int").agg(F.max("batch")).first()[0]
     batch = 0 if last is None else int(last) + 1
     pending = files.join(ledger.select("file_id"), "file_id", "left_anti")
     if arrived_until is not None:
@@ -84,6 +87,8 @@ def load_new_files(
             F.lit(batch).cast("int").alias("batch"),
         )
         entries.write.mode("overwrite").parquet(f"{target}/ledger/batch={batch}")
+        marker = spark.range(1, numPartitions=1).select(F.current_timestamp().alias("committed_at"))
+        marker.write.mode("overwrite").parquet(f"{target}/commits/batch={batch}")
     finally:
         judged.unpersist()
     return read_ledger(spark, target).where(F.col("batch") == batch)

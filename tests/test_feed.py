@@ -255,10 +255,14 @@ def test_incremental_load_recovers_from_uncommitted_batch(spark, sf0001):
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = files.orderBy("arrived_at", "file_id").first()
     incremental.load_new_files(spark, files, lines, target, arrived_until=first.arrived_at)
-    # A run that stopped after writing its rows but before its ledger entry:
-    # batch 1 holds rows of a file that is not committed.
+    # A run that stopped halfway through its ledger: batch 1 holds rows and a
+    # ledger entry of a file, but is not committed.
     committed = incremental.read_loaded_rows(spark, target)
     committed.write.mode("overwrite").parquet(f"{target}/rows/batch=1")
+    other = files.where(F.col("file_id") != first.file_id).orderBy("arrived_at", "file_id").limit(1)
+    part = other.selectExpr("file_id", "file_name", "'loaded' AS status", "0L AS rows_loaded", "0L AS rows_rejected", "true AS declared_match")
+    part.write.parquet(f"{target}/ledger/batch=1")
+    assert incremental.read_ledger(spark, target).where("batch = 1").isEmpty()
     assert incremental.read_loaded_rows(spark, target).count() == committed.count()
     incremental.load_new_files(spark, files, lines, target)
     rows = incremental.read_loaded_rows(spark, target)
