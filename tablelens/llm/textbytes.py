@@ -85,6 +85,10 @@ class Texts:
         """The texts with A-Z in lower case."""
         return Texts(self.first, LOWER[self.data], self.offsets, self.rows)
 
+    def strings(self) -> pa.StringArray:
+        """The texts as an Arrow column over the same bytes."""
+        return pa.StringArray.from_buffers(len(self), pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(self.data))
+
     def prefix_hash(self) -> np.ndarray:
         """Running sums from which ``span_hash`` reads any span's hash."""
         out = np.zeros(len(self.data) + 1, np.uint64)
