@@ -207,7 +207,7 @@ def test_edit_distance_bounds():
 
 def test_repeated_lines(spark):
     line = "the quick brown fox jumps over the lazy dog near the old river bank on page 12 of the long annual report"
-    close = line.replace("lazy", "idle")
+    close = line.replace("lazy", "sleepy")
     rows = [
         (1, f"first own line\n{line}\n\nmore of one"), (2, f"{close.upper()}\nsecond own line"), (3, line), (4, line.replace("12", "97") + "\n"),
         (5, None), (6, ""), (7, "...\n..."), (8, "unlike anything else here"), (None, "first own line\nanother"),
@@ -219,7 +219,6 @@ def test_repeated_lines(spark):
     }
 
 
-@pytest.mark.xfail(reason="a long new word can change every block of a short line's fingerprint", strict=False)
 def test_short_line_with_a_long_word_changed(spark):
     line = "the quick brown fox jumps over the lazy dog near the old river bank on page 12 of the long annual report"
     rows = [(1, line), (2, line.replace("lazy", "sleepy"))]
@@ -227,6 +226,27 @@ def test_short_line_with_a_long_word_changed(spark):
     assert {r.doc_id: r.n_dropped for r in cut.collect()} == {1: 0, 2: 1}
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.9, 0.95])
+def test_isolated_pairs_of_close_lines(spark, similarity):
+    """Made-up lines, each with one copy in which as many words differ as may."""
+    rng = random.Random(3)
+
+    def word():
+        return "".join(rng.choices("abcdefghijklmnop", k=rng.randint(1, 11)))
+
+    rows = []
+    for i in range(300):
+        line = [word() for _ in range(rng.randint(6, 80))]
+        copy = list(line)
+        for at in rng.sample(range(len(line)), int((1 - similarity) * len(line) + 1e-9)):
+            copy[at] = word()
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(copy))]
+    cut = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), similarity=similarity)
+    dropped = {r.doc_id for r in cut.where("n_dropped = 1").collect()}
+    assert not [i for i in dropped if i % 2 == 0]
+    assert len(dropped) >= 298
+
+
 def test_tokens_decode_back(spark):
     rng = random.Random(1)
     texts = ["", None, "a", "  hello   world\n\tfoo ", "日本語 𝄞 ▁x", " ", "\n\n"] + ["".join(rng.choice("the an\nüñ日𝄞▁ x") for _ in range(60)) for _ in range(40)]
