@@ -1,12 +1,9 @@
 """A word-pair language model with interpolated modified Kneser-Ney smoothing.
 
 Pairs of neighbouring tokens are counted over the whole training corpus in
-Spark. Counts of pairs seen twice or more, and one entry for each word, are
-stored as sorted hash arrays that scoring workers map into memory. Pairs seen
-once count fully towards the discounts, the words' continuation counts and the
-contexts' totals, but their own small probability goes to the back-off, as is
-usual for large corpora; the probabilities of all words after a context still
-sum to 1.
+Spark. The counts of all pairs, and one entry for each word, are stored as sorted
+hash arrays that scoring workers map into memory. Pairs seen once, most of all,
+are stored apart as keys without a count.
 
 Tokens are the text's runs of anything but white space, A-Z in lower case, and
 one end token. A missing text counts as empty and has only the end token.
@@ -72,7 +69,7 @@ def _add_up(arrays: dict[str, np.ndarray], sums: tuple[str, ...], order: np.ndar
 
 #: A pair travels as the high halves of its words' hashes and their joint rest: 12 bytes.
 _PAIR = {"before": np.uint32, "token": np.uint32, "rest": np.uint32, "count": np.uint32}
-_WORD = {"key": np.uint64, "total": np.int64, "twice": np.int64, "more": np.int64, "kept": np.int64, "kinds": np.int64}
+_WORD = {"key": np.uint64, "total": np.int64, "once": np.int64, "twice": np.int64, "more": np.int64, "kinds": np.int64}
 _STORED = {c: np.int64 for c in _WORD if c != "key"}
 
 
@@ -100,6 +97,8 @@ def _count_pairs(docs: DataFrame, text: str, shards: int) -> DataFrame:
 @dataclass
 class PairModel:
     pairs: str
+    #: Pairs seen once.
+    rare: str
     words: str
     shards: int
     #: Tokens seen in training, distinct ones, and texts.
@@ -113,7 +112,7 @@ class PairModel:
     #: Share of the word distribution that goes to all words alike.
     uniform: float
 
-    def log_probabilities(self, token: np.ndarray, before: np.ndarray, words: HashArrays, pairs: HashArrays) -> tuple[np.ndarray, np.ndarray]:
+    def log_probabilities(self, token: np.ndarray, before: np.ndarray, words: HashArrays, pairs: HashArrays, rare: HashArrays) -> tuple[np.ndarray, np.ndarray]:
         """Log10 of each token's probability after the one before, and its count in training."""
         known, back = np.unique(np.concatenate([token, before]), return_inverse=True)
         _, word = words.find(known)
@@ -124,14 +123,16 @@ class PairModel:
         kinds = word["kinds"]
         d = np.array([0.0, *self.kind_discounts])
         single = (kinds - d[np.minimum(kinds, 3)]) / self.kinds + self.uniform / (self.vocabulary + 1)
-        _, d2, d3 = self.pair_discounts
+        d1, d2, d3 = self.pair_discounts
         total = np.maximum(1, word["total"])
-        left = 1 - (word["kept"] - d2 * word["twice"] - d3 * word["more"]) / total
+        # a context without training has all its mass left
+        left = np.where(word["total"] > 0, (d1 * word["once"] + d2 * word["twice"] + d3 * word["more"]) / total, 1)
         p = left[context] * single[here]
-        at = np.flatnonzero(word["kept"][context] > 0)
-        keys, back = np.unique(pair_key(before[at], token[at]), return_inverse=True)
-        seen = pairs.find(keys)[1]["count"][back].astype(np.float64)
-        p[at] += np.where(seen > 0, seen - np.where(seen == 2, d2, d3), 0) / total[context[at]]
+        keys, back = np.unique(pair_key(before, token), return_inverse=True)
+        seen = pairs.find(keys)[1]["count"].astype(np.float64)
+        open_ = np.flatnonzero(seen == 0)
+        seen[open_] = rare.find(keys[open_])[0]
+        p += (seen - np.array([0, d1, d2, d3])[np.minimum(seen, 3).astype(np.int64)])[back] / total[context]
         return np.log10(p), count
 
 
@@ -148,7 +149,7 @@ def fit(docs: DataFrame, text: str = "text") -> PairModel:
     """Count the pairs of all texts and write the model's arrays."""
     spark = docs.sparkSession
     shards = shard_count(spark)
-    pairs, words = scratch_path(spark, "model-pairs"), scratch_path(spark, "model-words")
+    pairs, rare, words = [scratch_path(spark, f"model-{name}") for name in ("pairs", "rare-pairs", "words")]
 
     def count_shard(shard: int, a: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         half, low, rest = np.uint64(32), np.uint64(16), a["rest"].astype(np.uint64)
@@ -157,9 +158,10 @@ def fit(docs: DataFrame, text: str = "text") -> PairModel:
         found = _add_up({"key": pair_key(before, token), "before": before, "token": token, "count": a["count"].astype(np.int64)}, ("count",))
         count = found["count"]
         write_shard(pairs, shard, {"key": found["key"][count > 1], "count": np.minimum(count[count > 1], 2**32 - 1).astype(np.uint32)})
+        write_shard(rare, shard, {"key": found["key"][count == 1]})
         ones, zeros = np.ones(len(count), np.int64), np.zeros(len(count), np.int64)
-        contexts = {"key": found["before"], "total": count, "twice": ones * (count == 2), "more": ones * (count > 2), "kept": count * (count > 1), "kinds": zeros}
-        followers = {"key": found["token"], "total": zeros, "twice": zeros, "more": zeros, "kept": zeros, "kinds": ones}
+        contexts = {"key": found["before"], "total": count, "once": ones * (count == 1), "twice": ones * (count == 2), "more": ones * (count > 2), "kinds": zeros}
+        followers = {"key": found["token"], "total": zeros, "once": zeros, "twice": zeros, "more": zeros, "kinds": ones}
         totals = [int((count == k).sum()) for k in (1, 2, 3, 4)]
         for batch in spread(iter([contexts, followers]), shards, lambda x: _add_up(x, tuple(_STORED))):
             n = batch.num_rows
@@ -191,7 +193,7 @@ def fit(docs: DataFrame, text: str = "text") -> PairModel:
     more = of_words["kinds"] and (of_words["vocabulary"] + 1 - of_words["n1"] - of_words["n2"])
     uniform = (d[0] * of_words["n1"] + d[1] * of_words["n2"] + d[2] * more) / max(1, of_words["kinds"])
     return PairModel(
-        pairs, words, shards, of_words["tokens"], of_words["vocabulary"] + (of_words["texts"] > 0), of_words["texts"],
+        pairs, rare, words, shards, of_words["tokens"], of_words["vocabulary"] + (of_words["texts"] > 0), of_words["texts"],
         of_words["kinds"], _discounts(*[of_pairs[f"n{k}"] for k in (1, 2, 3, 4)]), d, uniform,
     )
 
@@ -203,10 +205,11 @@ def score(docs: DataFrame, model: PairModel, text: str = "text", keep: list[str]
     def compute():
         words = HashArrays(model.words, model.shards, _STORED)
         pairs = HashArrays(model.pairs, model.shards, {"count": np.uint32})
+        rare = HashArrays(model.rare, model.shards, {})
 
         def each(texts: Texts) -> list:
             token, before, bounds = tokens(texts)
-            p, count = model.log_probabilities(token, before, words, pairs)
+            p, count = model.log_probabilities(token, before, words, pairs, rare)
             plain = np.log10((count + 1) / (model.tokens + model.vocabulary + 1))
             n = np.diff(bounds)
             total = np.add.reduceat(p, bounds[:-1])

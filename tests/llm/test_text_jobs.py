@@ -129,16 +129,36 @@ def test_word_pair_model(spark, odd_docs):
         base = 10 ** ngram_model.score(spark.createDataFrame([(context,)], "text string"), model).first().log10_p
         words = ngram_model.HashArrays(model.words, model.shards, ngram_model._STORED)
         pairs = ngram_model.HashArrays(model.pairs, model.shards, {"count": np.uint32})
+        rare = ngram_model.HashArrays(model.rare, model.shards, {})
         mass = 0.0
         for t in slices(pa.array([r.text for r in texts.collect()])):
             token, before, bounds = ngram_model.tokens(t)
-            p, _ = model.log_probabilities(token, before, words, pairs)
+            p, _ = model.log_probabilities(token, before, words, pairs, rare)
             at = bounds[1:] - 2
             at[-1] = bounds[-1] - 1
             mass += (10 ** p[at]).sum()
         assert base > 0 and mass == pytest.approx(1, abs=1e-6)
 
 
+def test_pairs_seen_once_have_their_own_probability(spark):
+    texts = ["a b c a b", "a b d", "c d a", "b b a c", "d e"]
+    model = ngram_model.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    pairs = Counter(p for t in texts for p in zip([0, *t.split()], [*t.split(), 1]))
+    kinds, d, e = Counter(w for _, w in pairs), (0, *model.pair_discounts), (0, *model.kind_discounts)
+    uniform = sum(e[min(k, 3)] for k in kinds.values()) / len(pairs) / (len(kinds) + 1)
+
+    def p(before, word):
+        after = [n for (b, _), n in pairs.items() if b == before]
+        single = (kinds[word] - e[min(kinds[word], 3)]) / len(pairs) + uniform
+        n = pairs[before, word]
+        return (n - d[min(n, 3)] + sum(d[min(k, 3)] for k in after) * single) / sum(after)
+
+    scored = ngram_model.score(spark.createDataFrame([("d e",), ("c a b d",), ("e a",)], "text string"), model).collect()
+    for r in scored:
+        words = r.text.split()
+        assert r.log10_p == pytest.approx(sum(math.log10(p(b, w)) for b, w in zip([0, *words], [*words, 1])))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.near_duplicates(empty).count() == 0
