@@ -73,6 +73,6 @@ def place(df: DataFrame, keys: list[str], shards: list[str], size: int = TABLE_S
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 256) -> DataFrame:
-    """The shard of every document, by its id."""
+    """Every document, whole, with its shard by its id."""
     names = [f"shard-{i:05d}" for i in range(shards)]
-    return place(read_table(spark, folder, "documents").select("doc_id", "source", "lang"), ["doc_id"], names)
+    return place(read_table(spark, folder, "documents"), ["doc_id"], names)

@@ -73,6 +73,13 @@ def test_sharding_is_even_and_stable(spark, odd_docs):
     assert len(placed) == len(rows) and len({r.shard for r in placed if r.doc_id == 3}) == 1
 
 
+def test_shards_hold_whole_documents(spark, sf0001):
+    docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
+    placed = sharding.document_shards(spark, sf0001)
+    assert placed.columns == [*docs.columns, "slot", "shard"]
+    assert placed.count() == docs.count() and placed.select(docs.columns).exceptAll(docs).isEmpty()
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(1)
     words = [f"W{i}" for i in range(40)]
