@@ -1,11 +1,10 @@
 """Near-duplicate documents: a similarity join on word n-grams.
 
 Documents are alike if the Jaccard similarity of their sets of five-word
-shingles reaches the threshold. Candidates come from a forest of sorted prefix
-tries over MinHash signatures: two documents meet in a tree if their hashes
-there agree on a prefix. Prefixes start at full length and are shortened, one
-hash at a time, until the chance that a pair at the threshold meets in some tree
-reaches the target recall. Candidates are then compared exactly.
+shingles reaches the threshold. Candidates come from bands of MinHash values: two
+documents meet if all hashes of some band agree. All bands have one length, the
+longest with which a pair at the threshold still meets in some band with the
+target recall. Candidates are then compared exactly.
 
 Equal texts are one node of the graph, whatever their number. A text of fewer
 than five words is one shingle; a missing text or one without words is like no
