@@ -24,9 +24,11 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,8 @@ END_ID = 2
 SHARD_BYTES, PART_KEYS = 1 << 27, 1 << 17
 #: Bytes of text encoded together, and ids read together.
 ENCODE_BYTES, READ_IDS = 1 << 20, 1 << 21
+#: Words whose ids a Python worker remembers.
+REMEMBERED_WORDS = 1 << 21
 _NO_KEY = np.iinfo(np.int64).min
 
 
@@ -59,24 +63,62 @@ class TokenFiles:
     width: int
 
 
-def encode(tokenizer, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+class WordIds:
+    """Remembers the ids of words by their hash, up to a number of words; then starts anew."""
+
+    def __init__(self, tokenizer_file: str, most: int = REMEMBERED_WORDS):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.most = Tokenizer.from_file(tokenizer_file), most
+        self.clear()
+
+    def clear(self) -> None:
+        self.keys, self.first, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.sizes = self.first
+
+    def of(self, keys: np.ndarray, spell: Callable[[np.ndarray], list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` those of each word begin, and how many they are. The keys are sorted and
+        distinct; ``spell`` gives the words of some of them."""
+        if len(self.keys) > self.most:
+            self.clear()
+        at = np.searchsorted(self.keys, keys)
+        known = at < len(self.keys)
+        known[known] = self.keys[at[known]] == keys[known]
+        new = np.flatnonzero(~known)
+        made = [e.ids for e in self.tokenizer.encode_batch_fast(spell(new), add_special_tokens=False)]
+        sizes = np.array([len(i) for i in made], np.int64)
+        self.keys = np.insert(self.keys, at[new], keys[new])
+        self.first = np.insert(self.first, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at[new], sizes)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(made), np.uint32, int(sizes.sum()))])
+        at += np.cumsum(~known) - ~known
+        return self.first[at], self.sizes[at]
+
+
+@lru_cache(maxsize=2)
+def _word_ids(tokenizer_file: str) -> WordIds:
+    """One for each vocabulary; Python workers go from task to task and keep it."""
+    return WordIds(tokenizer_file)
+
+
+def encode(words: WordIds, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, each closed by ``end_id``, and the texts' bounds.
 
     The vocabulary drops white space and never joins across it, so each distinct
     word is encoded once.
     """
     starts, ends, bounds = texts.runs(SOLID_BYTES)
-    _, first, word = np.unique(span_hash(texts.prefix_hash(), starts, ends), return_index=True, return_inverse=True)
-    spelled = [texts.data[a:b].tobytes().decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-    pieces = [e.ids for e in tokenizer.encode_batch(spelled, add_special_tokens=False)] + [[end_id]]
-    sizes = np.array([len(p) for p in pieces])
-    flat = np.array([i for p in pieces for i in p], np.uint32)
-    word = np.insert(word, bounds[1:], len(first))
-    bounds = bounds + np.arange(len(bounds))
+    keys, at, word = np.unique(span_hash(texts.prefix_hash(), starts, ends), return_index=True, return_inverse=True)
+    low, high = starts[at], ends[at]
+    first, sizes = words.of(keys, lambda some: [texts.data[a:b].tobytes().decode() for a, b in zip(low[some].tolist(), high[some].tolist())])
     n = sizes[word]
     after = np.concatenate([[0], np.cumsum(n)])
-    begin = np.cumsum(sizes) - sizes
-    return flat[np.arange(after[-1]) + np.repeat(begin[word] - after[:-1], n)], after[bounds]
+    # room for an end id after each text
+    owner = np.repeat(np.arange(len(texts)), after[bounds[1:]] - after[bounds[:-1]])
+    out = np.full(after[-1] + len(texts), end_id, np.uint32)
+    out[np.arange(after[-1]) + owner] = words.ids[np.arange(after[-1]) + np.repeat(first[word] - after[:-1], n)]
+    return out, after[bounds] + np.arange(len(bounds))
 
 
 def _positions(keys: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -129,10 +171,7 @@ def _write_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     """Write the shards; a row for each document: its id, shard, number and ids."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        words = _word_ids(tokenizer_file)
         shard, number, at = TaskContext.get().partitionId(), 0, 0
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
@@ -144,7 +183,7 @@ def _write_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
             for batch in batches:
                 keys = batch.column(0)
                 for texts in slices(batch.column(1), ENCODE_BYTES):
-                    ids, bounds = encode(tokenizer, texts, end_id)
+                    ids, bounds = encode(words, texts, end_id)
                     ids_file.write(ids.astype(f"<u{width}").tobytes())
                     starts_file.write((bounds[:-1] + at).astype("<i8").tobytes())
                     n = len(texts)

@@ -7,9 +7,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablelens.llm import token_files
+from tablelens.llm.textbytes import slices
 from tablelens.session import scratch_path
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY_FILE)
@@ -52,6 +54,17 @@ def test_documents_come_back_by_id(spark, tokenizer):
     assert {r.doc_id: r.n_tokens for r in token_files.look_up(few, files).collect()} == {5000: 300001, 1000: 1}
 
 
+def test_few_remembered_words(tokenizer):
+    """The ids stay right when the memory of words is full and starts anew."""
+    words = token_files.WordIds(VOCABULARY, most=20)
+    texts = [r[1] for r in made_up_rows()[:60]]
+    found = []
+    for part in slices(pa.array(texts), 300):
+        ids, bounds = token_files.encode(words, part, 7)
+        found += [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
+    assert found == [[*tokenizer.encode(t, add_special_tokens=False).ids, 7] for t in texts]
+
+
 def test_every_key_has_its_own_slot():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 50000, dtype=np.uint64))
     found = token_files.perfect_hash(keys)
