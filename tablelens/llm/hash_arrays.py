@@ -18,15 +18,20 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Keys that a task gathers before it passes them on.
 BUFFER_KEYS = 1 << 21
+#: Text whose keys lie in one shard.
+SHARD_BYTES = 1 << 26
 
 
-def shard_count(spark: SparkSession) -> int:
-    """As many shards as the session has shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shard_count(docs: DataFrame, text: str = "text") -> int:
+    """Shards for what is gathered from all texts: as many as the session has shuffle
+    partitions, and more if one would stand for over ``SHARD_BYTES`` of text."""
+    size = docs.agg(F.coalesce(F.sum(F.octet_length(F.col(text).cast("string"))), F.lit(0))).first()[0]
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tablelens.llm.hash_arrays import HashArrays, by_shard, group_starts, numbers, shard_count, spread, write_shard
 from tablelens.llm.textbytes import SOLID_BYTES, Texts, mix, slices, span_hash, sum_by, with_text_columns
 from tablelens.llm.training import fold
-from tablelens.session import materialize, scratch_path
+from tablelens.session import scratch_path
 from tablelens.sources.tables import read_table
 
 #: Bytes of text whose tokens are looked up together.
@@ -32,6 +32,8 @@ LOOKUP_BYTES = 1 << 20
 
 _KEPT_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 _START, _END = np.uint64(0x5354415254000000), np.uint64(0x454E440000000000)
+#: No word's key; under it the numbers of pairs seen 1, 2, 3 and 4 times travel with the words.
+_TOTALS = np.uint64(1)
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,7 +150,7 @@ def _discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]
 def fit(docs: DataFrame, text: str = "text") -> PairModel:
     """Count the pairs of all texts and write the model's arrays."""
     spark = docs.sparkSession
-    shards = shard_count(spark)
+    shards = shard_count(docs, text)
     pairs, rare, words = [scratch_path(spark, f"model-{name}") for name in ("pairs", "rare-pairs", "words")]
 
     def count_shard(shard: int, a: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -162,39 +164,33 @@ def fit(docs: DataFrame, text: str = "text") -> PairModel:
         ones, zeros = np.ones(len(count), np.int64), np.zeros(len(count), np.int64)
         contexts = {"key": found["before"], "total": count, "once": ones * (count == 1), "twice": ones * (count == 2), "more": ones * (count > 2), "kinds": zeros}
         followers = {"key": found["token"], "total": zeros, "once": zeros, "twice": zeros, "more": zeros, "kinds": ones}
-        totals = [int((count == k).sum()) for k in (1, 2, 3, 4)]
-        for batch in spread(iter([contexts, followers]), shards, lambda x: _add_up(x, tuple(_STORED))):
-            n = batch.num_rows
-            for k, value in enumerate(totals):
-                batch = batch.append_column(f"n{k + 1}", pa.array([value] + [0] * (n - 1), pa.int64()))
-            totals = [0] * 4
-            yield batch
+        totals = {"key": np.array([_TOTALS])} | {c: np.array([(count == k).sum()]) for k, c in enumerate(_STORED, 1)}
+        yield from spread(iter([contexts, followers, totals]), shards, lambda x: _add_up(x, tuple(_STORED)))
 
     def word_shard(shard: int, a: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         a = _add_up(a, tuple(_STORED))
+        of_pairs = a["key"] == _TOTALS
+        pair_totals = {f"pairs{k}": a[c][of_pairs].sum() for k, c in enumerate(_STORED, 1)}
+        a = {c: v[~of_pairs] for c, v in a.items()}
         write_shard(words, shard, a)
         marks = (a["key"] == _START) | (a["key"] == _END)
         yield numbers(
             tokens=a["total"].sum(), vocabulary=((a["total"] > 0) & ~marks).sum(), texts=a["total"][a["key"] == _START].sum(),
-            kinds=a["kinds"].sum(), **{f"n{k}": (a["kinds"] == k).sum() for k in (1, 2, 3, 4)},
+            kinds=a["kinds"].sum(), **{f"n{k}": (a["kinds"] == k).sum() for k in (1, 2, 3, 4)}, **pair_totals,
         )
 
-    sums = [F.coalesce(F.sum(f"n{k}"), F.lit(0)).alias(f"n{k}") for k in (1, 2, 3, 4)]
     stored = ", ".join(f"{c} binary" for c in _WORD)
-    counted = materialize(by_shard(_count_pairs(docs, text, shards), _PAIR, shards, count_shard, f"shard int, {stored}, n1 bigint, n2 bigint, n3 bigint, n4 bigint"))
-    of_pairs = counted.agg(*sums).first()
-    totals = ("tokens", "vocabulary", "texts", "kinds")
+    counted = by_shard(_count_pairs(docs, text, shards), _PAIR, shards, count_shard, f"shard int, {stored}")
+    totals = ("tokens", "vocabulary", "texts", "kinds", *[f"n{k}" for k in (1, 2, 3, 4)], *[f"pairs{k}" for k in range(1, 6)])
     of_words = (
-        by_shard(counted, _WORD, shards, word_shard, ", ".join(f"{c} bigint" for c in (*totals, "n1", "n2", "n3", "n4")))
-        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in totals], *sums)
-        .first()
+        by_shard(counted, _WORD, shards, word_shard, ", ".join(f"{c} bigint" for c in totals)).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in totals]).first()
     )
     d = _discounts(*[of_words[f"n{k}"] for k in (1, 2, 3, 4)])
     more = of_words["kinds"] and (of_words["vocabulary"] + 1 - of_words["n1"] - of_words["n2"])
     uniform = (d[0] * of_words["n1"] + d[1] * of_words["n2"] + d[2] * more) / max(1, of_words["kinds"])
     return PairModel(
         pairs, rare, words, shards, of_words["tokens"], of_words["vocabulary"] + (of_words["texts"] > 0), of_words["texts"],
-        of_words["kinds"], _discounts(*[of_pairs[f"n{k}"] for k in (1, 2, 3, 4)]), d, uniform,
+        of_words["kinds"], _discounts(*[of_words[f"pairs{k}"] for k in (1, 2, 3, 4)]), d, uniform,
     )
 
 

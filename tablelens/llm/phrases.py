@@ -11,7 +11,7 @@ counting quotient filters.
 A phrase scores ``floor(1000000 * a * a / (l * r))``: ``a`` its own count, ``l`` and ``r``
 those of the parts it is cut into, at the cut with the lowest score. A pair goes if a triple
 around it has at least half of its count. A missing language counts as ``und``; a missing
-text has no words. Repeated rows count each time.
+text has no words. Repeated rows count each time. Words are told apart by 64 bits of hash.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ from tablelens.sources.tables import read_table
 MIN_COUNT, PHRASES = 10, 2000
 #: Share of a pair's count, in percent, at which a triple around it takes its place.
 COVERED_PERCENT = 50
-#: Bytes of text whose words are counted or looked up together, and words counted in one shard.
-SLICE_BYTES, SHARD_WORDS = 1 << 21, 1 << 23
+#: Bytes of text whose words are looked up together.
+SLICE_BYTES = 1 << 21
 
 _BREAK = byte_class((10, 13), (33, 33), (44, 44), (46, 46), (58, 59), (63, 63))
 _WORD = ~(_BREAK | byte_class((9, 9), (32, 32)))
@@ -53,24 +53,11 @@ def _words(texts: Texts, language: np.ndarray) -> tuple[Texts, np.ndarray, np.nd
     return low, starts, ends, key, follows
 
 
-def _count_words(docs: DataFrame) -> DataFrame:
-    """Every word of every language with its count and key."""
+def _languages(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column(0).to_numpy().view(np.uint64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            language = batch.column(1).to_numpy().view(np.uint64)
-            for texts in slices(batch.column(2), SLICE_BYTES):
-                low, starts, ends, key, _ = _words(texts, language)
-                key, first, n = np.unique(key, return_index=True, return_counts=True)
-                owner = np.searchsorted(texts.offsets, starts[first], "right") - 1
-                words = [low.data[a:b].tobytes().decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(texts.first + owner)), pa.array(words, pa.string()), pa.array(key.view(np.int64)), pa.array(n)],
-                    names=["lang", "word", "key", "n"],
-                )
 
-    counted = docs.mapInArrow(count, "lang string, word string, key bigint, n bigint")
-    return counted.groupBy("lang", "word").agg(F.min("key").alias("key"), F.sum("n").alias("n"))
+_SPELLED = ["id", "lang", "word", "n"]
 
 
 def _numbered(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -100,16 +87,48 @@ def collocations(
     """The first ``phrases`` phrases of each language, best first: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``,
     ``n`` (all words of the language) and ``score``."""
     spark = docs.sparkSession
-    shards = shard_count(spark)
     language = F.coalesce(F.col(lang).cast("string"), F.lit("und"))
     docs = docs.select(language.alias("lang"), F.xxhash64(language).alias("key"), F.col(text).cast("string").alias("text"))
-    counted = materialize(_count_words(docs))
-    totals = materialize(counted.groupBy("lang").agg(F.sum("n").alias("n")))
-    shard_bits = max(4, int(sum(r["n"] for r in totals.select("n").toLocalIterator()) // SHARD_WORDS).bit_length())
-    words, n_words = _numbered(counted.where(F.col("n") >= min_count))
+    texts = docs.select("key", "text")
+    shards = shard_count(texts)
+    shard_bits = shards.bit_length()
+
+    def find_words():
+        return lambda batch: (_words(t, _languages(batch))[3] for t in slices(batch.column(1), SLICE_BYTES))
+
+    words, n_words = _numbered(count_numbers(texts, find_words, 64, shard_bits, min_count))
     word_bits = max(1, n_words.bit_length())
     word_folder, pair_folder = scratch_path(spark, "word-numbers"), scratch_path(spark, "pair-numbers")
-    write_table(words.select("key", "id"), word_folder, shards)
+    write_table(words.select("number", "id"), word_folder, shards)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The frequent words by number, each once in a task; and how many words each language has."""
+        table, told = HashArrays(word_folder, shards, {"id": np.int64}), np.zeros(n_words, bool)
+        for batch in batches:
+            names = batch.column(2)
+            for texts in slices(batch.column(1), SLICE_BYTES):
+                low, starts, ends, key, _ = _words(texts, _languages(batch))
+                key, first = np.unique(key, return_index=True)
+                known, found = table.find(key)
+                new = np.flatnonzero(known)
+                new = new[~told[found["id"][new]]]
+                told[found["id"][new]] = True
+                first = first[new]
+                spelled = [low.data[a:b].tobytes().decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+                owner = np.searchsorted(texts.offsets, starts[first], "right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found["id"][new]), names.take(pa.array(texts.first + owner)), pa.array(spelled, pa.string()), pa.nulls(len(new), pa.int64())], names=_SPELLED
+                )
+                own = np.diff(np.searchsorted(starts, texts.offsets))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.nulls(len(own), pa.int64()), names.slice(texts.first, len(own)), pa.nulls(len(own), pa.string()), pa.array(own)], names=_SPELLED
+                )
+
+    spelled = docs.select("key", "text", "lang").mapInArrow(spell, "id bigint, lang string, word string, n bigint")
+    # words have their number, totals none
+    spelled = materialize(spelled.groupBy("id", F.when(F.col("id").isNull(), F.col("lang")).alias("_lang")).agg(F.min("lang").alias("lang"), F.min("word").alias("word"), F.sum("n").alias("n")))
+    totals = spelled.where("id is null").select("lang", "n")
+    words = materialize(words.select("id", "n").join(spelled.where("id is not null").select("id", "lang", "word"), "id"))
 
     def numbered_words():
         """For a batch: each word's number, whether it has one, and whether it follows the one before."""
@@ -117,7 +136,7 @@ def collocations(
 
         def each(batch: pa.RecordBatch):
             for texts in slices(batch.column(1), SLICE_BYTES):
-                *_, key, follows = _words(texts, batch.column(0).to_numpy().view(np.uint64))
+                *_, key, follows = _words(texts, _languages(batch))
                 key, back = np.unique(key, return_inverse=True)
                 known, found = table.find(key)
                 yield found["id"].view(np.uint64)[back], known[back], follows
@@ -133,7 +152,6 @@ def collocations(
         each = numbered_words()
         return lambda batch: (pairs_of(*found)[0] for found in each(batch))
 
-    texts = docs.select("key", "text")
     if 2 * word_bits > 64:
         raise ValueError("more than 2**32 frequent words")
     pairs, n_pairs = _numbered(count_numbers(texts, find_pairs, 2 * word_bits, shard_bits, min_count))

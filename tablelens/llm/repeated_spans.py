@@ -102,7 +102,7 @@ def _within(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - size), size)
 
 
-_KINDS = {"key": np.uint64, "doc": np.int64, "text": np.uint32, "many": np.bool_, "varied": np.bool_}
+_KINDS = {"key": np.uint64, "doc": np.int64, "text": np.uint64, "many": np.bool_, "varied": np.bool_}
 _RUNS = {"doc": np.int64, "varied": np.bool_}
 
 
@@ -138,7 +138,7 @@ def mark_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", span:
     """Add ``n_bytes``, ``repeats`` (the removed runs as [first byte, end]) and
     ``kept`` (the other bytes, joined) to every document."""
     spark = docs.sparkSession
-    shards = shard_count(spark)
+    shards = shard_count(docs, text)
     source = docs.select(F.col(key).cast("bigint"), F.col(text).cast("string"))
     seen, runs, strings = [scratch_path(spark, f"repeated-{x}") for x in ("grams", "runs", "strings")]
 
@@ -158,8 +158,7 @@ def mark_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", span:
             first, last = _runs(least, doc)
             there, _ = _lookup(table, least[first])
             first, last = first[there], last[there]
-            text = span_hash(sums, starts[first], starts[last] + span) >> np.uint64(32)
-            return {"key": least[first], "doc": doc[first], "text": text.astype(np.uint32)}
+            return {"key": least[first], "doc": doc[first], "text": span_hash(sums, starts[first], starts[last] + span)}
 
         return each
 
