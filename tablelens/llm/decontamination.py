@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm.textbytes import WORD_BYTES, Texts, slices, span_hash, window_hash, with_text_columns
+from tablelens.llm.textbytes import WORD_BYTES, Texts, set_aside, slices, span_hash, window_hash, with_text_columns
 from tablelens.session import materialize
 from tablelens.sources.tables import read_table
 
@@ -151,9 +151,10 @@ def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", whole
     """The documents without benchmark text, with their own columns: documents
     that hold a window are dropped, or only its words if ``whole_documents``
     is false."""
+    docs, own = set_aside(docs, {"n_words", "_hits", "_items"})
     found = find_passages(docs, items, text, **options)
     clean = found.where(F.size("_items") == 0) if whole_documents else _cut_spans(found, text)
-    return clean.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return clean.select(*own)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm.groups import compare_in_blocks, connected_groups
-from tablelens.llm.textbytes import WORD_BYTES, Texts, span_hash, window_hash, with_text_columns
+from tablelens.llm.textbytes import WORD_BYTES, Texts, set_aside, span_hash, window_hash, with_text_columns
 from tablelens.session import materialize
 from tablelens.sources.tables import read_table
 
@@ -133,21 +133,19 @@ def _compare(threshold: float, size: int):
     return compare
 
 
-def near_duplicates(
-    docs: DataFrame, text: str = "text", key: str = "doc_id", threshold: float = THRESHOLD, size: int = SHINGLE_WORDS,
-    trees: int = TREES, recall: float = TARGET_RECALL,
-) -> DataFrame:
-    """Add ``class_id`` (the smallest id of all documents that a chain of links leads
-    to, its own if there is none) and ``n_links`` (how many other documents are
-    alike, copies included) to every document."""
-    docs = docs.drop("class_id", "n_links", "_node")
+def _classed(docs: DataFrame, text: str, key: str, threshold: float, size: int, trees: int, recall: float) -> tuple[DataFrame, DataFrame]:
+    """The documents with ``class_id``, ``n_links``, ``_class`` (one value for each class, none for a
+    text without words) and ``_again`` (whether several rows of the class have its id); and the texts for which that is so."""
     length = prefix_length(threshold, trees, recall=recall)
     body = F.col(text).cast("string")
     has_word = body.rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")
     # equal texts are one node; its id and number of copies are all that is gathered for it
     noded = docs.withColumn("_node", F.when(has_word, F.unhex(F.md5(body.cast("binary")))))
+    # a missing id comes after all others
+    place = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("id"))
     nodes = materialize(
-        noded.where("_node is not null").groupBy(F.col("_node").alias("node")).agg(F.min(key).alias("first"), F.count("*").alias("copies"))
+        noded.where("_node is not null").groupBy(F.col("_node").alias("node"), place.alias("first")).agg(F.count("*").alias("rows"))
+        .groupBy("node").agg(F.min("first").alias("first"), F.min_by("rows", "first").alias("same"), F.sum("rows").alias("copies"))
     )
 
     def compute():
@@ -160,31 +158,54 @@ def near_duplicates(
     )
     candidates = connected_groups(placed.join(meeting, "prefix").select(F.col("node").alias("a"), F.col("low").alias("b")))
 
-    chosen = materialize(candidates.join(nodes, "node"))
-    wanted = docs.select(F.col(key).alias("first"), body.alias("text")).withColumn("node", F.unhex(F.md5(F.col("text").cast("binary"))))
-    members = wanted.join(chosen, ["first", "node"]).dropDuplicates(["first", "node"]).withColumn("weight", F.length("text") / 6 + 1)
+    chosen = materialize(candidates.join(nodes, "node").select("node", "group", "copies", F.col("first.id").alias("first")))
+    wanted = docs.select(F.col(key).alias("id"), body.alias("text")).withColumn("node", F.unhex(F.md5(F.col("text").cast("binary"))))
+    members = wanted.join(chosen.withColumnRenamed("node", "_node"), F.col("id").eqNullSafe(F.col("first")) & (F.col("node") == F.col("_node")))
+    members = members.dropDuplicates(["node"]).withColumn("weight", F.length("text") / 6 + 1)
     members = materialize(members.select("group", "weight", "node", "copies", "text"))
     links = materialize(compare_in_blocks(members, "weight", BLOCK_SHINGLES, _compare(threshold, size), "a binary, b binary, links bigint"))
     classes = connected_groups(links)
-    named = materialize(nodes.join(classes, "node").groupBy("group").agg(F.min("first").alias("class_id")))
+    named = nodes.join(classes, "node").groupBy("group", "first").agg(F.sum("same").alias("same"))
+    named = materialize(named.groupBy("group").agg(F.min("first").alias("class_first"), F.min_by("same", "first").alias("class_same")))
     counted = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     known = materialize(
         nodes.join(classes.join(named, "group"), "node", "left").join(counted, "node", "left")
         .where("copies > 1 or links > 0")
-        .select(F.col("node").alias("_node"), F.coalesce("class_id", "first").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        .select(
+            F.col("node").alias("_node"), F.coalesce("class_first", "first")["id"].alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("group", "node").alias("_class"), (F.coalesce("class_same", "same") > 1).alias("_again"),
+        )
     )
     out = noded.join(known, "_node", "left")
-    return out.select(
-        *[F.col(f"`{c}`") for c in docs.columns], F.coalesce("class_id", key).alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links")
+    classed = out.select(
+        *[F.col(f"`{c}`") for c in docs.columns], F.when(F.col("_class").isNull(), F.col(key)).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("_class", "_node").alias("_class"), F.coalesce("_again", F.lit(False)).alias("_again"),
     )
+    return classed, known.where("_again")
+
 
+def near_duplicates(
+    docs: DataFrame, text: str = "text", key: str = "doc_id", threshold: float = THRESHOLD, size: int = SHINGLE_WORDS,
+    trees: int = TREES, recall: float = TARGET_RECALL,
+) -> DataFrame:
+    """Add ``class_id`` (the smallest id of all documents that a chain of links leads
+    to, its own if there is none) and ``n_links`` (how many other documents are
+    alike, copies included) to every document."""
+    docs = docs.drop("class_id", "n_links", "_node", "_class", "_again")
+    return _classed(docs, text, key, threshold, size, trees, recall)[0].drop("_class", "_again")
 
-def one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
-    """The documents with one left of each class: the row with the class's own id.
-    Rows that repeat an id and a text leave one as well."""
-    classed = near_duplicates(docs, text, key, **options)
+
+def one_of_each(
+    docs: DataFrame, text: str = "text", key: str = "doc_id", threshold: float = THRESHOLD, size: int = SHINGLE_WORDS, trees: int = TREES, recall: float = TARGET_RECALL
+) -> DataFrame:
+    """The documents, with their own columns, with one left of each class: the row with the
+    class's own id, and any one of them if several rows have it."""
+    docs, own = set_aside(docs, {"class_id", "n_links", "_node", "_class", "_again"})
+    classed, repeated = _classed(docs, text, key, threshold, size, trees, recall)
     kept = classed.where(F.col(key).eqNullSafe(F.col("class_id")))
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+    if repeated.isEmpty():
+        return kept.select(*own)
+    return kept.where("not _again").union(kept.where("_again").dropDuplicates(["_class"])).select(*own)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,9 @@ A missing or empty text has no tokens. Texts of any length are encoded whole.
 from __future__ import annotations
 
 import os
+from array import array
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,9 @@ from tablelens.sources.tables import read_table
 MARKER = "▁"
 #: Bytes of text whose parts are segmented together.
 ENCODE_BYTES = 1 << 20
+#: Of so few parts of like length, each is segmented alone: in step, a place costs as
+#: much for one part as for many.
+FEW_PARTS = 32
 VOCABULARY_FILE = "piece_bpe_32k.model"
 
 
@@ -180,6 +185,42 @@ class PieceModel:
         order = np.argsort(np.repeat(row, many) * (width + 1) + place - np.repeat(starts[row], many), kind="stable")
         return tokens[order], np.bincount(row, many, n).astype(np.int64)
 
+    @cached_property
+    def _lists(self) -> list[list]:
+        return [x.tolist() for x in (self.base, self.check, self.ends, self.scores)]
+
+    def _segment_long(self, data: np.ndarray) -> np.ndarray:
+        """Tokens of one long part, by the same rules as ``_segment``."""
+        text, n = data.tobytes(), len(data)
+        base, check, ends, scores = self._lists
+        best, come, token = array("d", [-np.inf]) * (n + 1), array("i", [0]) * (n + 1), array("i", [-1]) * (n + 1)
+        best[0] = 0
+        for at in range(n):
+            here = best[at]
+            if here == -np.inf:
+                continue
+            lead = text[at]
+            char = at + 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
+            covered, state, end = False, 0, at
+            while end < n and base[state] > 0:
+                to = base[state] + text[end]
+                if check[to] != state:
+                    break
+                state, end = to, end + 1
+                piece = ends[state]
+                if piece >= 0:
+                    covered |= end == char
+                    if here + scores[piece] > best[end]:
+                        best[end], come[end], token[end] = here + scores[piece], at, piece
+            if not covered and here + self.fallback > best[char]:
+                best[char], come[char], token[char] = here + self.fallback, at, -1
+        found, end = array("i"), n
+        while end:
+            start = come[end]
+            found.extend([token[end]] if token[end] >= 0 else self.byte_tokens[data[start:end]][::-1].tolist())
+            end = start
+        return np.frombuffer(found, np.int32)[::-1]
+
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts and the bounds of each text's part."""
         filled = np.diff(texts.offsets) > 0
@@ -207,6 +248,13 @@ class PieceModel:
         classes = np.ceil(np.log2(sizes)).astype(int)
         for k in np.unique(classes):
             members = np.flatnonzero(classes == k)
+            if len(members) < FEW_PARTS:
+                for i in members:
+                    made = self._segment_long(data[starts[first[i]] : ends[first[i]]])
+                    counts[i], begin[i] = len(made), done
+                    done += len(made)
+                    tokens.append(made)
+                continue
             for part in np.array_split(members, max(1, (len(members) << int(k)) >> 20)):
                 made, many = self._segment(data, starts[first[part]], sizes[part])
                 counts[part], begin[part] = many, done + np.cumsum(many) - many

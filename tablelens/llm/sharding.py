@@ -63,7 +63,9 @@ def place(df: DataFrame, keys: list[str], shards: list[str], size: int = TABLE_S
     missing = F.lit(False)
     for key in keys:
         missing = missing | F.col(f"`{key}`").isNull()
-    hashed = F.when(missing, F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])).otherwise(
+    # maps have no hash of their own
+    whole = [F.to_json(F.struct(f"`{f.name}`")) if "map<" in f.dataType.simpleString() else F.col(f"`{f.name}`") for f in rows.schema]
+    hashed = F.when(missing, F.xxhash64(*whole)).otherwise(
         F.xxhash64(*[F.col(f"`{key}`") for key in keys])
     )
     # the table has exactly `size` short rows

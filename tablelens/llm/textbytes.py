@@ -150,6 +150,13 @@ def slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Itera
         at = end
 
 
+def set_aside(df: DataFrame, names: set[str]) -> tuple[DataFrame, list]:
+    """The table with its own columns of the given names renamed, so that a step can add such
+    columns for itself; and the columns to select afterwards to have the table's own again."""
+    own = {c: f"_own_{i}" for i, c in enumerate(df.columns) if c.lower() in names}
+    return df.withColumnsRenamed(own), [F.col(f"`{own.get(c, c)}`").alias(c) for c in df.columns]
+
+
 def with_text_columns(
     df: DataFrame,
     text: str,

@@ -222,14 +222,15 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def test_edit_distance_bounds():
-    rng = random.Random(2)
-    for _ in range(100):
-        one = [rng.randrange(5) for _ in range(rng.randint(1, 40))]
-        others = [[x for x in one if rng.random() > 0.1] + [rng.randrange(5)] * rng.randint(1, 4) for _ in range(5)]
-        most = np.array([rng.randint(0, 15) for _ in others])
-        got = line_dedup.within_distance(np.array(one, np.uint64), [np.array(o, np.uint64) for o in others], most)
-        assert got.tolist() == [edit_distance(one, o) <= m for o, m in zip(others, most)]
+def test_edit_distances_of_pairs():
+    rng = random.Random(8)
+    lines = [[rng.randrange(4) for _ in range(rng.randint(1, 30))] for _ in range(60)]
+    bounds = np.concatenate([[0], np.cumsum([len(x) for x in lines])])
+    one, other = np.array([(i, j) for i in range(60) for j in range(60) if i != j]).T
+    for band in (1, 3, 8):
+        got = line_dedup.pair_distances(np.concatenate(lines).astype(np.uint64), bounds, one, other, band)
+        exact = np.array([edit_distance(lines[i], lines[j]) for i, j in zip(one, other)])
+        assert (np.minimum(got, band + 1) == np.minimum(exact, band + 1)).all()
 
 
 def test_repeated_lines(spark):
