@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablelens.llm import decontamination, line_dedup, ngram_join, piece_tokenizer, quality_rules
 from tablelens.session import scratch_path
@@ -25,10 +24,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each line stays where it occurs first; documents with nothing of their own go."""
-    cut = line_dedup.drop_repeated_lines(docs).where("n_dropped < n_lines or n_lines = 0")
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return cut.select(*[f"`{c}`" for c in docs.columns])
+    return line_dedup.without_repeated_lines(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
