@@ -9,7 +9,7 @@ task, and whole-row repeated deliveries give the same maximum as one delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DELETE = "delete"
@@ -25,11 +25,6 @@ def repeated_deliveries(updates: DataFrame, change_id: str = "update_id", key: s
     )
 
 
-def distinct_changes(updates: DataFrame, change_id: str = "update_id") -> DataFrame:
-    """One row per change id (repeated deliveries are whole-row copies)."""
-    return updates.dropDuplicates([change_id])
-
-
 def latest_changes(
     updates: DataFrame,
     profile: list[str],
@@ -73,3 +68,35 @@ def upsert_merge(
     kept = table.join(updates.select(key), key, "left_anti")
     current = latest.where(F.col(op) != DELETE).select(*table.columns)
     return kept.select(*table.columns).unionByName(current)
+
+
+def profile_versions(
+    updates: DataFrame, profile: list[str], key: str = "CustomerID", event_time: str = "changed_at",
+    change_id: str = "update_id", op: str = "op",
+) -> DataFrame:
+    """Every version of every profile with its period: ``valid_from`` its change, ``valid_to`` the
+    key's next change, deletes included (NULL for the current version).
+
+    Of changes at one moment the greatest id counts. A key's changes are ordered month by
+    month, and each month's last one takes the start of the key's next month, so that a
+    key with very many changes is spread over several tasks.
+    """
+    chosen = F.max(F.struct(F.col(change_id), F.col(op), *[F.col(c) for c in profile])).alias("w")
+    moments = updates.groupBy(key, event_time).agg(chosen).withColumn("_month", F.trunc(event_time, "month"))
+    starts = updates.groupBy(key, F.trunc(event_time, "month").alias("_month")).agg(F.min(event_time).alias("_start"))
+    by_month = Window.partitionBy(key).orderBy("_month")
+    starts = starts.select(key, "_month", F.lead("_start").over(by_month).alias("_next_month"))
+    within = Window.partitionBy(key, "_month").orderBy(event_time)
+    periods = moments.withColumn("_next", F.lead(event_time).over(within)).join(starts, [key, "_month"])
+    return periods.where(F.col(f"w.{op}") != DELETE).select(
+        key, *[F.col(f"w.{c}").alias(c) for c in profile], F.col(f"w.{change_id}").alias(change_id),
+        F.col(event_time).alias("valid_from"), F.coalesce("_next", "_next_month").alias("valid_to"),
+    )
+
+
+def newest_records(records: DataFrame, key: str = "CustomerID", order: str = "order") -> DataFrame:
+    """One record for each key: that with the greatest ``order`` (a struct, such as time and
+    number). Pre-aggregated, so a key with many records costs one row per task."""
+    others = [c for c in records.columns if c not in (key, order)]
+    best = records.groupBy(key).agg(F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("w"))
+    return best.select(key, *[F.col(f"w.{c}").alias(c) for c in (order, *others)])

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelens import schema as S
 from tablelens.operators import changes, cleaning
-from tablelens.session import materialize
-from tablelens.sources.tables import read_table
+from tablelens.session import scratch_path
+from tablelens.sources.tables import read_table, table_path
 
 UPDATES = "purchase_updates"
 
@@ -23,17 +23,21 @@ def latest_customer_state(spark: SparkSession, folder: str) -> DataFrame:
     return changes.latest_state(read_table(spark, folder, UPDATES), S.PROFILE_COLUMNS)
 
 
-def customer_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """customer_purchases with the change feed merged in."""
-    table = read_table(spark, folder, "customer_purchases").select(*S.PURCHASE_COLUMNS)
-    return changes.upsert_merge(table, read_table(spark, folder, UPDATES), S.PROFILE_COLUMNS)
+def profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every customer profile with the period in which it was valid."""
+    return changes.profile_versions(read_table(spark, folder, UPDATES), S.PROFILE_COLUMNS)
+
+
+def customer_upsert_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """customer_purchases with the change feed merged in, written as a new version of the
+    table (in a new folder unless ``output`` names one) and read back."""
+    output = output or scratch_path(spark, "merged-purchases")
+    return merge_feed_into_table(spark, table_path(folder, "customer_purchases"), read_table(spark, folder, UPDATES), output)
 
 
 def merged_table_reclean(spark: SparkSession, folder: str) -> DataFrame:
     """The merged table imputed (exact medians over the merged rows) and cleaned."""
-    # The merged table is written once (checkpoint folder) and read by both the
-    # median pass and the cleaning.
-    merged = materialize(customer_upsert_merge(spark, folder))
+    merged = customer_upsert_merge(spark, folder)
     medians = cleaning.imputation_medians(merged, S.IMPUTED_COLUMNS, exact=True)
     return cleaning.drop_invalid(cleaning.impute_median(merged, medians), S.CRITICAL_COLUMNS)
 
@@ -43,7 +47,7 @@ def merge_feed_into_table(spark: SparkSession, table_path: str, updates: DataFra
     result to ``output_path`` (a new version; the table being read is never
     overwritten in place). Returns the written table, read back."""
     table = spark.read.parquet(table_path).select(*S.PURCHASE_COLUMNS)
-    changes.upsert_merge(table, updates, S.PROFILE_COLUMNS).write.mode("overwrite").parquet(output_path)
+    changes.upsert_merge(table, updates, S.PROFILE_COLUMNS).write.parquet(output_path)
     return spark.read.parquet(output_path)
 
 
@@ -54,6 +58,13 @@ WITH d AS (SELECT DISTINCT * FROM purchase_updates),
 r AS (SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY changed_at DESC, update_id DESC) AS rn FROM d)
 SELECT CustomerID, {_PROFILE}, CAST(changed_at AS TIMESTAMP) AS changed_at, update_id FROM r WHERE rn = 1 AND op <> 'delete'
 """
+PROFILE_HISTORY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM purchase_updates),
+r AS (SELECT *, row_number() OVER (PARTITION BY CustomerID, changed_at ORDER BY update_id DESC) AS rn FROM d),
+v AS (SELECT *, lead(changed_at) OVER (PARTITION BY CustomerID ORDER BY changed_at) AS valid_to FROM r WHERE rn = 1)
+SELECT CustomerID, {_PROFILE}, update_id, CAST(changed_at AS TIMESTAMP) AS valid_from, CAST(valid_to AS TIMESTAMP) AS valid_to
+FROM v WHERE op <> 'delete'
+"""
 REPEATED_UPDATE_DELIVERIES_SQL = """
 SELECT update_id, any_value(CustomerID) AS CustomerID, CAST(count(*) AS BIGINT) AS deliveries
 FROM purchase_updates GROUP BY update_id HAVING count(*) > 1

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tablelens import schema as S
 from tablelens.operators import cleaning
-from tablelens.session import materialize
+from tablelens.session import materialize, scratch_path
 from tablelens.sources import feed
+from tablelens.sources.incremental import load_new_files, read_ledger, read_loaded_rows
 from tablelens.sources.tables import read_table
 
 FILES = "feed_files"
@@ -52,18 +53,24 @@ def per_file_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return feed.file_quality_profile(feed.accepted_rows(feed.judged_lines(lines, files)), files)
 
 
-def feed_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Status of each delivered file when loading once per file in arrival order."""
-    files, lines = _inputs(spark, folder)
-    return feed.load_plan(files, feed.judged_lines(lines, files), lines)
+def load_feed(spark: SparkSession, folder: str, target: str | None = None) -> str:
+    """Load the delivered files that ``target`` doesn't have yet: accepted rows, the
+    quarantine of rejected lines, and the ledger. Without ``target`` a new folder is
+    taken. Returns the folder."""
+    target = target or scratch_path(spark, "feed-load")
+    load_new_files(spark, *_inputs(spark, folder), target)
+    return target
+
+
+def feed_incremental_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load each export file once, in arrival order, and return the ledger: the status of
+    every delivered file. Run again with the same ``target``, only new files are loaded."""
+    return read_ledger(spark, load_feed(spark, folder, target)).drop("batch")
 
 
 def loaded_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted rows of the files the load plan marks 'loaded' (resends skipped)."""
-    files, lines = _inputs(spark, folder)
-    judged = feed.judged_lines(lines, files)
-    plan = feed.load_plan(files, judged, lines).where(F.col("status") == "loaded").select("file_id")
-    return feed.accepted_rows(judged).join(plan, "file_id", "left_semi")
+    """Accepted rows of the export files, each file loaded once (resends skipped)."""
+    return read_loaded_rows(spark, load_feed(spark, folder))
 
 
 def refreshed_clean_table(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:

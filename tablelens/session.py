@@ -54,3 +54,14 @@ def materialize(df: DataFrame) -> DataFrame:
         kept = df.persist()
         kept.count()
         return kept
+
+
+def deliver(spark: SparkSession, name: str, outputs: dict[str, DataFrame], folder: str | None = None) -> str:
+    """Write each output as a Parquet table ``<folder>/<output>`` and return the folder.
+
+    Without ``folder`` a new one under the shared checkpoint folder is taken. An
+    existing table is never replaced: writing over one fails."""
+    folder = folder or scratch_path(spark, name)
+    for output, df in outputs.items():
+        df.write.parquet(f"{folder}/{output}")
+    return folder

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from tablelens import schema as S
 
 BOM = "﻿"
-# One RFC 4180 field after a separating comma: a quoted field (quotes doubled
-# inside) that ends at a comma or the end of the line, or unquoted text. The
-# repetition is possessive: it keeps no state for each character of a long field.
-FIELD_PATTERN = r',("(?:[^"]|"")*+"(?=,|$)|[^,]*)'
+# One field after a separating comma: a quoted field (quotes doubled inside), with
+# any text after its closing quote up to the next comma; a quoted field that is never
+# closed, up to the end of the line; or unquoted text. The repetition is possessive: it
+# keeps no state for each character of a long field.
+QUOTED_PATTERN = r'"(?:[^"]|"")*+"'
+FIELD_PATTERN = rf',({QUOTED_PATTERN}[^,]*|"[\s\S]*|[^,]*)'
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -63,12 +65,12 @@ def strip_cr(line: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """RFC 4180 fields of a line, unquoted (outer quotes removed, doubled quotes
-    undone). An empty line has one empty field."""
+    undone). Malformed quoted fields stay as written. An empty line has one empty field."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
     quoted = F.transform(
         raw,
         lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
+            f.rlike(rf"^{QUOTED_PATTERN}\z"),
             F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )

@@ -3,16 +3,18 @@
 Each run takes the delivered files not yet in the ledger (optionally only
 those arrived up to a time), marks resends (a file name already loaded, or an
 earlier file of the same name in this run), and writes, in order:
-accepted rows to ``rows/batch=<n>``, rejected lines to ``rejects/batch=<n>``,
-the ledger rows of its files to ``ledger/batch=<n>``, and last one row to
-``commits/batch=<n>``. That single row is the commit: after a run that stopped
-before it, even halfway through the ledger's files, the next run reuses batch
-number ``n`` and overwrites the partial output, so no file is loaded twice or
-skipped. Readers take only committed batches.
+accepted rows to ``rows/batch=<n>/run=<id>``, rejected lines to ``rejects/...``,
+the ledger rows of its files to ``ledger/...``, and last one row to
+``commits/...``. That single row is the commit: readers take only what a
+committed run wrote. After a run that stopped before it, even halfway through the
+ledger's files, the next run uses batch number ``n`` again under an id of its own, so no
+file is loaded twice or skipped. Nothing that a run wrote is ever removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,17 +36,30 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def committed_runs(spark: SparkSession, target: str) -> DataFrame:
+    """``batch`` and ``run`` of every committed run."""
+    return _read(spark, f"{target}/commits", "batch int, run string")
+
+
 def read_ledger(spark: SparkSession, target: str) -> DataFrame:
     """Files recorded as finished, with their batch number."""
-    committed = _read(spark, f"{target}/commits", "batch int")
-    return _read(spark, f"{target}/ledger", LEDGER_SCHEMA).join(committed, "batch", "left_semi").select(*LEDGER_COLUMNS)
+    ledger = _read(spark, f"{target}/ledger", LEDGER_SCHEMA + ", run string")
+    return ledger.join(committed_runs(spark, target), ["batch", "run"], "left_semi").select(*LEDGER_COLUMNS)
+
+
+def _read_committed(spark: SparkSession, target: str, name: str, after_batch: int) -> DataFrame:
+    rows = spark.read.parquet(f"{target}/{name}").where(F.col("batch") > after_batch)
+    return rows.join(committed_runs(spark, target), ["batch", "run"], "left_semi").drop("batch", "run")
+
+
+def read_loaded_rows(spark: SparkSession, target: str, after_batch: int = -1) -> DataFrame:
+    """Accepted rows of committed runs, if wanted only of later batches than a given one."""
+    return _read_committed(spark, target, "rows", after_batch)
 
 
-def read_loaded_rows(spark: SparkSession, target: str) -> DataFrame:
-    """Accepted rows of committed batches only."""
-    rows = spark.read.parquet(f"{target}/rows")
-    committed = _read(spark, f"{target}/commits", "batch int")
-    return rows.join(committed, "batch", "left_semi").drop("batch")
+def read_rejected_lines(spark: SparkSession, target: str) -> DataFrame:
+    """The quarantine: rejected lines of committed runs."""
+    return _read_committed(spark, target, "rejects", -1)
 
 
 def load_new_files(
@@ -52,11 +67,13 @@ def load_new_files(
 ) -> DataFrame:
     """Load the files not yet in the ledger and return the run's ledger rows."""
     ledger = read_ledger(spark, target)
-    last = _read(spark, f"{target}/commits", "batch int").agg(F.max("batch")).first()[0]
-    batch = 0 if last is None else int(last) + 1
+    last = committed_runs(spark, target).agg(F.max("batch")).first()[0]
+    batch, run = 0 if last is None else int(last) + 1, f"r{uuid.uuid4().hex}"
     pending = files.join(ledger.select("file_id"), "file_id", "left_anti")
     if arrived_until is not None:
         pending = pending.where(F.col("arrived_at") <= F.lit(arrived_until).cast("timestamp"))
+    if last is not None and pending.isEmpty():
+        return ledger.where("false")
     taken_names = ledger.where(F.col("status") == "loaded").select("file_name").distinct()
     first = Window.partitionBy("file_name").orderBy("arrived_at", "file_id")
     marked = (
@@ -64,13 +81,14 @@ def load_new_files(
         .withColumn("_take", (F.row_number().over(first) == 1) & F.col("_seen").isNull())
     )
     pending_lines = lines.join(pending.select("file_id"), "file_id", "left_semi")
+    place = f"batch={batch}/run={run}"
     judged = feed.judged_lines(pending_lines, pending).persist()
     try:
         loaded_ids = marked.where("_take").select("file_id")
         accepted = feed.accepted_rows(judged).join(loaded_ids, "file_id", "left_semi")
         rejected = feed.rejected_lines(judged).join(loaded_ids, "file_id", "left_semi")
-        accepted.write.mode("overwrite").parquet(f"{target}/rows/batch={batch}")
-        rejected.write.mode("overwrite").parquet(f"{target}/rejects/batch={batch}")
+        accepted.write.parquet(f"{target}/rows/{place}")
+        rejected.write.parquet(f"{target}/rejects/{place}")
         counts = judged.groupBy("file_id").agg(
             F.count_if(F.col("status") == "accepted").alias("acc"),
             F.count_if(F.col("status") == "rejected").alias("rej"),
@@ -86,9 +104,9 @@ def load_new_files(
                    F.col("declared_rows") == F.coalesce("body_lines", F.lit(0))).alias("declared_match"),
             F.lit(batch).cast("int").alias("batch"),
         )
-        entries.write.mode("overwrite").parquet(f"{target}/ledger/batch={batch}")
+        entries.write.parquet(f"{target}/ledger/{place}")
         marker = spark.range(1, numPartitions=1).select(F.current_timestamp().alias("committed_at"))
-        marker.write.mode("overwrite").parquet(f"{target}/commits/batch={batch}")
+        marker.write.parquet(f"{target}/commits/{place}")
     finally:
         judged.unpersist()
     return read_ledger(spark, target).where(F.col("batch") == batch)

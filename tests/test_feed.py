@@ -258,10 +258,10 @@ def test_incremental_load_recovers_from_uncommitted_batch(spark, sf0001):
     # A run that stopped halfway through its ledger: batch 1 holds rows and a
     # ledger entry of a file, but is not committed.
     committed = incremental.read_loaded_rows(spark, target)
-    committed.write.mode("overwrite").parquet(f"{target}/rows/batch=1")
+    committed.write.mode("overwrite").parquet(f"{target}/rows/batch=1/run=stopped")
     other = files.where(F.col("file_id") != first.file_id).orderBy("arrived_at", "file_id").limit(1)
     part = other.selectExpr("file_id", "file_name", "'loaded' AS status", "0L AS rows_loaded", "0L AS rows_rejected", "true AS declared_match")
-    part.write.parquet(f"{target}/ledger/batch=1")
+    part.write.parquet(f"{target}/ledger/batch=1/run=stopped")
     assert incremental.read_ledger(spark, target).where("batch = 1").isEmpty()
     assert incremental.read_loaded_rows(spark, target).count() == committed.count()
     incremental.load_new_files(spark, files, lines, target)
@@ -281,3 +281,15 @@ def test_long_quoted_fields(spark):
     df = spark.createDataFrame([(f",a,{f},b",) for f in long], "line string")
     found = df.select(F.regexp_extract_all("line", F.lit(FIELD_PATTERN), F.lit(1)).alias("f")).collect()
     assert [r.f for r in found] == [["a", f, "b"] for f in long]
+
+
+def test_malformed_quotes_stay_as_written(spark):
+    """Made-up lines: text after a closing quote runs to the next comma, a quote that is never
+    closed to the end of the line."""
+    lines = {
+        '"a,b"x,c': ['"a,b"x', "c"], '"ab,c': ['"ab,c'], 'a,"b ""c"",d",e': ["a", 'b "c",d', "e"], '"ab"x",y': ['"ab"x"', "y"],
+        'a"b",c': ['a"b"', "c"], '"",""': ["", ""], '1,"open ""x"", 2': ["1", '"open ""x"", 2'], '"': ['"'], '"a""': ['"a""'],
+    }
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {r.line: r.fields for r in df.select("line", feed.split_fields(F.col("line")).alias("fields")).collect()}
+    assert got == lines
