@@ -3,16 +3,19 @@ codes, vector assembly and reproducible train/test splits."""
 
 from __future__ import annotations
 
+import json
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import md5_split_key
 from tablelens.operators.ranking import ranked
+from tablelens.session import materialize
 
 # 70% of the 32-bit hash range: keys whose hash prefix sorts below this train.
 TRAIN_HASH_BOUND = "b3333333"
@@ -125,33 +128,62 @@ def random_split_counts(df: DataFrame, weights=(0.7, 0.3), seed: int = 42) -> Da
     return t.groupBy("split").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
 
 
-def feature_pipeline(
-    df: DataFrame, categorical: list[str], features: list[str], handle_invalid: str = "error",
-    suffix: str = "_indexed", output: str = "features",
-) -> PipelineModel:
-    """Fit category indexers and the vector assembler as one pipeline (before
-    any split, so train and test share the codes)."""
-    stages = [
-        StringIndexer(inputCol=c, outputCol=c + suffix, handleInvalid=handle_invalid, stringOrderType="frequencyDesc")
-        for c in categorical
-    ]
-    stages.append(VectorAssembler(inputCols=features, outputCol=output, handleInvalid=handle_invalid))
-    return Pipeline(stages=stages).fit(df)
+@dataclass
+class FeaturePipeline:
+    """Everything that turns raw rows into feature vectors, fitted once on a training table:
+    medians for missing values, category codes and the order of the features. It can be
+    saved and loaded, and gives the same vector for equal values in any table.
+
+    The codes are a table, joined to the rows and broadcast only if they are few, so
+    a column may have any number of categories.
+    """
+
+    codes: DataFrame
+    #: Distinct values of each category column; a value not seen in training gets this as its code.
+    sizes: dict[str, int]
+    medians: dict[str, float | None]
+    features: list[str]
+
+    @classmethod
+    def fit(cls, df: DataFrame, categorical: list[str], features: list[str], medians: dict[str, float | None]) -> "FeaturePipeline":
+        """Category codes are counted on all rows of ``df``, whatever other columns hold there."""
+        codes = materialize(category_codes(df, categorical).select("column_name", "value", "code"))
+        sizes = {r["column_name"]: r["count"] for r in codes.groupBy("column_name").count().collect()}
+        return cls(codes, {c: sizes.get(c, 0) for c in categorical}, medians, features)
+
+    def transform(self, df: DataFrame, suffix: str = "_indexed", output: str = "features") -> DataFrame:
+        """Add the codes and the vector. Missing values without a median become NaN in it."""
+        out = df
+        for c, median in self.medians.items():
+            if median is not None:
+                out = out.withColumn(c, F.when(F.col(c).isNull() | (F.col(c) == 0), F.lit(median)).otherwise(F.col(c)).cast("double"))
+        for c, size in self.sizes.items():
+            own = self.codes.where(F.col("column_name") == c).select(F.col("value").alias("_value"), F.col("code").alias(c + suffix))
+            out = out.join(F.broadcast(own) if size <= MAX_DRIVER_LABELS else own, F.col(c) == F.col("_value"), "left").drop("_value")
+            out = out.withColumn(c + suffix, F.when(F.col(c).isNotNull(), F.coalesce(c + suffix, F.lit(float(size)))))
+        return assemble(out, self.features, handle_invalid="keep", output=output)
+
+    def save(self, path: str) -> None:
+        self.codes.write.parquet(f"{path}/codes")
+        settings = json.dumps({"sizes": self.sizes, "medians": self.medians, "features": self.features})
+        self.codes.sparkSession.createDataFrame([(settings,)], "settings string").coalesce(1).write.parquet(f"{path}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FeaturePipeline":
+        settings = json.loads(spark.read.parquet(f"{path}/settings").first()["settings"])
+        return cls(spark.read.parquet(f"{path}/codes"), **settings)
 
 
 def train_test_split(
     df: DataFrame, weights=(0.7, 0.3), seed: int = 42, key: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Disjoint (train, test) parts. With ``key`` the split is a hash of the key
-    (reproducible under any partitioning, all rows of a key together; only a
-    70/30 split); without it, ``randomSplit`` with ``seed``."""
+    (reproducible under any partitioning, all rows of a key together); without it, ``randomSplit`` with ``seed``."""
     if key is None:
         train, test = df.randomSplit(list(weights), seed=seed)
         return train, test
-    if abs(weights[0] - 0.7) > 1e-12:
-        bound = format(int(weights[0] / sum(weights) * 0xFFFFFFFF), "08x")
-    else:
-        bound = TRAIN_HASH_BOUND
+    share = weights[0] / sum(weights)
+    bound = TRAIN_HASH_BOUND if abs(share - 0.7) < 1e-12 else format(int(share * 0xFFFFFFFF), "08x")
     split = keyed_split(df, key, seed, bound, "_split")
     return (split.where(F.col("_split") == "train").drop("_split"),
             split.where(F.col("_split") == "test").drop("_split"))

@@ -12,6 +12,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
 )
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -100,3 +101,8 @@ def ridge_one_feature(train: DataFrame, x: str, y: str, reg: float = 0.3) -> tup
     if math.isnan(slope):
         return None, None
     return float(slope), float(intercept)
+
+
+def kmeans(rows: DataFrame, k: int, features: str = "features", seed: int = 42, max_iter: int = 50) -> KMeansModel:
+    """Fit k-means (squared distances, k-means|| start)."""
+    return KMeans(k=k, featuresCol=features, predictionCol="segment", seed=seed, maxIter=max_iter).fit(rows)
