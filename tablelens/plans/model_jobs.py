@@ -19,8 +19,9 @@ from tablelens.operators import evaluation as E
 from tablelens.operators import features as FT
 from tablelens.operators import models as M
 from tablelens.operators import quantiles as Q
-from tablelens.plans.common import clean_purchases, with_clean
+from tablelens.plans.common import clean_purchases, raw_purchases, with_clean
 from tablelens.plans.stats_jobs import spender_thresholds
+from tablelens.session import deliver
 
 TREE_EXCLUDE = ["CustomerID", S.OUTCOME, "SpendingScore"]
 LOGISTIC_EXCLUDE = ["CustomerID", S.HIGH_SPENDER]
@@ -78,7 +79,7 @@ def model_features(columns: list[str]) -> dict[str, list[str]]:
 
 def feature_column_order(spark: SparkSession, folder: str) -> DataFrame:
     """(model, position, feature) for each model's feature list."""
-    cols = clean_purchases(spark, folder).columns
+    cols = raw_purchases(spark, folder).columns  # cleaning keeps the columns
     rows = [(m, i + 1, f) for m, fs in model_features(cols).items() for i, f in enumerate(fs)]
     return spark.createDataFrame(rows, "model string, position int, feature string")
 
@@ -122,14 +123,14 @@ def random_split_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- tree
-def tree_run(spark: SparkSession, folder: str, max_depth: int = 5, max_bins: int = 32) -> dict:
+def tree_run(spark: SparkSession, folder: str, max_depth: int = 5, max_bins: int = 32, clean: DataFrame | None = None) -> dict:
     """Fit the spending tree and score its test rows. Returns the model, the
     feature names, the scored test rows (persisted) and the row counts."""
     # The clean table feeds the label median, the category fit and the
     # assembly; it is kept once instead of being rebuilt for each pass.
-    clean = clean_purchases(spark, folder).persist()
+    clean = clean_purchases(spark, folder).persist() if clean is None else clean
     rows, feats = assembled_tree_rows(clean)
-    rows = FT.keyed_split(rows, "CustomerID", S.SPLIT_SEED).persist()
+    rows = FT.keyed_split(rows, "CustomerID", S.SPLIT_SEED).select("CustomerID", S.OUTCOME, "features", "split").persist()
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     model = M.decision_tree(train, S.OUTCOME, max_depth=max_depth, max_bins=max_bins, seed=S.SPLIT_SEED)
@@ -158,27 +159,38 @@ def _tree_aucs(scored: DataFrame) -> DataFrame:
     return E.roc_auc(both, S.OUTCOME, "score", group="ranking")
 
 
-def spender_tree_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Tree metrics: train_rows, test_rows, depth, accuracy, auc_raw, auc_probability."""
-    run = tree_run(spark, folder)
-    scored = run["scored"]
-    acc = E.accuracy(scored, S.OUTCOME).first()["accuracy"]
-    aucs = {r["ranking"]: r["auc"] for r in _tree_aucs(scored).collect()}
-    release(run)
-    return _metrics(spark, [
+def tree_metrics(run: dict) -> list[tuple[str, float | None]]:
+    acc = E.accuracy(run["scored"], S.OUTCOME).first()["accuracy"]
+    aucs = {r["ranking"]: r["auc"] for r in _tree_aucs(run["scored"]).collect()}
+    return [
         ("train_rows", run["train_rows"]), ("test_rows", run["test_rows"]), ("depth", run["model"].depth),
         ("accuracy", acc), ("auc_raw", aucs.get("raw")), ("auc_probability", aucs.get("probability")),
-    ])
+    ]
+
+
+def ranked_importances(spark: SparkSession, run: dict) -> DataFrame:
+    """Importance of each tree feature, ranked (ties by feature position)."""
+    imp = M.feature_importances(run["model"], run["features"])
+    order = sorted(range(len(imp)), key=lambda i: (-imp[i][1], i))
+    return spark.createDataFrame([(imp[i][0], imp[i][1], r + 1) for r, i in enumerate(order)], "feature string, importance double, rank int")
+
+
+def spender_tree_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Tree metrics: train_rows, test_rows, depth, accuracy, auc_raw, auc_probability. The
+    same tree's ``importances`` and ``confusion_counts`` are written to ``output`` (a new
+    folder by default)."""
+    run = tree_run(spark, folder)
+    metrics = tree_metrics(run)
+    deliver(spark, "spender-tree", {"importances": ranked_importances(spark, run), "confusion_counts": E.confusion_counts(run["scored"], S.OUTCOME)}, output)
+    release(run)
+    return _metrics(spark, metrics)
 
 
 def tree_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     """Importance of each tree feature, ranked (ties by feature position)."""
     run = tree_run(spark, folder)
     release(run)
-    imp = M.feature_importances(run["model"], run["features"])
-    order = sorted(range(len(imp)), key=lambda i: (-imp[i][1], i))
-    rows = [(imp[i][0], imp[i][1], r + 1) for r, i in enumerate(order)]
-    return spark.createDataFrame(rows, "feature string, importance double, rank int")
+    return ranked_importances(spark, run)
 
 
 def tree_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,10 +221,13 @@ def logistic_rows(clean: DataFrame, handle_invalid: str = "skip") -> tuple[DataF
     return FT.keyed_split(rows, "CustomerID", S.SPLIT_SEED), feats
 
 
-def logistic_run(spark: SparkSession, folder: str, reg: float = 0.3, elastic_net: float = 0.8, max_iter: int = 10) -> dict:
-    clean = clean_purchases(spark, folder).persist()
+def logistic_run(
+    spark: SparkSession, folder: str, reg: float = 0.3, elastic_net: float = 0.8, max_iter: int = 10, clean: DataFrame | None = None
+) -> dict:
+    """Fit the high-spender model and score its test rows; see ``tree_run``."""
+    clean = clean_purchases(spark, folder).persist() if clean is None else clean
     rows, feats = logistic_rows(clean)
-    rows = rows.persist()
+    rows = rows.select("CustomerID", S.HIGH_SPENDER, "features", "split").persist()
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     model = M.logistic_regression(train, S.HIGH_SPENDER, max_iter=max_iter, reg=reg, elastic_net=elastic_net)
@@ -232,15 +247,23 @@ def _logistic_summary(run: dict) -> dict:
             "nonzero": sum(1 for _, c in coefs if c != 0.0)}
 
 
-def high_spender_logistic_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Logistic metrics: train_rows, test_rows, nonzero_coefficients, accuracy, auc."""
+def logistic_metrics(run: dict, summary: dict) -> list[tuple[str, float | None]]:
+    return [
+        ("train_rows", run["train_rows"]), ("test_rows", run["test_rows"]),
+        ("nonzero_coefficients", summary["nonzero"]), ("accuracy", summary["accuracy"]), ("auc", summary["auc"]),
+    ]
+
+
+def high_spender_logistic_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Logistic metrics: train_rows, test_rows, nonzero_coefficients, accuracy, auc. The same
+    model's ``odds_ratios`` and ``confusion_grid`` are written to ``output`` (a new folder by
+    default)."""
     run = logistic_run(spark, folder)
-    s = _logistic_summary(run)
+    metrics = logistic_metrics(run, _logistic_summary(run))
+    grid = E.confusion_matrix(run["scored"], S.HIGH_SPENDER, "prediction", cast="int")
+    deliver(spark, "high-spender-model", {"odds_ratios": M.odds_ratios(run["model"], run["features"]), "confusion_grid": grid}, output)
     release(run)
-    return _metrics(spark, [
-        ("train_rows", run["train_rows"]), ("test_rows", run["test_rows"]),
-        ("nonzero_coefficients", s["nonzero"]), ("accuracy", s["accuracy"]), ("auc", s["auc"]),
-    ])
+    return _metrics(spark, metrics)
 
 
 def logistic_odds_ratios(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,8 +330,10 @@ def ridge_rows(clean: DataFrame) -> DataFrame:
     return FT.keyed_split(clean.where(ok), "CustomerID", S.SPLIT_SEED)
 
 
-def ridge_run(spark: SparkSession, folder: str, reg: float = 0.3) -> dict:
-    rows = ridge_rows(clean_purchases(spark, folder)).persist()
+def ridge_run(spark: SparkSession, folder: str, reg: float = 0.3, clean: DataFrame | None = None) -> dict:
+    """Fit the ridge model and score its test rows."""
+    rows = ridge_rows(clean_purchases(spark, folder) if clean is None else clean)
+    rows = rows.select("CustomerID", "AnnualIncome", "PurchaseAmount", "split").persist()
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     slope, intercept = M.ridge_one_feature(train, "AnnualIncome", "PurchaseAmount", reg)
@@ -317,15 +342,28 @@ def ridge_run(spark: SparkSession, folder: str, reg: float = 0.3) -> dict:
     return {"slope": slope, "intercept": intercept, "scored": scored, "train": train, "rows": rows}
 
 
-def amount_ridge_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Ridge metrics: train_rows, test_rows, slope, intercept, rmse, r2."""
-    run = ridge_run(spark, folder)
+def ridge_metrics(run: dict) -> list[tuple[str, float | None]]:
     counts = {r["split"]: r["n"] for r in run["rows"].groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     m = E.regression_metrics(run["scored"], "PurchaseAmount").first()
-    return _metrics(spark, [
+    return [
         ("train_rows", counts.get("train", 0)), ("test_rows", counts.get("test", 0)),
         ("slope", run["slope"]), ("intercept", run["intercept"]), ("rmse", m["rmse"]), ("r2", m["r2"]),
-    ])
+    ]
+
+
+def residual_rows(run: dict) -> DataFrame:
+    """Prediction and residual of each ridge test row."""
+    return E.residuals(run["scored"], "PurchaseAmount").select("CustomerID", "AnnualIncome", "PurchaseAmount", "prediction", "residual")
+
+
+def amount_ridge_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Ridge metrics: train_rows, test_rows, slope, intercept, rmse, r2. The same model's
+    ``residuals`` are written to ``output`` (a new folder by default)."""
+    run = ridge_run(spark, folder)
+    metrics = ridge_metrics(run)
+    deliver(spark, "amount-ridge", {"residuals": residual_rows(run)}, output)
+    release(run)
+    return _metrics(spark, metrics)
 
 
 def ridge_coefficients(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,8 +379,7 @@ def ridge_regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def ridge_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Prediction and residual of each ridge test row."""
-    scored = E.residuals(ridge_run(spark, folder)["scored"], "PurchaseAmount")
-    return scored.select("CustomerID", "AnnualIncome", "PurchaseAmount", "prediction", "residual")
+    return residual_rows(ridge_run(spark, folder))
 
 
 # ---------------------------------------------------------------- fixed income rule

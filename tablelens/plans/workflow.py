@@ -4,24 +4,19 @@ clean, statistics, segment, the three models and their evaluations.
 The clean table is computed once and its lineage cut with a reliable
 checkpoint, so every later step (and every label) sees the same rows and the
 sketch medians are evaluated only once. The report is a long-form table of
-(step, item, value) rows; model outputs beyond the metrics are available from
-the individual jobs.
+(step, item, value) rows; scored test rows and residuals are written beside it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablelens import schema as S
 from tablelens.operators import cleaning, profiling, query, stats
-from tablelens.operators import evaluation as E
 from tablelens.operators import quantiles as Q
-from tablelens.operators import features as FT
-from tablelens.operators import models as M
-from tablelens.plans import model_jobs
 from tablelens.plans.cleaning_jobs import top_score_order
 from tablelens.plans.common import imputed_table, raw_purchases
+from tablelens.plans.evaluation_jobs import evaluation_rows
 from tablelens.session import materialize
 
 
@@ -44,6 +39,11 @@ def purchase_analysis(spark: SparkSession, folder: str, *, exact: bool = False)
         if r.zero_count is not None:
             add("profile", f"{r.column_name}.zero_count", r.zero_count)
 
+    for r in profiling.describe(raw).collect():
+        for k, v in r.asDict().items():
+            if k != "column_name":
+                add("describe", f"{r.column_name}.{k}", v)
+
     imputed, medians = imputed_table(raw, exact=exact)
     for c, m in medians.items():
         add("impute", f"{c}.median", m)
@@ -69,38 +69,8 @@ def purchase_analysis(spark: SparkSession, folder: str, *, exact: bool = False)
     add("segment", "branch", first[0]["branch"] if first else "segment")
     add("segment", "rows", seg.count())
 
-    # Decision tree on the median label.
-    rows, feats = model_jobs.assembled_tree_rows(clean)
-    rows = FT.keyed_split(rows, "CustomerID", S.SPLIT_SEED).persist()
-    tree = M.decision_tree(rows.where("split = 'train'"), S.OUTCOME)
-    scored = M.score_tree(tree, rows.where("split = 'test'"))
-    add("tree", "depth", tree.depth)
-    add("tree", "accuracy", E.accuracy(scored, S.OUTCOME).first()["accuracy"])
-    add("tree", "auc_raw", E.roc_auc(scored, S.OUTCOME, "raw_score").first()["auc"])
-    for f, imp in M.feature_importances(tree, feats):
-        add("tree", f"importance.{f}", imp)
-    rows.unpersist()
-
-    # Logistic regression on the joint 70th-percentile label.
-    lrows, lfeats = model_jobs.logistic_rows(clean)
-    lrows = lrows.persist()
-    logit = M.logistic_regression(lrows.where("split = 'train'"), S.HIGH_SPENDER)
-    lscored = M.score_logistic(logit, lrows.where("split = 'test'"))
-    add("logistic", "accuracy", E.accuracy(lscored, S.HIGH_SPENDER).first()["accuracy"])
-    add("logistic", "auc", E.roc_auc(lscored, S.HIGH_SPENDER, "margin").first()["auc"])
-    for f, c in M.logistic_coefficients(logit, lfeats):
-        add("logistic", f"coefficient.{f}", c)
-    lrows.unpersist()
-
-    # Ridge regression of the amount on income.
-    rr = model_jobs.ridge_rows(clean)
-    slope, intercept = M.ridge_one_feature(rr.where("split = 'train'"), "AnnualIncome", "PurchaseAmount")
-    add("ridge", "slope", slope)
-    add("ridge", "intercept", intercept)
-    if slope is not None:
-        test = rr.where("split = 'test'").withColumn("prediction", F.lit(intercept) + F.lit(slope) * F.col("AnnualIncome"))
-        m = E.regression_metrics(test, "PurchaseAmount").first()
-        add("ridge", "rmse", m["rmse"])
-        add("ridge", "r2", m["r2"])
+    # The three models, each fitted once, with all their evaluations.
+    for model, measure, item, value in evaluation_rows(spark, clean):
+        add(model, item if measure == "metric" else f"{measure}.{item}", value)
 
     return spark.createDataFrame(report, "step string, item string, value string")
