@@ -22,8 +22,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tablelens.llm.hash_arrays import BUFFER_KEYS, group_starts
+from tablelens.llm.hash_arrays import group_starts
 
+#: Numbers that a task gathers before it packs them.
+BUFFER_NUMBERS = 1 << 20
 _FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
@@ -108,7 +110,7 @@ def count_numbers(
         for batch in batches:
             for found in numbers_of(batch):
                 held.append(found)
-                if sum(map(len, held)) >= BUFFER_KEYS:
+                if sum(map(len, held)) >= BUFFER_NUMBERS:
                     yield from flush()
         if held:
             yield from flush()
@@ -132,7 +134,7 @@ def count_numbers(
                 keys.append(key)
                 counts.append(count)
                 waiting += len(key)
-                if waiting > max(BUFFER_KEYS, len(keys[0])):
+                if waiting > max(BUFFER_NUMBERS, len(keys[0])):
                     merged = merge(keys, counts)
                     keys, counts, waiting = [merged[0]], [merged[1]], 0
         if keys:

@@ -34,7 +34,7 @@ MIN_COUNT, PHRASES = 10, 2000
 #: Share of a pair's count, in percent, at which a triple around it takes its place.
 COVERED_PERCENT = 50
 #: Bytes of text whose words are looked up together.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _BREAK = byte_class((10, 13), (33, 33), (44, 44), (46, 46), (58, 59), (63, 63))
 _WORD = ~(_BREAK | byte_class((9, 9), (32, 32)))
@@ -57,9 +57,6 @@ def _languages(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column(0).to_numpy().view(np.uint64)
 
 
-_SPELLED = ["id", "lang", "word", "n"]
-
-
 def _numbered(rows: DataFrame) -> tuple[DataFrame, int]:
     """The rows, written once, with consecutive numbers from 0 in ``id``; and how many they are."""
     rows = materialize(rows)
@@ -101,34 +98,28 @@ def collocations(
     word_folder, pair_folder = scratch_path(spark, "word-numbers"), scratch_path(spark, "pair-numbers")
     write_table(words.select("number", "id"), word_folder, shards)
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The frequent words by number, each once in a task; and how many words each language has."""
+    def tell_languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The language of each frequent word, once in a task; and how many words each language has."""
         table, told = HashArrays(word_folder, shards, {"id": np.int64}), np.zeros(n_words, bool)
         for batch in batches:
-            names = batch.column(2)
+            language = _languages(batch)
             for texts in slices(batch.column(1), SLICE_BYTES):
-                low, starts, ends, key, _ = _words(texts, _languages(batch))
+                _, starts, _, key, _ = _words(texts, language)
                 key, first = np.unique(key, return_index=True)
                 known, found = table.find(key)
                 new = np.flatnonzero(known)
                 new = new[~told[found["id"][new]]]
                 told[found["id"][new]] = True
-                first = first[new]
-                spelled = [low.data[a:b].tobytes().decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-                owner = np.searchsorted(texts.offsets, starts[first], "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found["id"][new]), names.take(pa.array(texts.first + owner)), pa.array(spelled, pa.string()), pa.nulls(len(new), pa.int64())], names=_SPELLED
-                )
-                own = np.diff(np.searchsorted(starts, texts.offsets))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(len(own), pa.int64()), names.slice(texts.first, len(own)), pa.nulls(len(own), pa.string()), pa.array(own)], names=_SPELLED
-                )
-
-    spelled = docs.select("key", "text", "lang").mapInArrow(spell, "id bigint, lang string, word string, n bigint")
-    # words have their number, totals none
-    spelled = materialize(spelled.groupBy("id", F.when(F.col("id").isNull(), F.col("lang")).alias("_lang")).agg(F.min("lang").alias("lang"), F.min("word").alias("word"), F.sum("n").alias("n")))
-    totals = spelled.where("id is null").select("lang", "n")
-    words = materialize(words.select("id", "n").join(spelled.where("id is not null").select("id", "lang", "word"), "id"))
+                own = language[texts.first + np.searchsorted(texts.offsets, starts[first[new]], "right") - 1]
+                n = np.diff(np.searchsorted(starts, texts.offsets))
+                of_texts = language[texts.first : texts.first + len(n)]
+                yield pa.RecordBatch.from_arrays([pa.array(found["id"][new]), pa.array(own.view(np.int64)), pa.nulls(len(new), pa.int64())], names=["id", "key", "n"])
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(n), pa.int64()), pa.array(of_texts.view(np.int64)), pa.array(n)], names=["id", "key", "n"])
+
+    told = texts.mapInArrow(tell_languages, "id bigint, key bigint, n bigint")
+    told = materialize(told.groupBy("id", F.when(F.col("id").isNull(), F.col("key")).alias("_key")).agg(F.min("key").alias("key"), F.sum("n").alias("n")))
+    totals = told.where("id is null").select("key", "n").join(docs.select("key", "lang").distinct(), "key")
+    words = materialize(words.join(told.where("id is not null").select("id", "key"), "id"))
 
     def numbered_words():
         """For a batch: each word's number, whether it has one, and whether it follows the one before."""
@@ -178,25 +169,56 @@ def collocations(
     triples = count_numbers(texts, find_triples, pair_bits + word_bits, shard_bits, min_count)
 
     mask = F.lit((1 << word_bits) - 1)
-    first, second = [words.select(F.col("id").alias(f"w{i}"), F.col("word").alias(f"word{i}"), F.col("n").alias(f"n{i}"), *lang_) for i, lang_ in ((1, ["lang"]), (2, []))]
+    first = words.select(F.col("id").alias("w1"), F.col("n").alias("n1"), "key")
+    second = words.select(F.col("id").alias("w2"), F.col("n").alias("n2"))
     pairs = pairs.select("id", F.col("n").alias("a"), F.shiftrightunsigned("number", word_bits).alias("w1"), F.col("number").bitwiseAND(mask).alias("w2"))
     pairs = materialize(pairs.join(first, "w1").join(second, "w2"))
-    last = pairs.select(F.col("id").alias("last"), F.col("w1").alias("w2"), F.col("w2").alias("w3"), F.col("a").alias("a_last"), F.col("word2").alias("word3"), F.col("n2").alias("n3"))
+    last = pairs.select(F.col("id").alias("last"), F.col("w1").alias("w2"), F.col("w2").alias("w3"), F.col("a").alias("a_last"), F.col("n2").alias("n3"))
     triples = triples.select(F.shiftrightunsigned("number", word_bits).alias("id"), F.col("number").bitwiseAND(mask).alias("w3"), F.col("n").alias("a3"))
     triples = materialize(triples.join(pairs, "id").join(last, ["w2", "w3"]))
 
     around = triples.select("id", "a3").union(triples.select("last", "a3")).groupBy("id").agg(F.max("a3").alias("longer"))
     kept = pairs.join(around, "id", "left").where(f"longer is null or 100 * longer < {covered_percent} * a")
-    of_two = kept.select("lang", F.concat_ws(" ", "word1", "word2").alias("phrase"), "a", F.col("n1").alias("l"), F.col("n2").alias("r"), _score("a", "n1", "n2").alias("score"))
+    of_two = kept.select("key", "w1", "w2", F.lit(None).cast("bigint").alias("w3"), "a", F.col("n1").alias("l"), F.col("n2").alias("r"), _score("a", "n1", "n2").alias("score"))
     cuts = triples.withColumns({"s1": _score("a3", "n1", "a_last"), "s2": _score("a3", "a", "n3")})
     early = F.col("s1") <= F.col("s2")
     of_three = cuts.select(
-        "lang", F.concat_ws(" ", "word1", "word2", "word3").alias("phrase"), F.col("a3").alias("a"),
+        "key", "w1", "w2", "w3", F.col("a3").alias("a"),
         F.when(early, F.col("n1")).otherwise(F.col("a")).alias("l"), F.when(early, F.col("a_last")).otherwise(F.col("n3")).alias("r"), F.least("s1", "s2").alias("score"),
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = of_two.union(of_three).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= phrases)
-    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    # all phrases that may be among the first, ties included; only their words are spelled
+    order = Window.partitionBy("key").orderBy(F.desc("score"), F.desc("a"))
+    best = materialize(of_two.union(of_three).withColumn("rank", F.rank().over(order)).where(F.col("rank") <= phrases).drop("rank"))
+    needed = best.select(F.explode(F.array("w1", "w2", "w3")).alias("id")).distinct()
+    spelled = materialize(_spell(texts, words.join(needed, "id", "left_semi"), shards))
+    for w in ("w1", "w2", "w3"):
+        best = best.join(spelled.select(F.col("id").alias(w), F.col("word").alias(f"{w}_word")), w, "left")
+    named = best.withColumn("phrase", F.concat_ws(" ", "w1_word", "w2_word", "w3_word"))
+    order = Window.partitionBy("key").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= phrases)
+    return ranked.join(totals, "key").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def _spell(texts: DataFrame, words: DataFrame, shards: int) -> DataFrame:
+    """The given words (``number`` and ``id``) as text."""
+    folder = scratch_path(texts.sparkSession, "words-to-spell")
+    write_table(words.select("number", "id"), folder, shards)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, told = HashArrays(folder, shards, {"id": np.int64}), np.zeros(0, np.int64)
+        for batch in batches:
+            for part in slices(batch.column(1), SLICE_BYTES):
+                low, starts, ends, key, _ = _words(part, _languages(batch))
+                key, first = np.unique(key, return_index=True)
+                known, found = table.find(key)
+                new = np.flatnonzero(known)
+                new = new[~np.isin(found["id"][new], told)]
+                told = np.concatenate([told, found["id"][new]])
+                first = first[new]
+                spelled = [low.data[a:b].tobytes().decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(found["id"][new]), pa.array(spelled, pa.string())], names=["id", "word"])
+
+    return texts.mapInArrow(find, "id bigint, word string").dropDuplicates(["id"])
 
 
 def _mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
