@@ -90,6 +90,13 @@ def _pieces(texts: list[str], labels: np.ndarray, rng: np.random.Generator) -> t
     return texts + short, np.concatenate([labels, labels])
 
 
+def _unseen(texts: list[str], rng: np.random.Generator) -> np.ndarray:
+    """An eighth of the distinct texts, to calibrate on: all rows with one of them."""
+    numbers: dict[str, int] = {}
+    number = np.array([numbers.setdefault(t, len(numbers)) for t in texts])
+    return (rng.permutation(len(numbers)) < len(numbers) // 8)[number]
+
+
 def train(texts: list[str], labels: list[str], epochs: int = 6, precision: float = 0.99, seed: int = 7) -> LanguageModel:
     """Fit embeddings and softmax, then the temperature and the rejection bound."""
     languages = sorted(set(labels))
@@ -97,11 +104,11 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, precision: float
         return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros(0), 1.0)
     rng = np.random.default_rng(seed)
     y = np.searchsorted(languages, labels)
+    unseen = np.tile(_unseen(texts, rng), 2)  # a text and the stretch of it stay together
     texts, y = _pieces(texts, y, rng)
     found = [subwords(t) for t in slices(pa.array(texts, pa.string()))]
     features = [b[p[i] : p[i + 1]] for b, p in found for i in range(len(p) - 1)]
-    order = rng.permutation(len(features))
-    held, used = order[: len(order) // 8], order[len(order) // 8 :]
+    held, used = np.flatnonzero(unseen), np.flatnonzero(~unseen)
     embed = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     out = np.zeros((DIMENSIONS, len(languages)), np.float32)
     bias = np.zeros(len(languages), np.float32)
