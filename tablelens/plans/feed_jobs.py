@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tablelens import schema as S
 from tablelens.operators import cleaning
-from tablelens.session import materialize, scratch_path
+from tablelens.operators.as_of import state_as_of
+from tablelens.operators.changes import DELETE
+from tablelens.session import deliver, materialize, scratch_path
 from tablelens.sources import feed
 from tablelens.sources.incremental import load_new_files, read_ledger, read_loaded_rows
 from tablelens.sources.tables import read_table
@@ -89,6 +91,51 @@ def refreshed_clean_table(spark: SparkSession, folder: str, output_path: str | N
     return spark.read.parquet(output_path)
 
 
+def _loaded_files(spark: SparkSession, target: str) -> DataFrame:
+    return read_ledger(spark, target).where("status = 'loaded'").select("file_id", "file_name")
+
+
+def cleaning_audit_after_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rows before, removed and kept by cleaning, for each loaded export file. Cleaning drops rows
+    by columns that imputation leaves alone, so no medians are needed."""
+    target = load_feed(spark, folder, target)
+    kept = F.count_if(cleaning.valid_row(S.CRITICAL_COLUMNS)).alias("kept")
+    counts = read_loaded_rows(spark, target).groupBy("file_id").agg(F.count("*").alias("before"), kept)
+    before, kept = F.coalesce("before", F.lit(0)), F.coalesce("kept", F.lit(0))
+    return _loaded_files(spark, target).join(counts, "file_id", "left").select(
+        "file_id", "file_name", before.alias("rows_before"), (before - kept).alias("rows_removed"), kept.alias("rows_kept")
+    )
+
+
+def export_feed_agreement(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """For each loaded export file and profile column: exported rows whose customer had a profile in the
+    change feed when the file was written, and those of them whose value differs from it.
+
+    Rows without a customer and those of the guest account aren't compared. Exported rows of
+    customers that the feed had deleted by then are written to ``deleted_customers`` in
+    ``output`` (a new folder by default)."""
+    files, lines = _inputs(spark, folder)
+    target = load_feed(spark, folder)
+    exported = read_loaded_rows(spark, target).where(F.col(S.KEY) != S.GUEST).join(files.select("file_id", "exported_at"), "file_id")
+    change = F.struct("update_id", "op", *S.PROFILE_COLUMNS)
+    states = read_table(spark, folder, "purchase_updates").groupBy(S.KEY, "changed_at").agg(F.max(change).alias("state"))
+    judged = materialize(state_as_of(exported, states, S.KEY, "exported_at", "changed_at"))
+    deleted = judged.where(F.col("state.op") == DELETE).withColumn("update_id", F.col("state.update_id")).drop("state")
+    deliver(spark, "export-agreement", {"deleted_customers": deleted}, output)
+
+    differing = [F.count_if(~F.col(c).eqNullSafe(F.col(f"state.{c}"))).alias(c) for c in S.PROFILE_COLUMNS]
+    counts = judged.where(F.col("state.op") != DELETE).groupBy("file_id").agg(F.count("*").alias("_rows"), *differing)
+    headers = feed.header_check(lines, files).select("file_id", "missing_columns")
+
+    def cell(c: str):
+        given = ~F.coalesce(F.array_contains("missing_columns", c), F.lit(False))
+        compared, differs = [F.when(given, F.coalesce(n, F.lit(0))).otherwise(0).cast("bigint") for n in ("_rows", c)]
+        return F.struct(F.lit(c).alias("column_name"), compared.alias("compared_rows"), differs.alias("differing_rows"))
+
+    of_files = _loaded_files(spark, target).join(counts, "file_id", "left").join(headers, "file_id", "left")
+    return of_files.select("file_id", F.inline(F.array(*[cell(c) for c in S.PROFILE_COLUMNS])))
+
+
 # Reference SQL (DuckDB dialect) of the header check, used to test it.
 def _header_check_sql() -> str:
     canon = "[" + ", ".join(f"'{c}'" for c in S.PURCHASE_COLUMNS) + "]"

@@ -28,8 +28,8 @@ from tablelens.session import scratch_path
 from tablelens.sources import incremental
 from tablelens.sources.tables import read_table
 
-#: The guest checkout account: many people, so each of its rows stays.
-GUEST = 99999999
+#: The guest account: each of its rows stays.
+GUEST = S.GUEST
 
 #: Time, then changes before export rows, then the change's id or the file and line.
 ORDER = "struct<at: timestamp, source: int, first: bigint, second: bigint>"

@@ -25,6 +25,8 @@ PROFILE_COLUMNS = PURCHASE_COLUMNS[1:]
 PURCHASE_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in PURCHASE_FIELDS])
 
 KEY = "CustomerID"
+# The guest checkout account: many people, so it has no profile of its own.
+GUEST = 99999999
 OPTIONAL_COLUMNS = ["BloodPressure"]
 
 # Columns where zero stands for "missing" in the zero census.

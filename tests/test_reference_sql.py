@@ -5,7 +5,7 @@ import importlib
 import pytest
 from conftest import assert_same_rows
 
-MODULES = ["cleaning_jobs", "profile_jobs", "stats_jobs", "model_jobs", "change_jobs", "distribution_jobs", "feed_jobs"]
+MODULES = ["cleaning_jobs", "profile_jobs", "stats_jobs", "model_jobs", "change_jobs", "distribution_jobs", "feed_jobs", "customer_jobs"]
 
 
 def _cases():
