@@ -21,7 +21,7 @@ from tablelens.operators import models as M
 from tablelens.operators import quantiles as Q
 from tablelens.plans.common import clean_purchases, raw_purchases, with_clean
 from tablelens.plans.stats_jobs import spender_thresholds
-from tablelens.session import deliver
+from tablelens.session import deliver, evenly_dealt
 
 TREE_EXCLUDE = ["CustomerID", S.OUTCOME, "SpendingScore"]
 LOGISTIC_EXCLUDE = ["CustomerID", S.HIGH_SPENDER]
@@ -225,7 +225,7 @@ def logistic_run(
     spark: SparkSession, folder: str, reg: float = 0.3, elastic_net: float = 0.8, max_iter: int = 10, clean: DataFrame | None = None
 ) -> dict:
     """Fit the high-spender model and score its test rows; see ``tree_run``."""
-    clean = clean_purchases(spark, folder).persist() if clean is None else clean
+    clean = evenly_dealt(clean_purchases(spark, folder)).persist() if clean is None else clean
     rows, feats = logistic_rows(clean)
     rows = rows.select("CustomerID", S.HIGH_SPENDER, "features", "split").persist()
     train = rows.where(F.col("split") == "train")

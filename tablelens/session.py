@@ -56,6 +56,17 @@ def materialize(df: DataFrame) -> DataFrame:
         return kept
 
 
+#: Rows of one partition of a table that is read many times (some 100 MB when cached).
+PARTITION_ROWS = 1_000_000
+
+
+def evenly_dealt(df: DataFrame) -> DataFrame:
+    """``df`` in partitions of at most about ``PARTITION_ROWS`` rows, for a table that is kept and read many
+    times: those of a scan grow with the table. One that has enough of them is returned as it is."""
+    parts = -(-df.count() // PARTITION_ROWS)
+    return df if parts <= df.rdd.getNumPartitions() else df.repartition(parts)
+
+
 def deliver(spark: SparkSession, name: str, outputs: dict[str, DataFrame], folder: str | None = None) -> str:
     """Write each output as a Parquet table ``<folder>/<output>`` and return the folder.
 

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelens import schema as S
+from tablelens import session
 from tablelens.operators import features as FT
 from tablelens.operators import models as M
 from tablelens.plans import model_jobs
+from tablelens.plans.common import clean_purchases
 
 
 def metrics(df):
@@ -90,3 +92,14 @@ def test_assembled_codes_are_the_category_codes(spark, sf0001):
     assert clean.where("Gender IS NULL AND PurchaseCategory IS NOT NULL").count() > 0
     for r in rows.select("Gender", "PurchaseCategory", "Gender_indexed", "PurchaseCategory_indexed").distinct().collect():
         assert (codes["Gender", r[0]], codes["PurchaseCategory", r[1]]) == (r[2], r[3])
+
+
+@pytest.mark.parametrize("fit", [model_jobs.logistic_run])
+def test_kept_tables_have_small_partitions(spark, sf0001, monkeypatch, fit):
+    whole = clean_purchases(spark, sf0001)
+    monkeypatch.setattr(session, "PARTITION_ROWS", 200)
+    run = fit(spark, sf0001)
+    for kept in (run["clean"], run["rows"]):
+        assert max(r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()) <= 220
+    assert run["clean"].exceptAll(whole).isEmpty() and run["clean"].count() == whole.count()
+    model_jobs.release(run)
