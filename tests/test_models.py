@@ -94,7 +94,7 @@ def test_assembled_codes_are_the_category_codes(spark, sf0001):
         assert (codes["Gender", r[0]], codes["PurchaseCategory", r[1]]) == (r[2], r[3])
 
 
-@pytest.mark.parametrize("fit", [model_jobs.logistic_run])
+@pytest.mark.parametrize("fit", [model_jobs.logistic_run, model_jobs.tree_run])
 def test_kept_tables_have_small_partitions(spark, sf0001, monkeypatch, fit):
     whole = clean_purchases(spark, sf0001)
     monkeypatch.setattr(session, "PARTITION_ROWS", 200)
