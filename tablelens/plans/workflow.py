@@ -17,7 +17,7 @@ from tablelens.operators import quantiles as Q
 from tablelens.plans.cleaning_jobs import top_score_order
 from tablelens.plans.common import imputed_table, raw_purchases
 from tablelens.plans.evaluation_jobs import evaluation_rows
-from tablelens.session import materialize
+from tablelens.session import evenly_dealt, materialize
 
 
 def purchase_analysis(spark: SparkSession, folder: str, *, exact: bool = False) -> DataFrame:
@@ -47,7 +47,7 @@ def purchase_analysis(spark: SparkSession, folder: str, *, exact: bool = False)
     imputed, medians = imputed_table(raw, exact=exact)
     for c, m in medians.items():
         add("impute", f"{c}.median", m)
-    clean = materialize(cleaning.drop_invalid(imputed, S.CRITICAL_COLUMNS))
+    clean = materialize(evenly_dealt(cleaning.drop_invalid(imputed, S.CRITICAL_COLUMNS)))
     audit = cleaning.cleaning_audit(raw, S.CRITICAL_COLUMNS).first()
     for k in ("rows_before", "rows_removed", "rows_kept"):
         add("clean", k, audit[k])
