@@ -16,7 +16,7 @@ from tablelens.operators.cleaning import drop_invalid
 from tablelens.plans.common import imputed_table, raw_purchases
 from tablelens.plans.feed_jobs import loaded_feed_rows
 from tablelens.plans.model_jobs import model_features, outcome_labelled
-from tablelens.session import materialize, scratch_path
+from tablelens.session import evenly_dealt, materialize, scratch_path
 
 
 def train_spender_model(spark: SparkSession, folder: str, path: str) -> None:
@@ -24,7 +24,7 @@ def train_spender_model(spark: SparkSession, folder: str, path: str) -> None:
     the medians and category codes of the training table. Blood pressure, which
     many export files lack, is no feature."""
     imputed, medians = imputed_table(raw_purchases(spark, folder))
-    labelled = materialize(outcome_labelled(drop_invalid(imputed, S.CRITICAL_COLUMNS)))
+    labelled = materialize(evenly_dealt(outcome_labelled(drop_invalid(imputed, S.CRITICAL_COLUMNS))))
     features = [f for f in model_features(labelled.columns)["tree"] if f not in S.OPTIONAL_COLUMNS]
     preparation = FeaturePipeline.fit(labelled, S.CATEGORICAL_COLUMNS, features, {c: m for c, m in medians.items() if c in features})
     rows = preparation.transform(labelled).where(_scorable())
