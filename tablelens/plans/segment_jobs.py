@@ -9,7 +9,7 @@ from tablelens.operators import models as M
 from tablelens.operators import quantiles as Q
 from tablelens.operators.features import assemble
 from tablelens.plans.common import clean_purchases
-from tablelens.session import deliver, materialize
+from tablelens.session import deliver, evenly_dealt, materialize
 
 SEGMENT_COLUMNS = ["Age", "AnnualIncome", "SpendingScore"]
 SEGMENTS = 5
@@ -34,7 +34,7 @@ def segment_summary(segmented: DataFrame) -> DataFrame:
 def customer_segments(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every clean row with its segment (0 to 4, by k-means). The segments' sizes and means are
     written to ``segment_summary`` in ``output`` (a new folder by default)."""
-    clean = materialize(clean_purchases(spark, folder).select("CustomerID", *SEGMENT_COLUMNS))
+    clean = materialize(evenly_dealt(clean_purchases(spark, folder).select("CustomerID", *SEGMENT_COLUMNS)))
     rows = scaled(clean, SEGMENT_COLUMNS)
     vectors = assemble(rows, [c + "_scaled" for c in SEGMENT_COLUMNS], handle_invalid="skip").persist()
     if vectors.isEmpty():
