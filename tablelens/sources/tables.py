@@ -44,6 +44,10 @@ def csv_scan(
     return reader.schema(schema).option("enforceSchema", False).csv(path)
 
 
+#: Rows of one CSV file (some 60 MB of purchases), as one task reads a whole file.
+CSV_FILE_ROWS = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Write a table as CSV with a header line, to a new folder, without losing a value. Returns the
     text that stands for NULL there: one that no text column holds, so that empty text
@@ -52,5 +56,5 @@ def write_csv(df: DataFrame, path: str) -> str:
     marker = r"\N"
     while texts and not df.where(F.lit(marker).isin(*[F.col(c) for c in texts])).isEmpty():
         marker += "N"
-    df.write.options(**CSV_FORMAT, quoteAll=True, nullValue=marker, emptyValue="").csv(path)
+    df.write.options(**CSV_FORMAT, quoteAll=True, nullValue=marker, emptyValue="", maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
     return marker

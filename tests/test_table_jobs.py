@@ -15,6 +15,7 @@ from tablelens.operators.spellings import replaced_spellings, unify_spellings
 from tablelens.plans import feed_jobs, table_jobs
 from tablelens.plans.common import clean_from_raw
 from tablelens.session import scratch_path
+from tablelens.sources import tables
 from tablelens.sources.tables import csv_scan, write_csv
 
 
@@ -98,3 +99,11 @@ def test_drift_equals_a_plain_sum(spark, sf0001):
         edges = column[[-(-i * len(column) // 10) - 1 for i in range(1, 10)]]
         p, s = [np.maximum(np.bincount(np.searchsorted(edges, v, "left"), minlength=10) / len(v), 0.0001) for v in (column, values)]
         assert r.drift == pytest.approx(((s - p) * np.log(s / p)).sum(), abs=1e-9) and r.drift >= 0
+
+
+def test_no_csv_file_grows_with_the_table(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(tables, "CSV_FILE_ROWS", 500)
+    raw, path = spark.read.parquet(f"{sf0001}/customer_purchases.parquet"), scratch_path(spark, "small-files")
+    loaded = csv_scan(spark, path, raw.schema, null_value=write_csv(raw, path))
+    assert max(r["count"] for r in loaded.groupBy(F.input_file_name()).count().collect()) == 500
+    assert counted(loaded) == counted(raw)
