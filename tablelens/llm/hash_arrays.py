@@ -46,10 +46,28 @@ def group_starts(sorted_keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1]]))
 
 
-def spread(parts: Iterator[dict[str, np.ndarray]], shards: int, merge: Callable[[dict[str, np.ndarray]], dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def to_planes(name: str, array: np.ndarray) -> bytes:
+    """An array with the first bytes of all its entries together, then the second ones, and so on, so that
+    the zeros of small numbers compress well on their way. Of a ``key``, differences are kept."""
+    if name == "key":
+        array = np.diff(array, prepend=array.dtype.type(0))
+    return np.ascontiguousarray(array).view(np.uint8).reshape(len(array), array.itemsize).T.tobytes()
+
+
+def from_planes(name: str, planes: pa.Buffer, kind: type) -> np.ndarray:
+    """The array that ``to_planes`` got."""
+    size = np.dtype(kind).itemsize
+    array = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
+    return np.cumsum(array, dtype=kind) if name == "key" else array
+
+
+def spread(
+    parts: Iterator[dict[str, np.ndarray]], shards: int, merge: Callable[[dict[str, np.ndarray]], dict[str, np.ndarray]], planes: bool = False
+) -> Iterator[pa.RecordBatch]:
     """Gather arrays (``key`` and others of its length), merge what has equal
     keys, and pass them on as one binary row for each shard. ``merge`` gets the
-    arrays unsorted and returns them sorted by key."""
+    arrays unsorted and returns them sorted by key. With ``planes`` they are sent as such."""
+    write = to_planes if planes else lambda _, array: array.tobytes()
     held: list[dict[str, np.ndarray]] = []
 
     def flush() -> Iterator[pa.RecordBatch]:
@@ -60,7 +78,7 @@ def spread(parts: Iterator[dict[str, np.ndarray]], shards: int, merge: Callable[
         bounds = np.searchsorted(shard_of(all_["key"], shards), np.arange(shards + 1))
         full = np.flatnonzero(np.diff(bounds))
         columns = [pa.array(full, pa.int32())]
-        columns += [pa.array([a[bounds[i] : bounds[i + 1]].tobytes() for i in full], pa.binary()) for a in all_.values()]
+        columns += [pa.array([write(c, a[bounds[i] : bounds[i + 1]]) for i in full], pa.binary()) for c, a in all_.items()]
         yield pa.RecordBatch.from_arrays(columns, names=["shard", *all_])
 
     for part in parts:
@@ -70,9 +88,12 @@ def spread(parts: Iterator[dict[str, np.ndarray]], shards: int, merge: Callable[
     yield from flush()
 
 
-def by_shard(rows: DataFrame, types: dict[str, type], shards: int, work: Callable[[int, dict[str, np.ndarray]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def by_shard(
+    rows: DataFrame, types: dict[str, type], shards: int, work: Callable[[int, dict[str, np.ndarray]], Iterator[pa.RecordBatch]], schema: str, planes: bool = False
+) -> DataFrame:
     """Bring each shard's arrays together and run ``work(shard, arrays)`` on
-    them; it yields the result's rows."""
+    them; it yields the result's rows. ``planes`` says that they were sent as such."""
+    read = from_planes if planes else lambda _, buffer, kind: np.frombuffer(buffer, kind).copy()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, {c: [] for c in types}
@@ -89,7 +110,7 @@ def by_shard(rows: DataFrame, types: dict[str, type], shards: int, work: Callabl
                     yield from finish()
                 current = shard
                 for k, (c, kind) in enumerate(types.items()):
-                    held[c].append(np.frombuffer(batch.column(k + 1)[i].as_buffer(), kind).copy())
+                    held[c].append(read(c, batch.column(k + 1)[i].as_buffer(), kind))
         if current is not None:
             yield from finish()
 
@@ -167,11 +188,11 @@ def write_table(rows: DataFrame, folder: str, shards: int) -> None:
         return {n: arrays[n][order] for n in names}
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from spread(({n: b.column(i).to_numpy().view(types[n]) for i, n in enumerate(names)} for b in batches), shards, ordered)
+        yield from spread(({n: b.column(i).to_numpy().view(types[n]) for i, n in enumerate(names)} for b in batches), shards, ordered, planes=True)
 
     def write(shard: int, arrays: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         write_shard(folder, shard, ordered(arrays))
         yield numbers(keys=len(arrays["key"]))
 
     packed = rows.toDF(*names).mapInArrow(gather, ", ".join(["shard int", *[f"{n} binary" for n in names]]))
-    by_shard(packed, types, shards, write, "keys bigint").agg({"keys": "sum"}).collect()
+    by_shard(packed, types, shards, write, "keys bigint", planes=True).agg({"keys": "sum"}).collect()

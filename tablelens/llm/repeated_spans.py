@@ -39,6 +39,9 @@ from tablelens.sources.tables import read_table
 SPAN_BYTES = 50
 _GRAM = 20
 _LAST = np.iinfo(np.int64).max
+#: The leading bits by which the first pass counts representatives. It only rules out those of
+#: one document, so a few that share these bits by chance cost some work and change nothing.
+_LEADING = np.uint64(2**64 - 2**24)
 
 
 def _positions(texts: Texts, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -123,7 +126,7 @@ def _write_repeated(docs: DataFrame, keys_of, columns: list[str], stored: list[s
                     merged = _merge(found | flags)
                     yield {c: merged[c] for c in columns}
 
-        yield from spread(parts(), shards, _merge)
+        yield from spread(parts(), shards, _merge, planes=True)
 
     def write(shard: int, arrays: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         merged = _merge(arrays)
@@ -131,7 +134,7 @@ def _write_repeated(docs: DataFrame, keys_of, columns: list[str], stored: list[s
         yield numbers(keys=merged["many"].sum())
 
     rows = docs.mapInArrow(gather, ", ".join(["shard int", *[f"{c} binary" for c in columns]]))
-    by_shard(rows, {c: _KINDS[c] for c in columns}, shards, write, "keys bigint").agg(F.sum("keys")).collect()
+    by_shard(rows, {c: _KINDS[c] for c in columns}, shards, write, "keys bigint", planes=True).agg(F.sum("keys")).collect()
 
 
 def mark_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", span: int = SPAN_BYTES, keep: list[str] | None = None) -> DataFrame:
@@ -146,7 +149,7 @@ def mark_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", span:
         def each(texts: Texts) -> dict[str, np.ndarray]:
             _, doc, least, _ = _positions(texts, span)
             first, _ = _runs(least, doc)
-            return {"key": least[first], "doc": doc[first]}
+            return {"key": least[first] & _LEADING, "doc": doc[first]}
 
         return each
 
@@ -156,7 +159,7 @@ def mark_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", span:
         def each(texts: Texts) -> dict[str, np.ndarray]:
             starts, doc, least, sums = _positions(texts, span)
             first, last = _runs(least, doc)
-            there, _ = _lookup(table, least[first])
+            there, _ = _lookup(table, least[first] & _LEADING)
             first, last = first[there], last[there]
             return {"key": least[first], "doc": doc[first], "text": span_hash(sums, starts[first], starts[last] + span)}
 

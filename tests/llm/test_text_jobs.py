@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablelens.llm import decontamination, language_id, line_dedup, ngram_join, ngram_model, piece_tokenizer
+from tablelens.llm import decontamination, hash_arrays, language_id, line_dedup, ngram_join, ngram_model, piece_tokenizer
 from tablelens.llm import quality_classifier, quality_rules, repeated_spans, sharding
 from tablelens.llm.textbytes import slices
 
@@ -299,3 +299,10 @@ def test_undetermined_language(spark):
     model = language_id.train(["der die das und ist"] * 30 + ["the of and is it was"] * 30, ["de"] * 30 + ["en"] * 30)
     rows = language_id.identify(spark.createDataFrame([(None,), ("",), ("12 ...",), ("日本",), ("the and of the",)], "text string"), model).collect()
     assert [r.lang_best == "und" for r in rows] == [True, True, True, False, False] and rows[4].lang_best == "en"
+
+def test_arrays_travel_small():
+    keys, docs = np.sort(np.random.default_rng(3).integers(0, 1 << 63, 60000).astype(np.uint64)), np.arange(60000)
+    for name, array in (("key", keys), ("doc", docs)):
+        planes = hash_arrays.to_planes(name, array)
+        assert (hash_arrays.from_planes(name, planes, array.dtype) == array).all()
+        assert len(pa.compress(planes, "lz4", asbytes=True)) < 0.8 * len(pa.compress(array.tobytes(), "lz4", asbytes=True))
