@@ -233,6 +233,16 @@ def test_edit_distances_of_pairs():
         assert (np.minimum(got, band + 1) == np.minimum(exact, band + 1)).all()
 
 
+def test_fewest_edits_are_never_below_the_distance():
+    rng = np.random.default_rng(4)
+    bounds = np.concatenate([[0], np.cumsum(rng.integers(1, 12, 300))])
+    words, one, other = rng.integers(0, 3, bounds[-1]).astype(np.uint64), rng.integers(0, 300, 5000), rng.integers(0, 300, 5000)
+    edits, exact = line_dedup.fewest_edits(words, bounds, one, other), line_dedup.pair_distances(words, bounds, one, other, 12)
+    assert (edits >= exact).all() and (edits == exact).mean() > 0.5
+    # a few pairs and many are compared in different ways
+    assert (np.concatenate([line_dedup.pair_distances(words, bounds, one[i : i + 500], other[i : i + 500], 12) for i in range(0, 5000, 500)]) == exact).all()
+
+
 def test_repeated_lines(spark):
     line = "the quick brown fox jumps over the lazy dog near the old river bank on page 12 of the long annual report"
     close = line.replace("lazy", "sleepy")
