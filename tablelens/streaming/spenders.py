@@ -1,29 +1,22 @@
 """Who becomes a high spender, or ceases to be one, as profile changes arrive.
 
-Each customer's changes are kept in the stream's state as three sorted arrays (17 bytes a
-change), because a change may arrive after later ones and alter what was already reported.
-A micro-batch reports only differences: events that are new, and events that a late change
-has undone, as the same ``update_id`` with no event. The state store and the batch sink
-make a restart resume exactly where the stream stopped.
+Each customer's changes are kept in the stream's state (some 40 bytes a change), because a
+change may arrive after later ones and alter what was already reported. A micro-batch reports
+the events of every customer it brings changes of, as they now stand; this replaces what
+earlier batches reported of that customer. The state store and the batch sink make a restart
+resume exactly where the stream stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tablelens.operators.changes import DELETE
 from tablelens.streaming import sinks
 
-REPORT = "update_id bigint, CustomerID bigint, at bigint, event string"
-STATE = "at binary, ids binary, high binary"
-KINDS = (np.int64, np.int64, np.bool_)
+REPORT = "CustomerID bigint, events array<struct<update_id: bigint, changed_at: timestamp, event: string>>"
 
 
 def is_high_spender(score_cut: float | None, amount_cut: float | None) -> Column:
@@ -33,48 +26,35 @@ def is_high_spender(score_cut: float | None, amount_cut: float | None) -> Column
     return F.coalesce((F.col("op") != DELETE) & reached, F.lit(False))
 
 
-def turning_points(high: np.ndarray) -> np.ndarray:
-    """Where a customer's standing, False at first, differs from that before."""
-    return high != np.concatenate(([False], high[:-1]))
-
+def last_of_each_moment(changes: str) -> Column:
+    """Of sorted changes at one moment only the last, which has the greatest id."""
+    return F.filter(changes, lambda x, i: ~F.get(changes, i + 1)["changed_at"].eqNullSafe(x["changed_at"]))
 
-def follow_customer(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new changes to a customer's history and report how its events differ from before."""
-    before = [np.frombuffer(b, kind) for b, kind in zip(state.get, KINDS)] if state.exists else [np.empty(0, k) for k in KINDS]
-    parts = [before] + [[f[c].to_numpy(kind) for c, kind in zip(("at", "update_id", "high"), KINDS)] for f in frames]
-    at, ids, high = (np.concatenate(column) for column in zip(*parts))
-    order = np.lexsort((ids, at))
-    at, ids, high = at[order], ids[order], high[order]
-    counts = np.append(at[1:] != at[:-1], True)  # of changes at one moment the greatest id counts
-    at, ids, high = at[counts], ids[counts], high[counts]
-    state.update(tuple(column.tobytes() for column in (at, ids, high)))
 
-    turns, earlier = turning_points(high), turning_points(before[2])
-    new = turns & ~np.isin(ids, before[1][earlier])
-    undone = earlier & ~np.isin(before[1], ids[turns])
-    events = np.where(high[new], "became", "ceased").tolist() + [None] * int(undone.sum())
-    yield pd.DataFrame({
-        "update_id": np.concatenate((ids[new], before[1][undone])), "CustomerID": np.int64(key[0]),
-        "at": np.concatenate((at[new], before[0][undone])), "event": pd.Series(events, dtype=object),
-    })
+def turning_points(changes: str) -> Column:
+    """The changes after which a customer's standing, False at first, differs from that before."""
+    return F.filter(changes, lambda x, i: x["high"] != F.coalesce(F.get(changes, i - 1)["high"], F.lit(False)))
 
 
 def spender_event_stream(updates: DataFrame, score_cut: float | None, amount_cut: float | None) -> DataFrame:
-    """Differences in the customers' events, micro-batch by micro-batch. Repeated deliveries change nothing."""
-    judged = updates.select("CustomerID", "update_id", F.unix_micros("changed_at").alias("at"), is_high_spender(score_cut, amount_cut).alias("high"))
-    changed = judged.groupBy("CustomerID").applyInPandasWithState(follow_customer, REPORT, STATE, "append", GroupStateTimeout.NoTimeout)
-    return changed.select("update_id", "CustomerID", F.timestamp_micros("at").alias("changed_at"), "event")
+    """The events of each customer with new changes, micro-batch by micro-batch. Repeated deliveries change nothing."""
+    change = F.struct("changed_at", "update_id", is_high_spender(score_cut, amount_cut).alias("high"))
+    histories = updates.groupBy("CustomerID").agg(F.sort_array(F.collect_set(change)).alias("changes"))
+    turns = histories.withColumn("changes", last_of_each_moment("changes")).withColumn("changes", turning_points("changes"))
+    event = lambda x: F.struct(x["update_id"].alias("update_id"), x["changed_at"].alias("changed_at"), F.when(x["high"], "became").otherwise("ceased").alias("event"))
+    return turns.select("CustomerID", F.transform("changes", event).alias("events"))
 
 
 def start_spender_events(
     updates: DataFrame, score_cut: float | None, amount_cut: float | None, sink_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    writer = spender_event_stream(updates, score_cut, amount_cut).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = spender_event_stream(updates, score_cut, amount_cut).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(lambda batch, batch_id: sinks.write_batch(batch, sink_path, batch_id))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_spender_events(spark: SparkSession, sink_path: str) -> DataFrame:
     """The events as they stand after the batches written so far."""
-    reports = sinks.read_batches(spark, sink_path, "update_id bigint, CustomerID bigint, changed_at timestamp, event string, batch int")
-    return sinks.latest_per_key(reports, ["update_id"]).where("event is not null")
+    reports = sinks.read_batches(spark, sink_path, f"{REPORT}, batch int")
+    events = sinks.latest_per_key(reports, ["CustomerID"]).select("CustomerID", F.inline("events"))
+    return events.select("update_id", "CustomerID", "changed_at", "event")

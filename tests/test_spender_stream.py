@@ -62,3 +62,11 @@ def test_late_change_corrects_reported_events(spark):
     kinds = lambda rows: sorted((r[0], r[3]) for r in rows)
     steps = drained(spark, [change(1, 1, "10"), change(2, 5, "NaN"), change(3, 3, "400"), change(3, 3, "400"), change(4, 3, "5")])
     assert [kinds(s) for s in steps] == [[], [(2, "became")], [(3, "became")], [(3, "became")], [(2, "became")]]
+
+
+def test_customers_are_followed_without_a_python_call_for_each(spark, sf0001):
+    """A call for each customer takes far longer than its few changes need."""
+    root = scratch_path(spark, "spenders")
+    spark.read.parquet(f"{sf0001}/purchase_updates.parquet").write.parquet(f"{root}/source")
+    stream = spenders.spender_event_stream(changes.read_update_stream(spark, f"{root}/source"), SCORE, AMOUNT)
+    assert "Pandas" not in stream._jdf.queryExecution().analyzed().toString()
