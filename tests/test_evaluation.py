@@ -56,3 +56,10 @@ def test_spread_over_random_splits(spark, sf0001):
 def test_whole_analysis_holds_every_evaluation(spark, sf0001):
     items = {(r.step, r.item) for r in workflow.purchase_analysis(spark, sf0001).collect()}
     assert {("describe", "Age.mean"), ("tree", "class_count.1"), ("tree", "confusion.0,1"), ("logistic", "confusion.1,1"), ("logistic", "odds_ratio.Age"), ("ridge", "rmse")} <= items
+
+
+def test_tuning_ranks_all_folds_of_a_penalty_at_once(spark, sf0001, monkeypatch):
+    calls, roc_auc = [], evaluation_jobs.E.roc_auc
+    monkeypatch.setattr(evaluation_jobs.E, "roc_auc", lambda *a, **k: calls.append(k) or roc_auc(*a, **k))
+    evaluation_jobs.high_spender_model_tuning(spark, sf0001)
+    assert len(calls) == len(evaluation_jobs.PENALTIES) + 1
