@@ -147,6 +147,11 @@ def release(run: dict) -> None:
             run[key].unpersist()
 
 
+def _computed(few: DataFrame) -> DataFrame:
+    """A result of a few rows, computed while its run's tables are kept; later it would build them again."""
+    return few.sparkSession.createDataFrame(few.collect(), few.schema)
+
+
 def _metrics(spark: SparkSession, values: list[tuple[str, float | None]]) -> DataFrame:
     return spark.createDataFrame([(k, None if v is None else float(v)) for k, v in values], "metric string, value double")
 
@@ -276,7 +281,7 @@ def logistic_odds_ratios(spark: SparkSession, folder: str) -> DataFrame:
 def logistic_confusion_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-filled confusion grid of the logistic model's test rows."""
     run = logistic_run(spark, folder)
-    grid = E.confusion_matrix(run["scored"], S.HIGH_SPENDER, "prediction", cast="int")
+    grid = _computed(E.confusion_matrix(run["scored"], S.HIGH_SPENDER, "prediction", cast="int"))
     release(run)
     return grid
 

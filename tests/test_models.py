@@ -103,3 +103,9 @@ def test_kept_tables_have_small_partitions(spark, sf0001, monkeypatch, fit):
         assert max(r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()) <= 220
     assert run["clean"].exceptAll(whole).isEmpty() and run["clean"].count() == whole.count()
     model_jobs.release(run)
+
+
+@pytest.mark.parametrize("job", [model_jobs.logistic_confusion_grid])
+def test_counts_do_not_read_the_table_again(spark, sf0001, job):
+    counts = job(spark, sf0001)
+    assert counts.inputFiles() == [] and counts.count() > 0
