@@ -200,7 +200,10 @@ def tree_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
 
 def tree_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     """(Outcome, prediction) pairs of the tree's test rows with counts."""
-    return E.confusion_counts(tree_run(spark, folder)["scored"], S.OUTCOME)
+    run = tree_run(spark, folder)
+    counts = _computed(E.confusion_counts(run["scored"], S.OUTCOME))
+    release(run)
+    return counts
 
 
 def tree_auc_two_rankings(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,7 +105,7 @@ def test_kept_tables_have_small_partitions(spark, sf0001, monkeypatch, fit):
     model_jobs.release(run)
 
 
-@pytest.mark.parametrize("job", [model_jobs.logistic_confusion_grid])
+@pytest.mark.parametrize("job", [model_jobs.logistic_confusion_grid, model_jobs.tree_confusion_counts])
 def test_counts_do_not_read_the_table_again(spark, sf0001, job):
     counts = job(spark, sf0001)
     assert counts.inputFiles() == [] and counts.count() > 0
