@@ -114,7 +114,7 @@ def by_shard(
         if current is not None:
             yield from finish()
 
-    return rows.select("shard", *types).repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(run, schema)
+    return rows.select("shard", *types).repartitionById(shards, "shard").sortWithinPartitions("shard").mapInArrow(run, schema)
 
 
 def numbers(**values: int) -> pa.RecordBatch:

@@ -5,7 +5,7 @@ with a smaller id is found, over the whole corpus, and can be cut out.
 
 Passes over the texts do this without sorting the corpus or sending all strings:
 
-1. Each 50-byte string is represented by the smallest hash of the 20-byte
+1. Each 50-byte string is represented by the smallest hash of the 32-byte
    strings inside it, so equal strings have equal representatives. Neighbouring
    strings mostly share theirs and form a run. Representatives found in two
    documents or more are written to sorted hash arrays.
@@ -31,13 +31,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm.hash_arrays import HashArrays, by_shard, group_starts, numbers, shard_count, spread, write_shard
-from tablelens.llm.textbytes import Texts, slices, span_hash, with_text_columns
+from tablelens.llm.textbytes import Texts, mix, slices, span_hash, with_text_columns
 from tablelens.session import scratch_path
 from tablelens.sources.tables import read_table
 
 #: Bytes of a repeat.
 SPAN_BYTES = 50
-_GRAM = 20
+#: Bytes of the strings that represent it. More of them make more runs, fewer let more texts share one by chance.
+_GRAM = 32
 _LAST = np.iinfo(np.int64).max
 #: The leading bits by which the first pass counts representatives. It only rules out those of
 #: one document, so a few that share these bits by chance cost some work and change nothing.
@@ -51,8 +52,9 @@ def _positions(texts: Texts, span: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     n = len(texts.data)
     if not count.any():
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), sums
-    least = span_hash(sums, np.arange(n - _GRAM + 1), np.arange(_GRAM, n + 1))
-    width, done = span - _GRAM + 1, 1
+    gram = min(_GRAM, span)
+    least = span_hash(sums, np.arange(n - gram + 1), np.arange(gram, n + 1))
+    width, done = span - gram + 1, 1
     while done < width:
         step = min(done, width - done)
         least = np.minimum(least[:-step], least[step:])
@@ -83,12 +85,13 @@ def _merge(arrays: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     return {c: out[c] for c in arrays}
 
 
-def _runs(representative: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last place of each run of spans with one representative."""
+def _runs(representative: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last place of each run of spans with one representative, and its key."""
     if not len(doc):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     first = np.flatnonzero(np.concatenate([[True], (representative[1:] != representative[:-1]) | (doc[1:] != doc[:-1])]))
-    return first, np.append(first[1:], len(doc)) - 1
+    # the smallest of many hashes is a small number; as they are, most would lie in the first shards
+    return first, np.append(first[1:], len(doc)) - 1, mix(representative[first])
 
 
 def _lookup(table: HashArrays, keys: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
@@ -148,8 +151,8 @@ def mark_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", span:
     def representatives():
         def each(texts: Texts) -> dict[str, np.ndarray]:
             _, doc, least, _ = _positions(texts, span)
-            first, _ = _runs(least, doc)
-            return {"key": least[first] & _LEADING, "doc": doc[first]}
+            first, _, key = _runs(least, doc)
+            return {"key": key & _LEADING, "doc": doc[first]}
 
         return each
 
@@ -158,10 +161,10 @@ def mark_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", span:
 
         def each(texts: Texts) -> dict[str, np.ndarray]:
             starts, doc, least, sums = _positions(texts, span)
-            first, last = _runs(least, doc)
-            there, _ = _lookup(table, least[first] & _LEADING)
+            first, last, key = _runs(least, doc)
+            there, _ = _lookup(table, key & _LEADING)
             first, last = first[there], last[there]
-            return {"key": least[first], "doc": doc[first], "text": span_hash(sums, starts[first], starts[last] + span)}
+            return {"key": key[there], "doc": doc[first], "text": span_hash(sums, starts[first], starts[last] + span)}
 
         return each
 
@@ -170,8 +173,8 @@ def mark_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", span:
 
         def each(texts: Texts) -> dict[str, np.ndarray]:
             starts, doc, least, sums = _positions(texts, span)
-            first, last = _runs(least, doc)
-            varied = _lookup(table, least[first])[1]["varied"]
+            first, last, key = _runs(least, doc)
+            varied = _lookup(table, key)[1]["varied"]
             at = _within(first[varied], last[varied])
             return {"key": span_hash(sums, starts[at], starts[at] + span), "doc": doc[at]}
 
@@ -187,8 +190,8 @@ def mark_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", span:
         def each(texts: Texts) -> list:
             own = texts.rows.column(texts.rows.num_columns - 1).fill_null(_LAST).to_numpy()
             starts, doc, least, sums = _positions(texts, span)
-            first, last = _runs(least, doc)
-            there, run = _lookup(run_table, least[first])
+            first, last, key = _runs(least, doc)
+            there, run = _lookup(run_table, key)
             whole = there & ~run["varied"] & (run["doc"] < own[doc[first]])
             at = _within(first[run["varied"]], last[run["varied"]])
             found, string = _lookup(string_table, span_hash(sums, starts[at], starts[at] + span))

@@ -120,6 +120,18 @@ def test_repeated_strings(spark):
         assert bytes(kept) == bytes(b for i, b in enumerate(own) if i not in gone)
 
 
+def test_repeated_strings_are_dealt_evenly(spark, tmp_path, monkeypatch):
+    """Made-up texts, each in two documents: no shard has many more of their keys than another."""
+    monkeypatch.setattr(repeated_spans, "scratch_path", lambda _, name: str(tmp_path / name))
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdefgh ", k=3000)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, texts[i % 40]) for i in range(80)], "doc_id long, text string")
+    assert repeated_spans.mark_repeats(docs).where("length(kept) = 0").count() == 40
+    for folder in ("repeated-grams", "repeated-runs"):
+        sizes = [f.stat().st_size for f in (tmp_path / folder).glob("*.key")]
+        assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
 def test_word_pair_model(spark, odd_docs):
     rows, df = odd_docs
     model = ngram_model.fit(df)
