@@ -245,6 +245,29 @@ def test_edit_distances_of_pairs():
         assert (np.minimum(got, band + 1) == np.minimum(exact, band + 1)).all()
 
 
+def test_distances_from_a_narrow_band():
+    """A band of half the edits is enough for lines of like length."""
+    rng = np.random.default_rng(6)
+    bounds = np.concatenate([[0], np.cumsum(rng.integers(1, 12, 200))])
+    words, one, other = rng.integers(0, 3, bounds[-1]).astype(np.uint64), rng.integers(0, 200, 4000), rng.integers(0, 200, 4000)
+    exact, apart = line_dedup.pair_distances(words, bounds, one, other, 12), np.abs(np.diff(bounds)[one] - np.diff(bounds)[other])
+    for band in (1, 2, 4):
+        sure = exact <= 2 * band + 1 - apart
+        assert sure.any() and (line_dedup.pair_distances(words, bounds, one, other, band)[sure] == exact[sure]).all()
+
+
+def test_lines_of_texts():
+    """Each line with a word has its number, and equal words give equal keys, whatever is between them."""
+    texts = ["One  two\n\n", "", "\n...\none, TWO", "x\ry", "one two", None, "z 12\nz 97\n"]
+    (part,) = slices(pa.array(texts))
+    lines = line_dedup._Lines(part)
+    assert list(zip(lines.doc.tolist(), lines.number.tolist())) == [(0, 0), (2, 2), (3, 0), (4, 0), (6, 0), (6, 1)]
+    a, b, c, d, e, f = lines.key
+    assert a == b == d and e == f and len({a, c, e}) == 3
+    words, sizes, bounds = lines.words(np.array([1, 4]))
+    assert sizes.tolist() == [3, 3, 1, 2] and bounds.tolist() == [0, 2, 4] and (words[:2] == lines.words()[0][:2]).all()
+
+
 def test_fewest_edits_are_never_below_the_distance():
     rng = np.random.default_rng(4)
     bounds = np.concatenate([[0], np.cumsum(rng.integers(1, 12, 300))])
