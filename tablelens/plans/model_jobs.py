@@ -209,7 +209,7 @@ def tree_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
 def tree_auc_two_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """Tree AUC ranked by leaf class-1 count ('raw') and by probability."""
     run = tree_run(spark, folder)
-    aucs = _tree_aucs(run["scored"])
+    aucs = _computed(_tree_aucs(run["scored"]))
     release(run)
     return aucs
 

@@ -109,3 +109,8 @@ def test_kept_tables_have_small_partitions(spark, sf0001, monkeypatch, fit):
 def test_counts_do_not_read_the_table_again(spark, sf0001, job):
     counts = job(spark, sf0001)
     assert counts.inputFiles() == [] and counts.count() > 0
+
+
+def test_tree_aucs_are_computed_while_the_tables_are_kept(spark, sf0001):
+    aucs = model_jobs.tree_auc_two_rankings(spark, sf0001)
+    assert aucs.count() == 2 and not aucs.inputFiles()
