@@ -15,6 +15,7 @@ import pytest
 
 from tablelens.llm import decontamination, hash_arrays, language_id, line_dedup, ngram_join, ngram_model, piece_tokenizer
 from tablelens.llm import quality_classifier, quality_rules, repeated_spans, sharding
+from tablelens.llm.groups import join_ends
 from tablelens.llm.textbytes import slices
 
 SOLID = r"[^\x20\x09-\x0D]+"
@@ -278,6 +279,41 @@ def test_fewest_edits_are_never_below_the_distance():
     assert (np.concatenate([line_dedup.pair_distances(words, bounds, one[i : i + 500], other[i : i + 500], 12) for i in range(0, 5000, 500)]) == exact).all()
 
 
+def test_chains_of_close_lines_are_one_group():
+    """Each line of a chain is like the next one only, so a single link lost would cut the chain in two."""
+    rng, lines = np.random.default_rng(8), []
+    for _ in range(6):
+        line = rng.integers(0, 1 << 62, 30)
+        for _ in range(80):
+            line = line.copy()
+            line[rng.choice(30, 5, replace=False)] = rng.integers(0, 1 << 62, 5)
+            lines.append(line.astype(np.uint64))
+    rng.shuffle(lines)
+    n = len(lines)
+    words, bounds = np.concatenate(lines), np.arange(n + 1) * 30
+    a, b = line_dedup.fingerprints(words, np.full(len(words), 9), bounds).view(np.int64)
+    rows = pa.table({"node": np.arange(n), "a": a, "b": b, "words": pa.array([x.tobytes() for x in lines], pa.binary())})
+    all_, half = np.arange(n), np.arange(n) % 2
+    one, other = np.triu_indices(n, 1)
+    members = line_dedup._Members(rows, 0.8)
+    near = members.may_be_like(one, other) & members.are_like(one, other)
+
+    def groups(*pairs):
+        to = np.arange(n)
+        for a, b in pairs:
+            join_ends(to, np.asarray(a), np.asarray(b))
+        return to.tolist()
+
+    expected = groups((one[near], other[near]))
+    assert len(set(expected)) < 30
+    compare = line_dedup._link_similar(0.8)
+    assert groups(compare(rows, all_, all_).columns) == expected
+    blocks = [np.flatnonzero(half == i) for i in (0, 1)]
+    parts = [compare(rows.take(pa.array(x)), np.arange(len(x)), np.arange(len(x))).columns for x in blocks]
+    assert groups(*parts, compare(rows, *blocks).columns) == expected
+    assert groups(line_dedup._link_small_groups(0.8)(rows, np.zeros(1, np.int64)).columns) == expected
+
+
 def test_repeated_lines(spark):
     line = "the quick brown fox jumps over the lazy dog near the old river bank on page 12 of the long annual report"
     close = line.replace("lazy", "sleepy")
