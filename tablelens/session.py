@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -62,9 +63,11 @@ PARTITION_ROWS = 1_000_000
 
 def evenly_dealt(df: DataFrame) -> DataFrame:
     """``df`` in partitions of at most about ``PARTITION_ROWS`` rows, for a table that is kept and read many
-    times: those of a scan grow with the table. One that has enough of them is returned as it is."""
-    parts = -(-df.count() // PARTITION_ROWS)
-    return df if parts <= df.rdd.getNumPartitions() else df.repartition(parts)
+    times: those of a scan grow with the table, and one of them takes a row group whole, whatever its size.
+    A table without a larger partition is returned as it is."""
+    sizes = df.groupBy(F.spark_partition_id().alias("part")).count()
+    rows, largest = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0))).first()
+    return df if largest <= PARTITION_ROWS else df.repartition(-(-rows // PARTITION_ROWS))
 
 
 def deliver(spark: SparkSession, name: str, outputs: dict[str, DataFrame], folder: str | None = None) -> str:

@@ -114,3 +114,14 @@ def test_counts_do_not_read_the_table_again(spark, sf0001, job):
 def test_tree_aucs_are_computed_while_the_tables_are_kept(spark, sf0001):
     aucs = model_jobs.tree_auc_two_rankings(spark, sf0001)
     assert aucs.count() == 2 and not aucs.inputFiles()
+
+
+def test_rows_of_one_partition_are_dealt_out(spark, monkeypatch):
+    """A scan may have many partitions and yet all rows in one of them."""
+    monkeypatch.setattr(session, "PARTITION_ROWS", 200)
+    rows = spark.range(0, 1000, 1, 1).union(spark.range(0, 0, 1, 9))
+    dealt = session.evenly_dealt(rows)
+    assert max(r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()) <= 220
+    assert sorted(r.id for r in dealt.collect()) == list(range(1000))
+    even = spark.range(0, 1000, 1, 5)
+    assert session.evenly_dealt(even) is even and session.evenly_dealt(even.limit(0)).count() == 0
