@@ -125,3 +125,28 @@ def test_rows_of_one_partition_are_dealt_out(spark, monkeypatch):
     assert sorted(r.id for r in dealt.collect()) == list(range(1000))
     even = spark.range(0, 1000, 1, 5)
     assert session.evenly_dealt(even) is even and session.evenly_dealt(even.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("job", [
+    model_jobs.logistic_test_predictions,
+])
+def test_models_learn_from_small_partitions(spark, sf0001, monkeypatch, job):
+    """The file has one row group, so that only one of the scan's many partitions has rows."""
+    monkeypatch.setattr(session, "PARTITION_ROWS", 200)
+    largest = []
+    for name in ("logistic_regression", "decision_tree"):
+        def fit(train, *args, _fit=getattr(model_jobs.M, name), **options):
+            largest.extend(r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect())
+            return _fit(train, *args, **options)
+        monkeypatch.setattr(model_jobs.M, name, fit)
+    cuts = {"spark.sql.files.maxPartitionBytes": "2048", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in cuts}
+    try:
+        for k, v in cuts.items():
+            spark.conf.set(k, v)
+        job(spark, sf0001)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+        spark.catalog.clearCache()
+    assert 0 < max(largest) <= 220
