@@ -130,6 +130,7 @@ def test_rows_of_one_partition_are_dealt_out(spark, monkeypatch):
 @pytest.mark.parametrize("job", [
     model_jobs.logistic_test_predictions,
     model_jobs.tree_test_predictions,
+    model_jobs.logistic_odds_ratios,
 ])
 def test_models_learn_from_small_partitions(spark, sf0001, monkeypatch, job):
     """The file has one row group, so that only one of the scan's many partitions has rows."""
