@@ -132,6 +132,7 @@ def test_rows_of_one_partition_are_dealt_out(spark, monkeypatch):
     model_jobs.tree_test_predictions,
     model_jobs.logistic_odds_ratios,
     model_jobs.logistic_low_penalty,
+    model_jobs.logistic_default_penalty_check,
 ])
 def test_models_learn_from_small_partitions(spark, sf0001, monkeypatch, job):
     """The file has one row group, so that only one of the scan's many partitions has rows."""
